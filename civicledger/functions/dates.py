@@ -21,8 +21,11 @@ def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     y = year.cast("string")
     y4 = F.when(F.length(y) >= 4, y).otherwise(F.lpad(y, 4, "0"))
     text = F.concat_ws("-", y4, F.lpad(month.cast("string"), 2, "0"), F.lpad(day.cast("string"), 2, "0"))
-    ok = year.isNotNull() & month.isNotNull() & day.isNotNull() & (year >= 0) & (year <= 9999)
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    ok = (
+        year.isNotNull() & month.isNotNull() & day.isNotNull()
+        & year.between(0, 9999) & month.between(1, 12) & day.between(1, 31)
+    )
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_token_date(
