@@ -101,10 +101,31 @@ def planned_cross_lines(spark: SparkSession, tables: str) -> DataFrame:
     return lines.select(*(bl.as_money(c) if c.startswith("amount") else F.col(c) for c in cols))
 
 
+def lines_from_ledger(
+    ledger: DataFrame, population: DataFrame, places: DataFrame, phases: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Budget lines of the given phases (all by default) with population and place ids."""
+    amounts = lg.label_amounts(ledger, with_group=True)
+    if phases is not None:
+        amounts = amounts.where(F.col("phase").isin(list(phases)))
+    return bl.stored_lines(bl.all_lines(amounts, phases), population, places)
+
+
 def all_stored_lines(spark: SparkSession, tables: str, phases: tuple[str, ...] | None = None) -> DataFrame:
     """Budget lines of the given phases (all by default) with population and place ids."""
-    lines = bl.all_lines(_amounts(spark, tables, phases), phases)
-    return bl.stored_lines(lines, read_table(spark, tables, "population"), read_table(spark, tables, "places"))
+    return lines_from_ledger(
+        _ledger(spark, tables), read_table(spark, tables, "population"), read_table(spark, tables, "places"), phases
+    )
+
+
+def replace_budget_slices(stored_path: str, lines: DataFrame, slices: DataFrame) -> DataFrame:
+    """Replace (organization, year, phase) slices of a stored budget-line table
+    with new lines; listed slices without new lines are cleared."""
+    return sinks.replace_slices(lines, stored_path, SLICE_KEYS, slices, validate=_validate_lines)
+
+
+def read_lines_at(spark: SparkSession, stored_path: str) -> DataFrame:
+    return sinks.read_stored(spark, stored_path, STORED_LINES_SCHEMA).select(*bl.STORED_LINE_COLUMNS)
 
 
 def ledger_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -191,6 +212,11 @@ def custom_category_catalogue(spark: SparkSession, tables: str) -> DataFrame:
     return cats.category_catalogue(_ledger(spark, tables))
 
 
+def merge_catalogue(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Upsert a fresh category catalogue into a stored one, with an action per category."""
+    return upsert(stored.select(*cats.CATALOGUE_COLUMNS), fresh.select(*cats.CATALOGUE_COLUMNS), cats.CATEGORY_KEY)
+
+
 def refresh_categories(spark: SparkSession, tables: str, catalogue_path: str) -> DataFrame:
     """Upsert the freshly built catalogue into the stored one (a new snapshot)."""
     fresh = cats.category_catalogue(_ledger(spark, tables))
@@ -198,7 +224,7 @@ def refresh_categories(spark: SparkSession, tables: str, catalogue_path: str) ->
         stored = sinks.read_stored(spark, catalogue_path, CATALOGUE_SCHEMA).select(*cats.CATALOGUE_COLUMNS)
     else:
         stored = spark.createDataFrame([], CATALOGUE_SCHEMA)
-    merged = upsert(stored, fresh, cats.CATEGORY_KEY)
+    merged = merge_catalogue(stored, fresh)
     rejects = cats.category_rejects(_ledger(spark, tables))
     rejects.write.mode("overwrite").parquet(f"{catalogue_path}_rejects")
     return sinks.write_snapshot(merged, catalogue_path)
