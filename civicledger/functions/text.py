@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Whitespace removed by strip: space, tab, line feed, vertical tab, form feed,
 # carriage return and NUL.
-_WS = r"[\s\x00]"
+WHITESPACE = " \t\n\u000b\f\r\u0000"
 
 
 def col_of(c: Column | str) -> Column:
@@ -22,13 +22,13 @@ def col_of(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing whitespace (tabs and line breaks too)."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for null, empty or whitespace-only text."""
     c = col_of(c)
-    return c.isNull() | c.rlike(rf"^{_WS}*$")
+    return c.isNull() | (strip(c) == "")
 
 
 def not_blank(c: Column | str) -> Column:

@@ -7,8 +7,8 @@ derived from that one aggregate. Catalyst reuses its shuffle across the union
 of line types, so the ledger is scanned and exploded once per job.
 
 The tree rules only ever look at the codes of one organization, year, phase and
-kind, which are few after aggregation; the lone-code test is an equi-join on
-code prefixes rather than a correlated scan.
+kind, which are few after aggregation; the lone-code test is a set of window
+counts over code prefixes rather than a correlated scan.
 """
 
 from __future__ import annotations
@@ -33,24 +33,31 @@ STORED_LINE_COLUMNS = [
 LINE_KEY = ["organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code"]
 
 
-def chapter_totals(amounts: DataFrame) -> DataFrame:
-    """Sum label amounts per (K, area, code, chapter).
-
-    `last_group` keeps (line_id, group code) of the highest contributing line
-    for 4-character custom codes, whose parent comes from that row.
-    """
+def with_last_group(amounts: DataFrame) -> DataFrame:
+    """Add `last_group`: (line_id, group code) for 4-character custom codes,
+    whose parent comes from the highest contributing line."""
     last = F.when(
         (F.col("area") == "custom") & (F.length("code") == 4),
         F.struct(F.col("line_id"), F.col("group_code")),
     )
-    return amounts.groupBy(*K, "area", "code", "chapter").agg(
-        F.sum("amount").alias("amount"), F.max(last).alias("last_group")
+    return amounts.withColumn("last_group", last)
+
+
+def chapter_totals(amounts: DataFrame) -> DataFrame:
+    """Sum label amounts per (K, area, code, chapter)."""
+    return with_last_group(amounts).groupBy(*K, "area", "code", "chapter").agg(
+        F.sum("amount").alias("amount"), F.max("last_group").alias("last_group")
     )
 
 
-def code_totals(chapters: DataFrame) -> DataFrame:
-    """Sum per (K, area, code): one code in two columns of a row counts twice."""
-    return chapters.groupBy(*K, "area", "code").agg(
+def code_totals(amounts: DataFrame) -> DataFrame:
+    """Sum per (K, area, code): one code in two columns of a row counts twice.
+
+    Takes label amounts or chapter totals; both carry or derive `last_group`.
+    """
+    if "last_group" not in amounts.columns:
+        amounts = with_last_group(amounts)
+    return amounts.groupBy(*K, "area", "code").agg(
         F.sum("amount").alias("amount"), F.max("last_group").alias("last_group")
     )
 
@@ -87,38 +94,41 @@ def prefix_lines(totals: DataFrame, area: str, kinds: tuple[str, ...] | None = N
     (K, area) other than itself and its parent starts with its parent (a
     sibling, or a descendant of itself or of a sibling). Deeper codes count in
     that test but are not emitted.
+
+    The test needs, for the parent prefix p, the number of codes starting
+    with p and whether p itself is a code. Both are window counts over the
+    codes of one (K, area) grouped by their first i characters (i < max_level),
+    so the whole test is one shuffle of the code totals and a sort per prefix
+    length: no self-join and nothing quadratic.
     """
     codes = totals.where(F.col("area") == area)
     if kinds is not None:
         codes = codes.where(F.col("kind").isin(list(kinds)))
-    # Every strict-or-equal prefix up to max_level - 1 characters, flagged when it is the code itself.
-    prefixes = codes.select(
-        *K,
-        F.explode(
-            F.transform(
-                F.sequence(F.lit(0), F.least(F.length("code"), F.lit(max_level - 1))),
-                lambda i: F.struct(F.substring("code", 1, i).alias("prefix"), (i == F.length("code")).alias("is_code")),
-            )
-        ).alias("p"),
-    ).select(*K, "p.prefix", "p.is_code")
-    counts = prefixes.groupBy(*K, "prefix").agg(
-        F.count(F.lit(1)).alias("n_codes"), F.max(F.col("is_code").cast("int")).alias("prefix_is_code")
-    )
     n = F.length("code")
+    group = [*K, "area"]
+    # One shuffle of the (small) code totals; every prefix window below is
+    # clustered within this partitioning, so each needs only a local sort.
+    codes = codes.repartition(*group)
+    for i in range(max_level):
+        by_prefix = Window.partitionBy(*group, F.substring("code", 1, i))
+        codes = codes.withColumn(f"starts_{i}", F.count(F.when(n >= i, 1)).over(by_prefix)).withColumn(
+            f"exact_{i}", F.max(F.when(n == i, 1).otherwise(0)).over(by_prefix)
+        )
+    parent_len = F.greatest(n - 1, F.lit(0))
+    starts = F.lit(0)
+    parent_is_code = F.lit(0)
+    for i in range(max_level):
+        starts = F.when(parent_len == i, F.col(f"starts_{i}")).otherwise(starts)
+        parent_is_code = F.when(parent_len == i, F.col(f"exact_{i}")).otherwise(parent_is_code)
+    # Codes starting with the parent, minus the code itself, minus the parent when it is another code.
+    others = starts - 1 - F.when((parent_is_code == 1) & (n > 0), 1).otherwise(0)
     parent = F.when(n <= 1, F.lit("")).otherwise(F.expr("substring(code, 1, length(code) - 1)"))
-    lines = codes.where(n <= max_level).select(*K, "code", parent.alias("parent_code"), "amount")
-    joined = lines.join(counts.withColumnRenamed("prefix", "parent_code"), [*K, "parent_code"], "left")
-    others = (
-        F.col("n_codes")
-        - 1
-        - F.when((F.col("prefix_is_code") == 1) & (F.col("parent_code") != F.col("code")), 1).otherwise(0)
-    )
-    return joined.where((F.col("amount") != 0) & (others >= 1)).select(
+    return codes.where((n <= max_level) & (F.col("amount") != 0) & (others >= 1)).select(
         *K,
         F.lit(area).alias("type"),
         "code",
-        F.length("code").alias("level"),
-        "parent_code",
+        n.alias("level"),
+        parent.alias("parent_code"),
         "amount",
     )
 
@@ -139,19 +149,14 @@ def cross_lines(chapters: DataFrame) -> DataFrame:
     )
 
 
-def distinct_population(population: DataFrame) -> DataFrame:
-    """One population per (organization, year); copies of a row collapse."""
-    return population.groupBy("organization_id", "year").agg(F.max("population").alias("population"))
-
-
 def phase_population(population: DataFrame, fallback_phases: tuple[str, ...] = ("planned",)) -> DataFrame:
     """Population used per (organization, year, phase).
 
     Phases in `fallback_phases` fall back to the previous year when the year
-    itself is missing; the others use the year only.
+    itself is missing; the others use the year only. Copies of a population
+    row collapse in the single aggregate.
     """
-    pop = distinct_population(population)
-    candidates = pop.select(
+    candidates = population.select(
         "organization_id",
         F.explode(
             F.array(

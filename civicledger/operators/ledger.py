@@ -53,9 +53,9 @@ def label_code(label: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CA
     anything else gives ''.
     """
     s = strip(label)
-    return F.when(s.rlike(_CODED_LABEL), F.regexp_extract(s, _CODED_LABEL, 1)).otherwise(
-        F.coalesce(lookup(groups, s), F.lit(""))
-    )
+    # Group 1 is never empty on a match, so '' means "no match".
+    coded = F.regexp_extract(s, _CODED_LABEL, 1)
+    return F.when(coded != "", coded).otherwise(F.coalesce(lookup(groups, s), F.lit("")))
 
 
 def group_code(group_label: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> Column:
@@ -105,8 +105,9 @@ def phase_rows(
             year.alias("year"),
             kind.alias("kind"),
             chapter_of(F.col("PARCAPITOL")).alias("chapter"),
-            F.explode(F.filter(phases, lambda p: p.isNotNull())).alias("p"),
+            F.explode(phases).alias("p"),
         )
+        .where(F.col("p").isNotNull())
         .select(*keep, "year", "kind", "chapter", "p.phase", "p.custom_text", "p.other_text")
     )
 

@@ -18,6 +18,7 @@ from civicledger.operators import budget_lines as bl
 from civicledger.operators import budget_reports as reports
 from civicledger.operators import categories as cats
 from civicledger.operators import ledger as lg
+from civicledger.lookups import AREA_COLUMNS
 from civicledger.operators.merge import upsert
 from civicledger.session import read_table, store_path
 from civicledger.sources import sinks
@@ -56,11 +57,15 @@ CATALOGUE_SCHEMA = StructType(
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "ledger_rows")
+    return read_table(spark, tables, "ledger_rows", spread_on=("line_id",))
 
 
-def _amounts(spark: SparkSession, tables: str, phases: tuple[str, ...] | None = None) -> DataFrame:
-    amounts = lg.label_amounts(_ledger(spark, tables), with_group=True)
+def _amounts(
+    spark: SparkSession, tables: str, phases: tuple[str, ...] | None = None, areas: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Label amounts, unpivoting only the label columns of the requested areas."""
+    area_columns = [(a, cols) for a, cols in AREA_COLUMNS if areas is None or a in areas]
+    amounts = lg.label_amounts(_ledger(spark, tables), area_columns=area_columns, with_group=True)
     return amounts if phases is None else amounts.where(F.col("phase").isin(list(phases)))
 
 
@@ -69,30 +74,32 @@ def ledger_label_amounts(spark: SparkSession, tables: str) -> DataFrame:
     return lg.label_amounts(_ledger(spark, tables)).select(*lg.LABEL_AMOUNT_COLUMNS)
 
 
-def _area_lines(spark: SparkSession, tables: str, build) -> DataFrame:
-    totals = bl.code_totals(bl.chapter_totals(_amounts(spark, tables)))
+def _area_lines(spark: SparkSession, tables: str, area: str, build) -> DataFrame:
+    totals = bl.code_totals(_amounts(spark, tables, areas=(area,)))
     lines = bl.with_population(build(totals), read_table(spark, tables, "population"))
     return lines.select(*(bl.as_money(c) if c.startswith("amount") else F.col(c) for c in bl.LINE_COLUMNS))
 
 
 def custom_budget_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Custom classification lines (levels 1-3) of every phase."""
-    return _area_lines(spark, tables, bl.custom_lines)
+    return _area_lines(spark, tables, "custom", bl.custom_lines)
 
 
 def economic_budget_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Economic classification lines (levels 1-3), zero totals and lone codes dropped."""
-    return _area_lines(spark, tables, lambda t: bl.prefix_lines(t, "economic"))
+    return _area_lines(spark, tables, "economic", lambda t: bl.prefix_lines(t, "economic"))
 
 
 def functional_budget_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Functional classification lines of expenses (levels 1-3)."""
-    return _area_lines(spark, tables, lambda t: bl.prefix_lines(t, "functional", kinds=("expense",)))
+    return _area_lines(
+        spark, tables, "functional", lambda t: bl.prefix_lines(t, "functional", kinds=("expense",))
+    )
 
 
 def planned_cross_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Planned amounts per economic chapter inside every custom and functional code."""
-    chapters = bl.chapter_totals(_amounts(spark, tables, ("planned",)))
+    chapters = bl.chapter_totals(_amounts(spark, tables, ("planned",), ("custom", "functional")))
     lines = bl.with_population(bl.cross_lines(chapters), read_table(spark, tables, "population"))
     cols = [
         "organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code",

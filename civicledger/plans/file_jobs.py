@@ -36,7 +36,7 @@ CATALOGUE_SCHEMA = StructType(
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return lc.dedupe_lines(read_table(spark, tables, "landed_lines"))
+    return lc.dedupe_lines(read_table(spark, tables, "landed_lines", spread_on=("file_name", "line_no")))
 
 
 def csv_format_check(spark: SparkSession, tables: str) -> DataFrame:

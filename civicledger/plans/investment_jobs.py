@@ -20,7 +20,7 @@ def _index_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables: str, layout: str = "new") -> tuple[DataFrame, DataFrame]:
-    return inv.detail_records(read_table(spark, tables, "project_details"), _index_latest(spark, tables), layout)
+    return inv.detail_records(read_table(spark, tables, "project_details", spread_on=("file_name",)), _index_latest(spark, tables), layout)
 
 
 def _overlaid(spark: SparkSession, tables: str) -> DataFrame:

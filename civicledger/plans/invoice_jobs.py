@@ -32,7 +32,7 @@ INVOICE_SCHEMA = StructType(
 
 
 def _raw(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "invoice_rows")
+    return read_table(spark, tables, "invoice_rows", spread_on=("row_id",))
 
 
 def invoices(spark: SparkSession, tables: str) -> DataFrame:

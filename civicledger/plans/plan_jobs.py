@@ -13,7 +13,7 @@ from civicledger.sources import sinks
 
 
 def _nodes(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "plan_nodes")
+    return read_table(spark, tables, "plan_nodes", spread_on=("id",))
 
 
 def _levels_and_nodes(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:

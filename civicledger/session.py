@@ -36,9 +36,20 @@ def store_path(spark: SparkSession, name: str, *scope: str) -> str:
     return f"{work_dir(spark)}/civicledger/{name}/{tag}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one landed table (`<folder>/<name>.parquet`)."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+def read_table(spark: SparkSession, folder: str, name: str, spread_on: tuple[str, ...] = ()) -> DataFrame:
+    """Read one landed table (`<folder>/<name>.parquet`).
+
+    With `spread_on`, a fact table whose scan yields fewer partitions than the
+    cluster has cores (a small file in one row group) is hash-partitioned on
+    those key columns so the row-level work uses every core. At scale the scan
+    already has far more splits than cores and nothing is added to the plan.
+    """
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    if spread_on:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *spread_on)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
