@@ -1,9 +1,9 @@
 """DuckDB SQL that states what some queries return, used to test the Spark jobs.
 
 Each `<query>.sql` file is one SELECT over the landed tables registered as
-views under their own names. Two markers are expanded before use:
-`/*TOP_CATEGORIES*/` becomes a VALUES list of the top-group dictionary and
-`/*LABEL_AMOUNTS*/` the body of the label-amount query, so budget SQL can use
+views under their own names. Markers are expanded before use:
+`/*TOP_CATEGORIES*/` becomes a VALUES list of the top-group dictionary, and
+markers such as `/*LABEL_AMOUNTS*/` the body of another query, so SQL can use
 it as a common table expression.
 """
 
@@ -26,10 +26,27 @@ def _raw(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
+# Marker -> the SQL file whose query it stands for.
+_SHARED = {
+    "/*LABEL_AMOUNTS*/": "ledger_label_amounts",
+    "/*INVOICES*/": "invoices",
+    "/*INVOICE_DATES*/": "invoice_dates",
+    "/*PLAN_LEVELS*/": "plan_project_levels",
+    "/*INDEX_LATEST*/": "project_index_latest",
+}
+# SQL files that only serve as building blocks of other queries.
+_PARTS = {"invoices"}
+
+
 def load(name: str) -> str:
     sql = _raw(name)
-    if "/*LABEL_AMOUNTS*/" in sql:
-        sql = sql.replace("/*LABEL_AMOUNTS*/", _raw("ledger_label_amounts"))
+    changed = True
+    while changed:
+        changed = False
+        for marker, part in _SHARED.items():
+            if marker in sql:
+                sql = sql.replace(marker, _raw(part))
+                changed = True
     return sql.replace("/*TOP_CATEGORIES*/", _top_categories())
 
 
@@ -38,4 +55,4 @@ def reference_sql() -> dict[str, str]:
     names = sorted(
         p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )
-    return {n: load(n) for n in names}
+    return {n: load(n) for n in names if n not in _PARTS}
