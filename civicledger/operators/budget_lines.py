@@ -3,8 +3,8 @@
 Work is done on aggregates: label amounts are summed once per
 (organization, year, phase, kind, area, code, chapter), and every kind of
 budget line (custom, economic, functional and the planned cross lines) is
-derived from that one aggregate. Catalyst reuses its shuffle across the union
-of line types, so the ledger is scanned and exploded once per job.
+derived from that one aggregate, which is checkpointed once per job, so the
+ledger is scanned and unpivoted a single time.
 
 The tree rules only ever look at the codes of one organization, year, phase and
 kind, which are few after aggregation; the lone-code test is a set of window
@@ -13,11 +13,17 @@ counts over code prefixes rather than a correlated scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from civicledger import lookups
+from civicledger.functions.text import lookup
+
 from civicledger.functions.amounts import MONEY, per_inhabitant
+from civicledger.session import cut_lineage
 
 K = ["organization_id", "year", "phase", "kind"]
 
@@ -33,33 +39,53 @@ STORED_LINE_COLUMNS = [
 LINE_KEY = ["organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code"]
 
 
-def with_last_group(amounts: DataFrame) -> DataFrame:
-    """Add `last_group`: (line_id, group code) for 4-character custom codes,
-    whose parent comes from the highest contributing line."""
+# The highest contributing line of a 4-character custom code and that line's top
+# group are packed into one long (line_id * GROUP_SLOTS + group position + 1),
+# so "group of the highest line" is a plain max() in a fixed-width hash aggregate.
+GROUP_SLOTS = 1 << 16
+
+
+def with_last_group(amounts: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
+    """Add `cents` (the amount as exact long cents) and `last_group` (packed
+    highest line and its group position) for 4-character custom codes."""
+    position = lookup([(code, str(i + 1)) for i, (_, code) in enumerate(groups)], F.col("group_code")).cast("long")
     last = F.when(
         (F.col("area") == "custom") & (F.length("code") == 4),
-        F.struct(F.col("line_id"), F.col("group_code")),
+        F.col("line_id") * GROUP_SLOTS + F.coalesce(position, F.lit(0)),
     )
-    return amounts.withColumn("last_group", last)
+    return amounts.withColumn("cents", (F.col("amount") * 100).cast("long")).withColumn("last_group", last)
+
+
+def last_group_code(last_group: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> Column:
+    """Top-group code packed in `last_group`; null when that line had no known group."""
+    slot = (last_group % GROUP_SLOTS).cast("int")
+    codes = F.array(*(F.lit(code) for _, code in groups))
+    return F.when(slot > 0, F.get(codes, slot - 1))
+
+
+def from_cents(c: Column) -> Column:
+    return (c.cast("decimal(20,0)") * F.lit(0.01).cast("decimal(2,2)")).cast(MONEY)
 
 
 def chapter_totals(amounts: DataFrame) -> DataFrame:
-    """Sum label amounts per (K, area, code, chapter)."""
+    """Sum label amounts per (K, area, code, chapter), as exact long cents."""
     return with_last_group(amounts).groupBy(*K, "area", "code", "chapter").agg(
-        F.sum("amount").alias("amount"), F.max("last_group").alias("last_group")
+        F.sum("cents").alias("cents"), F.max("last_group").alias("last_group")
     )
 
 
 def code_totals(amounts: DataFrame) -> DataFrame:
     """Sum per (K, area, code): one code in two columns of a row counts twice.
 
-    Takes label amounts or chapter totals; both carry or derive `last_group`.
+    Takes label amounts or chapter totals; returns `amount` as money and the
+    packed `last_group`.
     """
-    if "last_group" not in amounts.columns:
+    if "cents" not in amounts.columns:
         amounts = with_last_group(amounts)
-    return amounts.groupBy(*K, "area", "code").agg(
-        F.sum("amount").alias("amount"), F.max("last_group").alias("last_group")
+    totals = amounts.groupBy(*K, "area", "code").agg(
+        F.sum("cents").alias("cents"), F.max("last_group").alias("last_group")
     )
+    return totals.withColumn("amount", from_cents(F.col("cents"))).drop("cents")
 
 
 def custom_lines(totals: DataFrame, planned_parent_by_kind: bool = True) -> DataFrame:
@@ -81,7 +107,7 @@ def custom_lines(totals: DataFrame, planned_parent_by_kind: bool = True) -> Data
         F.lit("custom").alias("type"),
         "code",
         F.when(n <= 3, 1).when(n == 4, 2).otherwise(3).alias("level"),
-        F.when(n == 4, last.getField("group_code")).when(n == 5, F.substring("code", 1, 4)).alias("parent_code"),
+        F.when(n == 4, last_group_code(last)).when(n == 5, F.substring("code", 1, 4)).alias("parent_code"),
         "amount",
     )
 
@@ -145,7 +171,7 @@ def cross_lines(chapters: DataFrame) -> DataFrame:
         F.when(F.col("area") == "functional", F.col("code")).alias("functional_code"),
         F.lit(1).alias("level"),
         F.lit(None).cast("string").alias("parent_code"),
-        "amount",
+        from_cents(F.col("cents")).alias("amount"),
     )
 
 
@@ -206,11 +232,18 @@ def as_money(c: str) -> Column:
     return F.col(c).cast(MONEY).alias(c)
 
 
-def all_lines(amounts: DataFrame, phases: tuple[str, ...] | None = None) -> DataFrame:
-    """Every budget line type from label amounts (with `group_code`), before population."""
+def all_lines(amounts: DataFrame, phases: tuple[str, ...] | None = None, materialize: bool = True) -> DataFrame:
+    """Every budget line type from label amounts (with `group_code`), before population.
+
+    With `materialize`, the chapter aggregate is checkpointed once and every
+    line type is derived from it, so the ledger is scanned and unpivoted a
+    single time however many line types the job produces.
+    """
     if phases is not None:
         amounts = amounts.where(F.col("phase").isin(list(phases)))
     chapters = chapter_totals(amounts)
+    if materialize:
+        chapters = cut_lineage(chapters)
     totals = code_totals(chapters)
     none = F.lit(None).cast("string")
     parts = [

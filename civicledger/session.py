@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +54,15 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_on: tuple[str
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint in the shared checkpoint folder (survives lost executors)."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize a DataFrame as a Parquet table in the shared checkpoint folder
+    and continue from that table.
+
+    The result survives lost executors and no longer depends on its sources
+    (so a job may overwrite a table it read). Unlike `DataFrame.checkpoint`,
+    which computes its input once to count it and again to save it, the input
+    is computed exactly once.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/civicledger/_staged/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -58,7 +58,8 @@ def replace_slices(
     staged new rows.
     """
     spark = new_rows.sparkSession
-    staged = cut_lineage(new_rows)
+    # Cluster rows by slice so each slice is written as one file by one task.
+    staged = cut_lineage(new_rows.repartition(*keys))
     if validate is not None:
         validate(staged)
     null_key = F.lit(False)
