@@ -232,28 +232,40 @@ def as_money(c: str) -> Column:
     return F.col(c).cast(MONEY).alias(c)
 
 
-def all_lines(amounts: DataFrame, phases: tuple[str, ...] | None = None, materialize: bool = True) -> DataFrame:
-    """Every budget line type from label amounts (with `group_code`), before population.
-
-    With `materialize`, the chapter aggregate is checkpointed once and every
-    line type is derived from it, so the ledger is scanned and unpivoted a
-    single time however many line types the job produces.
+def all_lines(
+    amounts: DataFrame,
+    phases: tuple[str, ...] | None = None,
+    materialize: bool = True,
+    areas: tuple[str, ...] = ("custom", "economic", "functional"),
+    cross: bool = True,
+) -> DataFrame:
+    """Budget lines of the given tree areas (and the planned cross lines) from
+    label amounts (with `group_code`), before population.
+
+    When several line types come from one job, the chapter aggregate is
+    checkpointed once and every line type is derived from it, so the ledger is
+    scanned and unpivoted a single time.
     """
     if phases is not None:
         amounts = amounts.where(F.col("phase").isin(list(phases)))
-    chapters = chapter_totals(amounts)
-    if materialize:
-        chapters = cut_lineage(chapters)
-    totals = code_totals(chapters)
+    cross = cross and (phases is None or "planned" in phases)
     none = F.lit(None).cast("string")
-    parts = [
-        custom_lines(totals).select("*", none.alias("custom_code"), none.alias("functional_code")),
-        prefix_lines(totals, "economic").select("*", none.alias("custom_code"), none.alias("functional_code")),
-        prefix_lines(totals, "functional", kinds=("expense",)).select(
-            "*", none.alias("custom_code"), none.alias("functional_code")
-        ),
-    ]
-    if phases is None or "planned" in phases:
+    builders = {
+        "custom": lambda t: custom_lines(t),
+        "economic": lambda t: prefix_lines(t, "economic"),
+        "functional": lambda t: prefix_lines(t, "functional", kinds=("expense",)),
+    }
+    if cross:
+        chapters = chapter_totals(amounts)
+        if materialize:
+            chapters = cut_lineage(chapters)
+        totals = code_totals(chapters)
+    else:
+        totals = code_totals(amounts.where(F.col("area").isin(list(areas))))
+        if materialize and len(areas) > 1:
+            totals = cut_lineage(totals)
+    parts = [builders[a](totals).select("*", none.alias("custom_code"), none.alias("functional_code")) for a in areas]
+    if cross:
         parts.append(cross_lines(chapters))
     out = parts[0]
     for p in parts[1:]:

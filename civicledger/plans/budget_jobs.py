@@ -108,20 +108,40 @@ def planned_cross_lines(spark: SparkSession, tables: str) -> DataFrame:
     return lines.select(*(bl.as_money(c) if c.startswith("amount") else F.col(c) for c in cols))
 
 
+ALL_AREAS = ("custom", "economic", "functional")
+
+
 def lines_from_ledger(
-    ledger: DataFrame, population: DataFrame, places: DataFrame, phases: tuple[str, ...] | None = None
+    ledger: DataFrame,
+    population: DataFrame,
+    places: DataFrame,
+    phases: tuple[str, ...] | None = None,
+    areas: tuple[str, ...] = ALL_AREAS,
+    cross: bool = True,
 ) -> DataFrame:
-    """Budget lines of the given phases (all by default) with population and place ids."""
-    amounts = lg.label_amounts(ledger, with_group=True)
+    """Budget lines of the given phases (all by default) with population and place ids.
+
+    `areas` and `cross` choose the line types; only the label columns those
+    line types use are unpivoted.
+    """
+    area_columns = [(a, cols) for a, cols in AREA_COLUMNS if a in areas or (cross and a in ("custom", "functional"))]
+    amounts = lg.label_amounts(ledger, area_columns=area_columns, with_group=True)
     if phases is not None:
         amounts = amounts.where(F.col("phase").isin(list(phases)))
-    return bl.stored_lines(bl.all_lines(amounts, phases), population, places)
+    return bl.stored_lines(bl.all_lines(amounts, phases, areas=areas, cross=cross), population, places)
 
 
-def all_stored_lines(spark: SparkSession, tables: str, phases: tuple[str, ...] | None = None) -> DataFrame:
+def all_stored_lines(
+    spark: SparkSession,
+    tables: str,
+    phases: tuple[str, ...] | None = None,
+    areas: tuple[str, ...] = ALL_AREAS,
+    cross: bool = True,
+) -> DataFrame:
     """Budget lines of the given phases (all by default) with population and place ids."""
     return lines_from_ledger(
-        _ledger(spark, tables), read_table(spark, tables, "population"), read_table(spark, tables, "places"), phases
+        _ledger(spark, tables), read_table(spark, tables, "population"), read_table(spark, tables, "places"),
+        phases, areas, cross,
     )
 
 
@@ -239,12 +259,12 @@ def refresh_categories(spark: SparkSession, tables: str, catalogue_path: str) ->
 
 def budget_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Level-1 economic totals per organization, year, phase and kind."""
-    return reports.budget_totals(all_stored_lines(spark, tables))
+    return reports.budget_totals(all_stored_lines(spark, tables, areas=("economic",), cross=False))
 
 
 def budget_bubbles(spark: SparkSession, tables: str) -> DataFrame:
     """Year-on-year series of level-2 lines."""
-    return reports.budget_bubbles(all_stored_lines(spark, tables))
+    return reports.budget_bubbles(all_stored_lines(spark, tables, cross=False))
 
 
 def annual_budget(spark: SparkSession, tables: str) -> DataFrame:
@@ -254,12 +274,12 @@ def annual_budget(spark: SparkSession, tables: str) -> DataFrame:
 
 def execution_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Executed share of the updated budget per line."""
-    return reports.execution_rate(reports.annual_budget(all_stored_lines(spark, tables)))
+    return reports.execution_rate(reports.annual_budget(all_stored_lines(spark, tables, cross=False)))
 
 
 def per_capita_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten organizations per inhabitant for each level-1 economic code."""
-    return reports.per_capita_ranking(all_stored_lines(spark, tables))
+    return reports.per_capita_ranking(all_stored_lines(spark, tables, areas=("economic",), cross=False))
 
 
 # Column order of the replaced-slice report.

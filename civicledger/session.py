@@ -45,14 +45,25 @@ def read_table(spark: SparkSession, folder: str, name: str, spread_on: tuple[str
     those key columns so the row-level work uses every core. At scale the scan
     already has far more splits than cores and nothing is added to the plan.
     """
-    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    path = os.path.join(folder, f"{name}.parquet")
+    df = spark.read.parquet(path)
     if spread_on:
         cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        if _scan_splits(df, path) < cores:
             df = df.repartition(cores, *spread_on)
     return df
 
 
+_SPLITS: dict[str, int] = {}
+
+
+def _scan_splits(df: DataFrame, path: str) -> int:
+    """Number of scan partitions of a landed table (planned once per path)."""
+    if path not in _SPLITS:
+        _SPLITS[path] = df.rdd.getNumPartitions()
+    return _SPLITS[path]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize a DataFrame as a Parquet table in the shared checkpoint folder
     and continue from that table.
