@@ -277,15 +277,71 @@ def progress_rollup(nodes: DataFrame, projects: DataFrame, paths: DataFrame) ->
     )
 
 
-def project_documents(nodes: DataFrame, levels: DataFrame) -> DataFrame:
-    """Projects with every custom field, as rows ready to nest into plan documents."""
+def date_columns(labels: Sequence[tuple[str, str]] = lookups.PLAN_DATE_LABELS) -> list[tuple[str, Column]]:
+    """Planned and actual dates as document fields."""
+    has = F.coalesce(F.size("l_dates") > 0, F.lit(False))
+
+    def labelled(label: str) -> Column:
+        return F.get(F.filter("l_dates", lambda x: x.getField("literal") == label), 0)
+
+    return [(name, F.when(has, day_first_date(labelled(label).getField("data")))) for label, name in labels]
+
+
+def quarter_columns() -> list[tuple[str, Column]]:
+    return [("custom_field_paragraph_l_trimestres", quarter_digest(F.col("l_trimestres")))]
+
+
+def comment_columns() -> list[tuple[str, Column]]:
+    return [("custom_field_paragraph_l_comentaris", comment_digest(F.col("l_comentaris")))]
+
+
+# Named field extractors a plan type can list; each gives named row-local columns.
+PLAN_EXTRACTORS = {
+    "dates": date_columns,
+    "quarters": quarter_columns,
+    "comments": comment_columns,
+}
+# Extractors both configured plan types run, in order (later fields win on a name clash).
+DEFAULT_EXTRACTORS = ("dates", "quarters", "comments")
+
+
+def apply_extractors(projects: DataFrame, names: Sequence[str] = DEFAULT_EXTRACTORS) -> DataFrame:
+    """Add the fields of the named extractors in one projection, later ones
+    replacing earlier fields of the same name."""
+    fields: dict[str, Column] = {}
+    for name in names:
+        for field, column in PLAN_EXTRACTORS[name]():
+            fields[field] = column
+    return projects.select("*", *(column.alias(field) for field, column in fields.items()))
+
+
+def project_documents(nodes: DataFrame, levels: DataFrame, extractors: Sequence[str] = DEFAULT_EXTRACTORS) -> DataFrame:
+    """Projects with every custom field, as rows ready to nest into plan documents.
+
+    All fields are row-local expressions over the project node, computed in a
+    single projection (no joins back on the project id).
+    """
+    first_code = F.get(F.col("l_estats"), 0).getField("codi")
+    vocab = [
+        vocabulary_value(F.col(f)).alias(f"custom_field_vocabulary_options_{field_slug(f)}")
+        for f in lookups.PLAN_VOCABULARY_FIELDS
+    ]
+    strings = [F.col(f).alias(f"custom_field_string_{field_slug(f)}") for f in lookups.PLAN_STRING_FIELDS]
     projects = project_nodes(nodes, levels)
-    base = plan_projects(nodes, levels)
-    return (
-        base.join(custom_fields(projects), "external_id")
-        .join(plan_dates(projects), "external_id")
-        .join(plan_comment_digests(projects), "external_id")
-        .join(plan_quarter_digests(projects), "external_id")
+    with_fields = apply_extractors(projects, extractors)
+    extra = [c for c in with_fields.columns if c not in projects.columns]
+    return with_fields.select(
+        "id_plan",
+        F.col("id").alias("external_id"),
+        F.lit("published").alias("visibility_level"),
+        F.lit("approved").alias("moderation_stage"),
+        F.col("nom").alias("name_ca"),
+        F.col("id_parent").alias("category_external_id"),
+        F.coalesce(first_code, F.lit("unknown")).alias("status_external_id"),
+        leading_number(F.col("progres")).alias("progress"),
+        *vocab,
+        *strings,
+        *extra,
     )
 
 

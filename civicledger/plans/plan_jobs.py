@@ -100,7 +100,7 @@ def strategic_plans(spark: SparkSession, tables: str) -> DataFrame:
     if sinks.table_exists(spark, stored_path):
         stored = spark.read.parquet(stored_path)
     else:
-        stored = fresh.limit(0)
+        stored = spark.createDataFrame([], fresh.schema)
     merged = merge_plan_projects(stored, fresh, levels.select("id_plan", "plan_type"))
     sinks.write_snapshot(merged.drop("action"), stored_path)
     return documents
