@@ -2,8 +2,8 @@
 
 Every raw row gets one status: bad_date and skipped_state rows are skipped,
 rows with a null state or amount are rejected, the rest become invoices. All
-steps are column expressions on the raw rows; the only shuffle in the cleaning
-is the window that numbers identical rows, which gives each invoice a stable id.
+steps are column expressions on the raw rows; the only shuffles in the cleaning
+number identical rows, which gives each invoice a stable id, in bounded chunks.
 """
 
 from __future__ import annotations
@@ -91,12 +91,44 @@ def transform(rows: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+# Rows with the same content are numbered in chunks of this many consecutive row ids.
+ORDINAL_CHUNK = 1 << 20
+
+
+def identical_row_ordinals(
+    rows: DataFrame, key: str = "content_key", order: str = "row_id", chunk_size: int = ORDINAL_CHUNK
+) -> DataFrame:
+    """Add `ordinal`, the 1-based position of each row among rows with the same
+    `key`, in `order` order.
+
+    A group of identical rows can be any size (one export line repeated a
+    million times), so it is not numbered by one window over the whole group:
+    rows are numbered inside (key, chunk of the order value), and each chunk is
+    offset by the row counts of the earlier chunks of its key. Every task
+    handles at most one chunk of one key, and the offsets come from a small
+    per-chunk count table.
+    """
+    chunk = F.floor(F.col(order) / chunk_size)
+    chunked = rows.withColumn("_chunk", chunk)
+    local = F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(order))
+    counts = chunked.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = F.coalesce(
+        F.sum("_n").over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    offsets = counts.select(key, "_chunk", earlier.alias("_offset"))
+    return (
+        chunked.withColumn("_local", local)
+        .join(offsets, [key, "_chunk"], "inner")
+        .withColumn("ordinal", (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_chunk", "_local", "_offset")
+    )
+
+
 def number_identical_rows(raw: DataFrame) -> DataFrame:
     """Add `content_key` and `ordinal`, the 1-based position of the row among
     rows with the same content, in row_id order."""
-    keyed = raw.withColumn("content_key", content_key())
-    w = Window.partitionBy("content_key").orderBy("row_id")
-    return keyed.withColumn("ordinal", F.row_number().over(w))
+    return identical_row_ordinals(raw.withColumn("content_key", content_key()))
 
 
 def clean_invoices(raw: DataFrame, places: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def replace_slices(
     staged new rows.
     """
     spark = new_rows.sparkSession
-    # Cluster rows by slice so each slice is written as one file by one task.
-    staged = cut_lineage(new_rows.repartition(*keys))
+    # Cluster rows by slice so a slice is written by few tasks; the rebalance
+    # hint lets adaptive execution split a slice that holds a large share of rows.
+    staged = cut_lineage(new_rows.hint("rebalance", *keys))
     if validate is not None:
         validate(staged)
     null_key = F.lit(False)

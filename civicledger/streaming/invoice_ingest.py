@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
-from pyspark.sql.window import Window
 
 from civicledger.operators import invoices as inv
 from civicledger.plans.invoice_jobs import INVOICE_SCHEMA
@@ -51,8 +50,9 @@ def merge_batch(batch: DataFrame, batch_id: int, places: DataFrame, store: str,
         combined = existing.select(*fresh.columns).unionByName(fresh)
     else:
         combined = fresh
-    ordinal = F.row_number().over(Window.partitionBy("content_key").orderBy("row_id"))
-    renumbered = combined.withColumn("invoice_id", inv.invoice_id(F.col("content_key"), ordinal))
+    renumbered = inv.identical_row_ordinals(combined.drop("invoice_id")).withColumn(
+        "invoice_id", inv.invoice_id(F.col("content_key"), F.col("ordinal"))
+    ).drop("ordinal")
     staged = cut_lineage(renumbered)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
         f"{store}/invoices"

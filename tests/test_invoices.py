@@ -75,3 +75,18 @@ def test_duplicates_and_delay_median(spark):
     stats = {(r.location_id, r.year): r for r in inv.payment_delay_stats(inv.clean_invoices(raw, places(spark))).collect()}
     s = stats[("A", 2024)]
     assert s.paid_invoices == 2 and s.median_days == 1 and s.max_days == 36 and s.negative == 0
+
+
+def test_identical_row_ordinals_across_chunks(spark):
+    import random
+
+    rnd = random.Random(11)
+    ids = rnd.sample(range(0, 200), 80)
+    rows = [(i, rnd.choice(["hot", "hot", "hot", "b", "c"])) for i in ids]
+    df = spark.createDataFrame(rows, "row_id bigint, content_key string")
+    got = {r.row_id: r.ordinal for r in inv.identical_row_ordinals(df, chunk_size=7).collect()}
+    expected = {}
+    for key in {k for _, k in rows}:
+        for pos, rid in enumerate(sorted(i for i, k in rows if k == key), start=1):
+            expected[rid] = pos
+    assert got == expected
