@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from civicledger.functions.amounts import MONEY, parse_amount
 from civicledger.operators.merge import upsert
 from civicledger.session import read_table, store_path
 from civicledger.sources import landed_csv as lc
@@ -138,3 +139,53 @@ def debt_by_entity_table(spark: SparkSession, tables: str) -> DataFrame:
 
 def debt_evolution_table(spark: SparkSession, tables: str) -> DataFrame:
     return _debt_table(spark, tables, "evolucio")
+
+
+def unit_costs(costs: DataFrame) -> DataFrame:
+    """Cost per unit of every service per organization and year.
+
+    Amounts are text with a decimal comma; net cost = direct + indirect cost
+    - income, and cost per unit = net cost / units (null without units).
+    Rows of one service in a year are summed first.
+    """
+    units = F.regexp_extract(F.col("UNITATS"), r"^\s*([0-9]+)", 1)
+    rows = costs.select(
+        "organization_id",
+        F.col("ANY").alias("year_text"),
+        "CODI_SERVEI",
+        "SERVEI",
+        parse_amount(F.col("COST_DIRECTE")).alias("direct"),
+        parse_amount(F.col("COST_INDIRECTE")).alias("indirect"),
+        parse_amount(F.col("INGRESSOS")).alias("income"),
+        F.when(units != "", units.try_cast("long")).alias("units"),
+    )
+    totals = rows.groupBy("organization_id", "year_text", "CODI_SERVEI").agg(
+        F.min("SERVEI").alias("service"),
+        F.sum("direct").alias("direct_cost"),
+        F.sum("indirect").alias("indirect_cost"),
+        F.sum("income").alias("income"),
+        F.sum("units").alias("units"),
+        F.count(F.lit(1)).alias("activities"),
+    )
+    net = F.coalesce(F.col("direct_cost"), F.lit(0)) + F.coalesce(F.col("indirect_cost"), F.lit(0)) - F.coalesce(
+        F.col("income"), F.lit(0)
+    )
+    return totals.select(
+        "organization_id",
+        F.col("year_text").try_cast("int").alias("year"),
+        F.col("CODI_SERVEI").alias("service_code"),
+        "service",
+        "activities",
+        F.col("direct_cost").cast(MONEY).alias("direct_cost"),
+        F.col("indirect_cost").cast(MONEY).alias("indirect_cost"),
+        F.col("income").cast(MONEY).alias("income"),
+        net.cast(MONEY).alias("net_cost"),
+        "units",
+        F.when(F.col("units") > 0, F.round(net / F.col("units"), 2)).cast(MONEY).alias("cost_per_unit"),
+    )
+
+
+def service_unit_costs(spark: SparkSession, tables: str) -> DataFrame:
+    """Unit costs per organization, year and service from the landed cost files."""
+    rows, _ = _named_rows(spark, tables, "costos", COST_COLUMNS, with_year=True)
+    return unit_costs(rows)

@@ -52,3 +52,27 @@ def test_quote_repair_makes_lines_parse(spark):
     phrases = ["Yes, we rent", "Ciutat Amable"]
     fixed = [r[0] for r in df.select(lc.repair_quotes(F.col("text"), phrases)).collect()]
     assert fixed == ["1,Pla Yes, we rent 2,3", "Ciutat Amable,x"]
+
+
+def test_unit_costs_sum_activities_and_divide(spark):
+    from decimal import Decimal
+
+    from civicledger.plans.file_jobs import unit_costs
+
+    # Made-up cost lines of one service with two activities, and one without units.
+    rows = [
+        ("1", "2020", "S1", "Servei u", "100,00", "20,50", "10,00", "10"),
+        ("1", "2020", "S1", "Servei u", "50,00", None, "0,50", "5"),
+        ("1", "2020", "S2", "Servei dos", "7,00", "1,00", "0", None),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "organization_id string, ANY string, CODI_SERVEI string, SERVEI string, COST_DIRECTE string, "
+        "COST_INDIRECTE string, INGRESSOS string, UNITATS string",
+    )
+    got = {r.service_code: r for r in unit_costs(df).collect()}
+    s1 = got["S1"]
+    assert (s1.activities, s1.direct_cost, s1.indirect_cost, s1.income, s1.units) == (
+        2, Decimal("150.00"), Decimal("20.50"), Decimal("10.50"), 15)
+    assert s1.net_cost == Decimal("160.00") and s1.cost_per_unit == Decimal("10.67")
+    assert got["S2"].cost_per_unit is None and got["S2"].net_cost == Decimal("8.00")
