@@ -33,6 +33,11 @@ _SHARED = {
     "/*INVOICE_DATES*/": "invoice_dates",
     "/*PLAN_LEVELS*/": "plan_project_levels",
     "/*INDEX_LATEST*/": "project_index_latest",
+    "/*ECONOMIC_LINES*/": "economic_budget_lines",
+    "/*CUSTOM_LINES*/": "custom_budget_lines",
+    "/*FUNCTIONAL_LINES*/": "functional_budget_lines",
+    "/*CROSS_LINES*/": "planned_cross_lines",
+    "/*ANNUAL_BUDGET*/": "annual_budget",
 }
 # SQL files that only serve as building blocks of other queries.
 _PARTS = {"invoices"}
