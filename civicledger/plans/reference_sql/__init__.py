@@ -38,6 +38,7 @@ _SHARED = {
     "/*FUNCTIONAL_LINES*/": "functional_budget_lines",
     "/*CROSS_LINES*/": "planned_cross_lines",
     "/*ANNUAL_BUDGET*/": "annual_budget",
+    "/*PLAN_PROJECTS*/": "plan_projects",
 }
 # SQL files that only serve as building blocks of other queries.
 _PARTS = {"invoices"}
