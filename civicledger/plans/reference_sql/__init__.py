@@ -2,7 +2,8 @@
 
 Each `<query>.sql` file is one SELECT over the landed tables registered as
 views under their own names. Markers are expanded before use:
-`/*TOP_CATEGORIES*/` becomes a VALUES list of the top-group dictionary, and
+`/*TOP_CATEGORIES*/` and `/*KEY_MAP*/` become VALUES lists of the top-group
+dictionary and of the investment field key map, and
 markers such as `/*LABEL_AMOUNTS*/` the body of another query, so SQL can use
 it as a common table expression.
 """
@@ -22,6 +23,12 @@ def _top_categories() -> str:
     return "VALUES " + ", ".join(f"({_quote(n)}, {_quote(c)})" for n, c in lookups.TOP_CATEGORIES)
 
 
+def _key_map() -> str:
+    return "VALUES " + ", ".join(
+        f"({_quote(k)}, {_quote(u)}, {i})" for i, (k, u) in enumerate(lookups.INVESTMENT_KEY_MAP)
+    )
+
+
 def _raw(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
@@ -39,9 +46,10 @@ _SHARED = {
     "/*CROSS_LINES*/": "planned_cross_lines",
     "/*ANNUAL_BUDGET*/": "annual_budget",
     "/*PLAN_PROJECTS*/": "plan_projects",
+    "/*PROJECT_RECORDS*/": "project_records",
 }
 # SQL files that only serve as building blocks of other queries.
-_PARTS = {"invoices"}
+_PARTS = {"invoices", "project_records"}
 
 
 def load(name: str) -> str:
@@ -53,7 +61,7 @@ def load(name: str) -> str:
             if marker in sql:
                 sql = sql.replace(marker, _raw(part))
                 changed = True
-    return sql.replace("/*TOP_CATEGORIES*/", _top_categories())
+    return sql.replace("/*TOP_CATEGORIES*/", _top_categories()).replace("/*KEY_MAP*/", _key_map())
 
 
 def reference_sql() -> dict[str, str]:
