@@ -47,9 +47,10 @@ _SHARED = {
     "/*ANNUAL_BUDGET*/": "annual_budget",
     "/*PLAN_PROJECTS*/": "plan_projects",
     "/*PROJECT_RECORDS*/": "project_records",
+    "/*STORED_LINES*/": "stored_budget_lines",
 }
 # SQL files that only serve as building blocks of other queries.
-_PARTS = {"invoices", "project_records"}
+_PARTS = {"invoices", "project_records", "stored_budget_lines"}
 
 
 def load(name: str) -> str:

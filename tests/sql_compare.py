@@ -11,8 +11,9 @@ from decimal import Decimal
 import duckdb
 
 from civicledger.plans import budget_jobs, file_jobs, investment_jobs, invoice_jobs, plan_jobs
+from civicledger.streaming import invoice_ingest, ledger_corrections
 
-JOB_MODULES = (budget_jobs, invoice_jobs, plan_jobs, investment_jobs, file_jobs)
+JOB_MODULES = (budget_jobs, invoice_jobs, plan_jobs, investment_jobs, file_jobs, invoice_ingest, ledger_corrections)
 
 
 def job(name: str):
