@@ -48,6 +48,7 @@ _SHARED = {
     "/*PLAN_PROJECTS*/": "plan_projects",
     "/*PROJECT_RECORDS*/": "project_records",
     "/*STORED_LINES*/": "stored_budget_lines",
+    "/*PROJECT_ATTACHMENTS*/": "project_attachments",
 }
 # SQL files that only serve as building blocks of other queries.
 _PARTS = {"invoices", "project_records", "stored_budget_lines"}
