@@ -49,6 +49,9 @@ _SHARED = {
     "/*PROJECT_RECORDS*/": "project_records",
     "/*STORED_LINES*/": "stored_budget_lines",
     "/*PROJECT_ATTACHMENTS*/": "project_attachments",
+    "/*PROJECT_ATTACHMENT_LINKS*/": "project_attachment_links",
+    "/*PROJECT_CORE*/": "project_core_attributes",
+    "/*STALE_PROJECTS*/": "stale_portal_projects",
 }
 # SQL files that only serve as building blocks of other queries.
 _PARTS = {"invoices", "project_records", "stored_budget_lines"}
