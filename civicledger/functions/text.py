@@ -35,11 +35,6 @@ def not_blank(c: Column | str) -> Column:
     return ~is_blank(c)
 
 
-def blank_to_null(c: Column | str) -> Column:
-    c = col_of(c)
-    return F.when(not_blank(c), c)
-
-
 def leading_int(c: Column | str) -> Column:
     """Integer value of the leading digits of a text; null when there are none."""
     digits = F.regexp_extract(col_of(c), r"^([0-9]+)", 1)

@@ -36,7 +36,6 @@ STORED_LINE_COLUMNS = [
     "kind", "type", "code", "level", "parent_code", "custom_code", "functional_code",
     "amount", "amount_per_inhabitant",
 ]
-LINE_KEY = ["organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code"]
 
 
 # The highest contributing line of a 4-character custom code and that line's top

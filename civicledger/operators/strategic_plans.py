@@ -18,12 +18,6 @@ from civicledger.functions.dates import day_first_date
 from civicledger.functions.text import is_blank, lookup, slug
 from civicledger.session import cut_lineage
 
-PROJECT_COLUMNS = [
-    "id_plan", "external_id", "visibility_level", "moderation_stage", "name_ca",
-    "category_external_id", "status_external_id", "progress",
-]
-
-
 def project_levels(
     nodes: DataFrame, plan_types: Sequence[tuple[str, str, bool]] = lookups.PLAN_TYPES
 ) -> DataFrame:

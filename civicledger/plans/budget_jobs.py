@@ -281,9 +281,3 @@ def per_capita_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Top ten organizations per inhabitant for each level-1 economic code."""
     return reports.per_capita_ranking(all_stored_lines(spark, tables, areas=("economic",), cross=False))
 
-
-# Column order of the replaced-slice report.
-SLICE_REPORT_COLUMNS = [
-    "organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code",
-    "amount", "amount_per_inhabitant",
-]

@@ -28,14 +28,16 @@ OUTPUT_COLUMNS = [
 def merge_batch(batch: DataFrame, batch_id: int, population: DataFrame, places: DataFrame, store: str) -> None:
     spark = batch.sparkSession
     raw_path = f"{store}/raw_ledger"
-    staged = cut_lineage(batch.withColumn("batch_id", F.lit(batch_id)))
-    if staged.isEmpty():
+    if batch.isEmpty():
         return
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    # The batch is re-read from its landed files when used again, so it is written
+    # once, straight into the raw store (replaying the batch overwrites the same folders).
+    tagged = batch.withColumn("batch_id", F.lit(batch_id))
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "organization_id", "file_year", "batch_id"
     ).parquet(raw_path)
-    touched = staged.select("organization_id", "file_year").distinct()
-    seen = spark.read.schema(staged.schema).parquet(raw_path).join(
+    touched = batch.select("organization_id", "file_year").distinct()
+    seen = spark.read.schema(tagged.schema).parquet(raw_path).join(
         touched, ["organization_id", "file_year"], "left_semi"
     ).drop("batch_id").dropDuplicates(["line_id"])
     lines = bj.lines_from_ledger(seen, population, places)
