@@ -118,14 +118,15 @@ def field_table(metadata: DataFrame, key_map: Sequence[tuple[str, str]] = lookup
     """Field metadata as configuration: uid, type, source key (first mapped key),
     vocabulary id and options. The metadata describes the portal's fields and
     does not grow with the data; its size is checked before it is read."""
-    rows = metadata.select(
+    fields = metadata.select(
         "uid", "field_type", "options",
         F.get_json_object("options", "$.vocabulary_id").cast("bigint").alias("vocabulary_id"),
         F.get_json_object("options", "$.configuration.vocabulary_type").alias("vocabulary_type"),
         F.get_json_object("options", "$.configuration.plugin_type").alias("plugin_type"),
-    ).limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
+    )
+    if fields.count() > MAX_FIELDS:
         raise ValueError(f"field metadata holds more than {MAX_FIELDS} fields")
+    rows = fields.collect()
     first_key: dict[str, str] = {}
     for key, uid in key_map:
         first_key.setdefault(uid, key)

@@ -41,11 +41,12 @@ def merge_batch(batch: DataFrame, batch_id: int, places: DataFrame, store: str,
     fresh = inv.transform(rows.withColumn("ordinal", F.lit(0)), places).join(
         rows.select("row_id", "content_key"), "row_id"
     ).withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
+    if fresh.isEmpty():
         return
+    touched = fresh.select("bucket").distinct()
     if sinks.table_exists(spark, f"{store}/invoices"):
-        existing = sinks.read_stored(spark, f"{store}/invoices", STORE_SCHEMA).where(F.col("bucket").isin(touched))
+        # A semi-join on the partition column: only the touched bucket folders are read.
+        existing = sinks.read_stored(spark, f"{store}/invoices", STORE_SCHEMA).join(touched, "bucket", "left_semi")
         existing = existing.join(fresh.select("row_id"), "row_id", "left_anti")
         combined = existing.select(*fresh.columns).unionByName(fresh)
     else:
