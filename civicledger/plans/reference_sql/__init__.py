@@ -69,9 +69,22 @@ def load(name: str) -> str:
     return sql.replace("/*TOP_CATEGORIES*/", _top_categories()).replace("/*KEY_MAP*/", _key_map())
 
 
-def reference_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL, for every query that has one."""
+# Statements that leave out a column SQL cannot state: invoice ids are content
+# hashes, and a supplier's display name is any one of its names.
+PARTIAL = {
+    "supplier_invoices": ("invoice_id",),
+    "invoice_stream_ingest": ("invoice_id",),
+    "provider_spend_summary": ("provider_name",),
+}
+
+
+def reference_sql(complete_only: bool = False) -> dict[str, str]:
+    """Query name -> DuckDB SQL, for every query that has one.
+
+    With `complete_only`, statements that leave out some output column are
+    not returned.
+    """
     names = sorted(
         p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )
-    return {n: load(n) for n in names if n not in _PARTS}
+    return {n: load(n) for n in names if n not in _PARTS and not (complete_only and n in PARTIAL)}

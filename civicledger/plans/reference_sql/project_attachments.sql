@@ -19,5 +19,6 @@ kept AS (
 SELECT project_id, collection, source_key, pos::INTEGER AS position,
     row_number() OVER (PARTITION BY project_id, collection ORDER BY key_order, pos)::INTEGER AS collection_rank,
     TRY_CAST(item ->> '$.id' AS BIGINT) AS attachment_id, item ->> '$.codi' AS code, item ->> '$.nom' AS name,
-    item ->> '$.filename' AS file_name, content, sha256(content) AS content_sha256
+    item ->> '$.filename' AS file_name, content, sha256(content) AS content_sha256,
+    json_object('id', TRY_CAST(item ->> '$.id' AS BIGINT), 'code', item ->> '$.codi')::VARCHAR AS description
 FROM kept
