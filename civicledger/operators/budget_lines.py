@@ -3,7 +3,7 @@
 Work is done on aggregates: label amounts are summed once per
 (organization, year, phase, kind, area, code, chapter), and every kind of
 budget line (custom, economic, functional and the planned cross lines) is
-derived from that one aggregate, which is checkpointed once per job, so the
+derived from that one aggregate, which is staged once per job, so the
 ledger is scanned and unpivoted a single time.
 
 The tree rules only ever look at the codes of one organization, year, phase and
@@ -242,7 +242,7 @@ def all_lines(
     label amounts (with `group_code`), before population.
 
     When several line types come from one job, the chapter aggregate is
-    checkpointed once and every line type is derived from it, so the ledger is
+    staged once (see `cut_lineage`) and every line type is derived from it, so the ledger is
     scanned and unpivoted a single time.
     """
     if phases is not None:

@@ -207,7 +207,8 @@ def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round joins every node to the current top of its partial path and
     prepends that top's own partial path, so the covered depth doubles per
     round: a tree of depth D needs about log2(D) rounds, each a hash join on
-    (id_plan, id). Lineage is cut every round with a reliable checkpoint.
+    (id_plan, id). Lineage is cut every round by staging the state in the shared
+    checkpoint folder.
     """
     base = nodes.select("id_plan", "id", "id_parent")
     known = nodes.select(F.col("id_plan").alias("k_plan"), F.col("id").alias("k_id"))

@@ -3,9 +3,9 @@
 Stored tables are Parquet folders partitioned by their slice keys. Replacing a
 slice uses Spark's dynamic partition overwrite, so only the slices being
 replaced are rewritten and the rest of the table is never read or copied.
-New data is staged (checkpointed) and validated before anything is replaced, so
-a failed run leaves the stored table as it was, and a rerun after a stop
-rewrites the same slices with the same rows.
+New data is staged (written to the shared checkpoint folder) and validated
+before anything is replaced, so a failed run leaves the stored table as it
+was, and a rerun after a stop rewrites the same slices with the same rows.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def replace_slices(
 def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new snapshot of a table without overwriting the one being read.
 
-    The rows are checkpointed first, so the write no longer depends on the
+    The rows are staged first, so the write no longer depends on the
     snapshot it was computed from; the snapshot is then replaced whole.
     """
     staged = cut_lineage(df)
