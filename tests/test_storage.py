@@ -82,3 +82,15 @@ def test_snapshot_can_overwrite_its_own_source(spark):
     updated = current.withColumn("v", F.col("v") + 1)
     out = sinks.write_snapshot(updated, path)
     assert [tuple(r) for r in out.collect()] == [("a", 2)]
+
+
+def test_budget_refresh_twice_gives_the_same_table(spark, tiny_dir):
+    from civicledger.plans import budget_jobs
+
+    from collections import Counter
+
+    first = Counter(tuple(r) for r in budget_jobs.budget_refresh(spark, tiny_dir).collect())
+    second = Counter(tuple(r) for r in budget_jobs.budget_refresh(spark, tiny_dir).collect())
+    assert first == second and len(first) > 0
+    phases = {r[6] for r in first}
+    assert phases == {"planned", "executed", "updated"}
