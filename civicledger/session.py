@@ -13,21 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for stored tables, staging and streaming checkpoints.
 
-    It is the folder named by `spark.checkpoint.dir`. On a cluster that setting
-    must point at shared storage; a local session without it gets a private
-    temporary folder (local mode runs on one machine, so that is safe).
+    It is the folder named by `spark.checkpoint.dir` (or set on the context
+    with `setCheckpointDir`). On a cluster it must point at shared storage; a
+    local session without it gets a private temporary folder (local mode runs
+    on one machine, so that is safe).
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
             )
-        path = tempfile.mkdtemp(prefix="civicledger-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="civicledger-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
