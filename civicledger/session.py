@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import tempfile
@@ -62,16 +63,44 @@ def _scan_splits(df: DataFrame, path: str) -> int:
     return _SPLITS[path]
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A new path in the shared work folder for data that this process needs while it runs.
+
+    What is written there is deleted when the process ends, or before that by
+    `delete_folder`.
+    """
+    path = f"{work_dir(spark)}/civicledger/_staged/{name}-{uuid.uuid4().hex}"
+    if not _made:
+        atexit.register(_delete_all)
+    _made[path] = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    return path
+
+
+_made: dict[str, tuple] = {}
+
+
+def delete_folder(path: str) -> None:
+    """Delete a folder that `new_folder` gave to this process; other paths are refused."""
+    jvm, conf = _made.pop(path)
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(conf).delete(target, True)
+
+
+def _delete_all() -> None:
+    for path in list(_made):
+        try:
+            delete_folder(path)
+        except Exception:  # the JVM may have ended first
+            _made.pop(path, None)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize a DataFrame as a Parquet table in the shared checkpoint folder
-    and continue from that table.
+    """Write a DataFrame to a staged table in the shared work folder and continue from that table.
 
     The result survives lost executors and no longer depends on its sources
     (so a job may overwrite a table it read). Unlike `DataFrame.checkpoint`,
-    which computes its input once to count it and again to save it, the input
-    is computed exactly once.
+    the rows can be scanned with column pruning and filters.
     """
-    spark = df.sparkSession
-    path = f"{work_dir(spark)}/civicledger/_staged/{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "table")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
