@@ -7,14 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicledger.llm.language_id import identify_language, train_language_model
 from civicledger.llm.mixing import mix_sources, word_count
 from civicledger.llm.piece_codec import encode_pieces
+from civicledger.llm.quality_classifier import score_quality, train_quality_model
+from civicledger.llm.sampling import held_out
 from civicledger.llm.sharding import interleave_shards
 from civicledger.llm.token_counts import count_tokens
 from civicledger.llm.token_store import read_tokens, write_tokens
 from civicledger.llm.vector_search import top_k
 from civicledger.session import new_folder, read_table
 
+#: Documents with at least this quality score are kept.
+GOOD_FROM = 0.3
+
 
 def tokenizer_file(name: str) -> str:
     """A public tokenizer in the folder that TOKENIZER_DIR names."""
@@ -64,3 +70,30 @@ def stored_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_folder(spark, "tokens")
     write_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"), 2, path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> bytes:
+    """Learned from the labelled documents outside fold 0 of 5."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    return train_quality_model(docs, labels.where(~held_out("doc_id", 5, 0)))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document; fold 0 of 5 is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, tables_dir), carry=["doc_id"])
+    return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> bytes:
+    """Learned from the documents outside fold 2 of 4."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    return train_language_model(docs.where(~held_out("doc_id", 4, 2)))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document; fold 2 of 4 is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = identify_language(docs, language_model(spark, tables_dir), carry=["doc_id"])
+    return found.withColumn("held_out", held_out("doc_id", 4, 2)).select("doc_id", "held_out", "lang_pred", "score", "lang_accepted")

@@ -182,6 +182,7 @@ def map_texts(
     added: str,
     text: str = "text",
     carry: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add columns that `compute` makes from whole texts.
 
@@ -198,7 +199,7 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [compute(part) for _, part in slices(batch.column(len(kept)))]
+            parts = [compute(part) for _, part in slices(batch.column(len(kept)), slice_bytes)]
             columns = [pa.concat_arrays([pa.array(p[f.name]).cast(kind) for p in parts]) for f, kind in zip(new.fields, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=names)
 
