@@ -11,6 +11,7 @@ from civicledger.llm.language_id import identify_language, train_language_model
 from civicledger.llm.mixing import mix_sources, word_count
 from civicledger.llm.piece_codec import encode_pieces
 from civicledger.llm.quality_classifier import score_quality, train_quality_model
+from civicledger.llm.quality_rules import apply_rules
 from civicledger.llm.sampling import held_out
 from civicledger.llm.sharding import interleave_shards
 from civicledger.llm.token_counts import count_tokens
@@ -97,3 +98,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = identify_language(docs, language_model(spark, tables_dir), carry=["doc_id"])
     return found.withColumn("held_out", held_out("doc_id", 4, 2)).select("doc_id", "held_out", "lang_pred", "score", "lang_accepted")
+
+
+def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it passes all rules."""
+    return apply_rules(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
