@@ -166,12 +166,12 @@ def codec_of(model: bytes) -> PieceCodec:
     return _codecs[key]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", carry: Sequence[str] | None = None, with_ids: bool = True) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", carry: Sequence[str] | None = None, with_ids: bool = True, with_text: bool = False) -> DataFrame:
     """Encode every whole text and decode it again.
 
     Adds n_tokens, ids_sha256 (of the decimal ids joined by commas),
-    decoded_sha256 (of the decoded text in UTF-8) and, if asked for, ids and
-    decoded. A null text counts as empty: no ids. Repeated rows are encoded
+    decoded_sha256 (of the decoded text in UTF-8) and, if asked for, ids and the
+    decoded text. A null text counts as empty: no ids. Repeated rows are encoded
     alike; an input column with the name of a new one is left out. The model
     file is read on the driver and sent to the workers.
     """
@@ -195,10 +195,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", carry: S
         }
         if with_ids:
             out["ids"] = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+        if with_text:
             out["decoded"] = pa.array([decoded[a:b].decode(errors="replace") for a, b in zip(at, at[1:])], pa.string())
         return out
 
-    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>, decoded string" * with_ids
+    added = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids + ", decoded string" * with_text
     return map_texts(docs, compute, added, text, carry)
 
 

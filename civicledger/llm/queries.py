@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.language_id import identify_language, train_language_model
 from civicledger.llm.mixing import mix_sources, word_count
+from civicledger.llm.near_duplicates import near_duplicates
 from civicledger.llm.piece_codec import encode_pieces
 from civicledger.llm.quality_classifier import score_quality, train_quality_model
 from civicledger.llm.quality_rules import apply_rules
@@ -103,3 +104,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether it passes all rules."""
     return apply_rules(read_table(spark, tables_dir, "documents"), carry=["doc_id"])
+
+
+def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents; the smallest id of each is kept."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
