@@ -9,14 +9,16 @@ decide whether they are linked, and linked documents form components.
 Documents with equal sets are one node from the start, so copies are never
 compared. Within a bucket of candidates all are compared with one pivot, which
 joins most of a large group at once; pairs still in different components are
-then compared one by one, so no link between candidates is lost.
+then compared one by one, so no link between candidates is lost. Before full
+sets are fetched, a few bits of every coordinate rule out pairs that are far
+from similar, such as documents that only share a passage.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicledger.llm.components import components
@@ -28,10 +30,12 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 #: A pair at the limit shares no band with probability (1 - 0.75^4)^32, about 5 in a million.
 BANDS, ROWS = 32, 4
-#: Another round of pivots is worth it while more pairs than this for each candidate are open ...
-PAIRS_PER_CANDIDATE = 4
-#: ... but after so many rounds the open pairs are all compared.
-PIVOT_ROUNDS = 4
+#: Four bits of each coordinate agree for 98 of 128 on average at the limit; fewer than 74 has probability 3 in ten million.
+SKETCH_LONGS = BANDS * ROWS // 16
+FEWEST_ALIKE = 74
+
+#: Buckets of more members than this are compared in blocks, which return links and not pairs.
+SMALL_BUCKET, BLOCK = 32, 512
 
 _FIRST, _SECOND = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77)
 #: Shingles whose coordinates are computed together: they stay in the processor's cache.
@@ -78,17 +82,22 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def _describe(text: TextBytes) -> dict[str, np.ndarray | pa.Array]:
     shingles, offsets = shingle_sets(text)
     counts = np.diff(offsets)
-    coordinates = signatures(shingles, offsets).reshape(-1, BANDS, ROWS).astype(np.uint64)
+    coordinates = signatures(shingles, offsets).astype(np.uint64)
+    sketch = np.bitwise_or.reduce((coordinates.reshape(-1, SKETCH_LONGS, 16) & np.uint64(15)) << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
+    coordinates = coordinates.reshape(-1, BANDS, ROWS)
     bands = np.zeros(coordinates.shape[:2], np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for r in range(ROWS):
         bands = mix(bands + coordinates[:, :, r])
     sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ np.uint64(salt)), dtype=np.uint64)]) for salt in (0, 0x5555555555555555)]
-    in_bands = np.concatenate([[0], np.cumsum((counts > 0) * BANDS)])
+    lists = lambda values, size: pa.ListArray.from_arrays(
+        pa.array(np.concatenate([[0], np.cumsum((counts > 0) * size)]), pa.int32()), pa.array(values.reshape(-1).view(np.int64))
+    )
     return {
         "n_shingles": counts,
         "set_1": (sums[0][offsets[1:]] - sums[0][offsets[:-1]]).view(np.int64),
         "set_2": (sums[1][offsets[1:]] - sums[1][offsets[:-1]]).view(np.int64),
-        "bands": pa.ListArray.from_arrays(pa.array(in_bands, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
+        "bands": lists(bands, BANDS),
+        "sketch": lists(sketch, SKETCH_LONGS),
     }
 
 
@@ -111,38 +120,84 @@ def _with_root(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def _pairs(rows: DataFrame) -> DataFrame:
-    """Distinct pairs, larger id first, that are in different components and whose set sizes allow a link."""
+def _alike(left: str, right: str) -> Column:
+    """How many of the four-bit coordinates of two sketches are equal."""
+    different = F.lit(0)
+    for i in range(SKETCH_LONGS):
+        bits = F.col(left)[i].bitwiseXOR(F.col(right)[i])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        different += F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return BANDS * ROWS - different
+
+
+def _pairs(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """Distinct pairs of a bucket, larger id first, that are in different components and may be similar enough."""
+    others = others.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "sketch", "root")))
     close = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * SIMILAR_PERCENT
-    return rows.where((F.col("root") != F.col("other_root")) & close).select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
+    rows = rows.join(others, "bucket").where((F.col("root") != F.col("other_root")) & close & (_alike("sketch", "other_sketch") >= FEWEST_ALIKE))
+    return rows.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
+def _links_in_block(block: pa.Table) -> pa.Table:
+    """Links that join the components of some documents (id, root, shingles), at most one for each document."""
+    ids, sizes = block["id"].to_numpy(), np.asarray(block["shingles"].combine_chunks().value_lengths()).astype(np.int64)
+    shingles = np.asarray(block["shingles"].combine_chunks().flatten())
+    _, column, count = np.unique(shingles, return_inverse=True, return_counts=True)
+    shared = count > 1  # the others are in no intersection
+    held = np.zeros((len(ids), int(shared.sum())), np.float32)
+    own = np.repeat(np.arange(len(ids)), sizes)
+    inside = shared[column]
+    held[own[inside], (np.cumsum(shared) - 1)[column[inside]]] = 1
+    both = (held @ held.T).astype(np.int64)
+    similar = both * 100 >= (sizes[:, None] + sizes - both) * SIMILAR_PERCENT
+    root = np.unique(block["root"].to_numpy(), return_inverse=True)[1]
+    links = []
+    for i in range(len(ids)):
+        near = np.flatnonzero(similar[i] & (root != root[i]))
+        while len(near):
+            links.append((ids[i], ids[near[0]]))
+            root[root == root[near[0]]] = root[i]
+            near = near[root[near] != root[i]]
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _links_in_blocks(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between components in large buckets. placed: bucket, size (of the bucket), id and root.
+
+    A bucket is cut into blocks of bounded size, and every two blocks meet in one group."""
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    dealt = placed.select("bucket", "id", "root", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    dealt = dealt.select("bucket", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"), "id", "root").join(sets, "id")
+    return dealt.groupBy("bucket", "first", "second").applyInArrow(_links_in_block, "a long, b long")
 
 
 def link_candidates(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Components (node, root) of all similar pairs that share a bucket. members: bucket, id and set size n."""
+    """Components (node, root) of all similar pairs that share a bucket.
+
+    members: bucket, id, set size n and sketch. In each bucket, all members are
+    compared with the one of smallest id, then with a random one, which differs
+    from bucket to bucket, then with all that are in other components still.
+    A group of documents that are nearly similar enough, but not quite, stays
+    open to the last; such large buckets are compared in blocks.
+    """
     links, roots = None, None
-    n_members = members.count()
-    for turn in range(PIVOT_ROUNDS + 1):
+    for pivot in (F.col("id"), F.xxhash64("id", "bucket"), None):
         placed = checkpointed(_with_root(members, roots))
-        by_root = placed.groupBy("bucket", "root").count()
-        buckets = by_root.groupBy("bucket").agg(F.sum("count").alias("all"), F.sum(F.col("count") * F.col("count")).alias("alike"))
-        still_open = buckets.where("all * all > alike")
-        n_open = still_open.agg(F.sum((F.col("all") * F.col("all") - F.col("alike")) / 2)).first()[0]
-        if not n_open:
+        inside = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("id", F.col("id") if pivot is None else pivot).alias("pivot"), F.count("*").alias("size"))
+        still_open = checkpointed(inside.where("low < high").select("bucket", "pivot", "size"))
+        if still_open.isEmpty():
             break
-        placed = placed.join(still_open.select("bucket"), "bucket")
-        last = turn == PIVOT_ROUNDS or turn and n_open <= PAIRS_PER_CANDIDATE * n_members
-        if last:
-            others = placed.toDF(*("bucket" if c == "bucket" else {"id": "other", "n": "other_n", "root": "other_root"}[c] for c in placed.columns))
-            pairs = _pairs(placed.join(others, "bucket").where("id > other"))
+        placed = placed.join(still_open, "bucket")
+        if pivot is None:
+            small = placed.where(F.col("size") <= SMALL_BUCKET)
+            found = _linked(_pairs(small, small), sets).union(_links_in_blocks(placed.where(F.col("size") > SMALL_BUCKET), sets))
         else:
-            order = F.xxhash64("id", "bucket", F.lit(turn)) if turn else F.col("id")
-            pivots = placed.groupBy("bucket").agg(*(F.min_by(c, order).alias(name) for c, name in (("id", "other"), ("n", "other_n"), ("root", "other_root"))))
-            pairs = _pairs(placed.join(pivots, "bucket"))
-        found = checkpointed(_linked(pairs, sets))
+            found = _linked(_pairs(placed, placed.where("id = pivot")), sets)
+        found = checkpointed(found)
         links = found if links is None else links.union(found)
         roots = components(links)
-        if last:
-            break
     return roots
 
 
@@ -157,18 +212,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     columns are ignored.
     """
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    described = checkpointed(map_texts(rows, _describe, "n_shingles long, set_1 long, set_2 long, bands array<long>", carry=["id"]))
+    described = checkpointed(map_texts(rows, _describe, "n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>", carry=["id"]))
     key = ["n_shingles", "set_1", "set_2"]
     classes = checkpointed(described.where("n_shingles > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class_id")))
     heads = described.join(classes.select(F.col("class_id").alias("id")), "id", "left_semi")
-    banded = heads.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
+    banded = heads.select("id", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
-    members = checkpointed(banded.join(shared, "bucket"))
+    members = checkpointed(banded.join(shared, "bucket").join(heads.select("id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["id"]), "id"))
     candidates = members.select("id").distinct()
     sets = cut_lineage(map_texts(rows.join(candidates, "id", "left_semi"), _sets, "shingles array<long>", carry=["id"]))
     roots = link_candidates(members, sets)
     if roots is not None:
         classes = classes.join(roots.withColumnRenamed("node", "class_id"), "class_id", "left").withColumn("class_id", F.coalesce("root", "class_id")).drop("root")
-    grouped = described.drop("bands").join(classes, key, "left")
+    grouped = described.drop("bands", "sketch").join(classes, key, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("class_id", "id"))
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"), (F.col("id").isNull() | (component == F.col("id"))).alias("kept"))
