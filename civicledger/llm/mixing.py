@@ -30,7 +30,7 @@ def source_targets(rows: DataFrame, weights: Sequence[float], share: float, repe
     sources = rows.groupBy(F.col("_source").alias("_name")).agg(F.sum("_size").alias("source_size"))
     weight = F.element_at(F.array(*(F.lit(float(w)) for w in weights)), ((F.row_number().over(by_name) - 1) % len(weights) + 1).cast("int"))
     sources = sources.withColumns({"_weight": weight, "_most": F.col("source_size") * repeats})
-    sources = sources.withColumn("_budget", F.least(F.floor(F.sum("source_size").over(everything) * share), F.sum("_most").over(everything)))
+    sources = sources.withColumn("_budget", F.least(F.sum("source_size").over(everything) * float(share), F.sum("_most").over(everything).cast("double")))
     full = F.coalesce(F.sum("_most").over(fill.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     others = F.sum("_weight").over(fill.rowsBetween(0, Window.unboundedFollowing))
     sources = sources.withColumn("_level", (F.col("_budget") - full) / others).withColumn("_level", F.max("_level").over(everything))

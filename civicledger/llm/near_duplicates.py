@@ -177,24 +177,23 @@ def link_candidates(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """Components (node, root) of all similar pairs that share a bucket.
 
     members: bucket, id, set size n and sketch. In each bucket, all members are
-    compared with the one of smallest id, then with a random one, which differs
-    from bucket to bucket, then with all that are in other components still.
-    A group of documents that are nearly similar enough, but not quite, stays
-    open to the last; such large buckets are compared in blocks.
+    compared with the one of smallest id, then with all that are in other
+    components still. Documents that are nearly similar enough, but not quite,
+    stay open after the first step; large buckets of them are compared in blocks.
     """
     links, roots = None, None
-    for pivot in (F.col("id"), F.xxhash64("id", "bucket"), None):
+    for with_pivot in (True, False):
         placed = checkpointed(_with_root(members, roots))
-        inside = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by("id", F.col("id") if pivot is None else pivot).alias("pivot"), F.count("*").alias("size"))
+        inside = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("pivot"), F.count("*").alias("size"))
         still_open = checkpointed(inside.where("low < high").select("bucket", "pivot", "size"))
         if still_open.isEmpty():
             break
         placed = placed.join(still_open, "bucket")
-        if pivot is None:
+        if with_pivot:
+            found = _linked(_pairs(placed, placed.where("id = pivot")), sets)
+        else:
             small = placed.where(F.col("size") <= SMALL_BUCKET)
             found = _linked(_pairs(small, small), sets).union(_links_in_blocks(placed.where(F.col("size") > SMALL_BUCKET), sets))
-        else:
-            found = _linked(_pairs(placed, placed.where("id = pivot")), sets)
         found = checkpointed(found)
         links = found if links is None else links.union(found)
         roots = components(links)

@@ -38,7 +38,8 @@ def train_once(sample: DataFrame, text: str, label: str, fit: Callable[[pa.Array
         yield pa.RecordBatch.from_arrays([pa.array([fit(texts, table["label"].to_pylist())], pa.binary())], names=["model"])
 
     picked = sample.select(F.col("_chance").alias("chance"), F.col(f"`{text}`").cast("string").alias("text"), F.col(f"`{label}`").cast("string").alias("label"))
-    return bytes(picked.repartition(1).mapInArrow(run, "model binary").first()[0])
+    row = picked.repartition(1).mapInArrow(run, "model binary").first()
+    return bytes(row[0]) if row else fit(pa.array([], pa.string()), [])  # Spark starts no task for an empty sample
 
 
 def calibration_rows(n: int) -> np.ndarray:
