@@ -38,28 +38,29 @@ STORED_LINE_COLUMNS = [
 ]
 
 
-# The highest contributing line of a 4-character custom code and that line's top
-# group are packed into one long (line_id * GROUP_SLOTS + group position + 1),
-# so "group of the highest line" is a plain max() in a fixed-width hash aggregate.
-GROUP_SLOTS = 1 << 16
-
-
 def with_last_group(amounts: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
-    """Add `cents` (the amount as exact long cents) and `last_group` (packed
-    highest line and its group position) for 4-character custom codes."""
-    position = lookup([(code, str(i + 1)) for i, (_, code) in enumerate(groups)], F.col("group_code")).cast("long")
-    last = F.when(
-        (F.col("area") == "custom") & (F.length("code") == 4),
-        F.col("line_id") * GROUP_SLOTS + F.coalesce(position, F.lit(0)),
+    """Add `cents` (the amount as exact long cents) and, for 4-character custom
+    codes, `last_line` (the line) and `last_group` (position of its top group from 1, 0 if unknown)."""
+    position = lookup([(code, str(i + 1)) for i, (_, code) in enumerate(groups)], F.col("group_code")).cast("int")
+    grouped = (F.col("area") == "custom") & (F.length("code") == 4)
+    return amounts.withColumns(
+        {
+            "cents": (F.col("amount") * 100).cast("long"),
+            "last_line": F.when(grouped, F.col("line_id")),
+            "last_group": F.when(grouped, F.coalesce(position, F.lit(0))),
+        }
     )
-    return amounts.withColumn("cents", (F.col("amount") * 100).cast("long")).withColumn("last_group", last)
+
+
+def highest_line() -> list[Column]:
+    """The highest contributing line and its group, as aggregates of fixed width."""
+    return [F.max("last_line").alias("last_line"), F.max_by("last_group", "last_line").alias("last_group")]
 
 
 def last_group_code(last_group: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> Column:
-    """Top-group code packed in `last_group`; null when that line had no known group."""
-    slot = (last_group % GROUP_SLOTS).cast("int")
+    """Top-group code at a position; null when the line had no known group."""
     codes = F.array(*(F.lit(code) for _, code in groups))
-    return F.when(slot > 0, F.get(codes, slot - 1))
+    return F.when(last_group > 0, F.get(codes, last_group - 1))
 
 
 def from_cents(c: Column) -> Column:
@@ -69,7 +70,7 @@ def from_cents(c: Column) -> Column:
 def chapter_totals(amounts: DataFrame) -> DataFrame:
     """Sum label amounts per (K, area, code, chapter), as exact long cents."""
     return with_last_group(amounts).groupBy(*K, "area", "code", "chapter").agg(
-        F.sum("cents").alias("cents"), F.max("last_group").alias("last_group")
+        F.sum("cents").alias("cents"), *highest_line()
     )
 
 
@@ -77,12 +78,12 @@ def code_totals(amounts: DataFrame) -> DataFrame:
     """Sum per (K, area, code): one code in two columns of a row counts twice.
 
     Takes label amounts or chapter totals; returns `amount` as money and the
-    packed `last_group`.
+    group of the highest line, `last_group`.
     """
     if "cents" not in amounts.columns:
         amounts = with_last_group(amounts)
     totals = amounts.groupBy(*K, "area", "code").agg(
-        F.sum("cents").alias("cents"), F.max("last_group").alias("last_group")
+        F.sum("cents").alias("cents"), *highest_line()
     )
     return totals.withColumn("amount", from_cents(F.col("cents"))).drop("cents")
 
@@ -96,7 +97,7 @@ def custom_lines(totals: DataFrame, planned_parent_by_kind: bool = True) -> Data
     planned phase per kind, in the other phases across both kinds.
     """
     custom = totals.where(F.col("area") == "custom")
-    across_kinds = F.max("last_group").over(Window.partitionBy("organization_id", "year", "phase", "code"))
+    across_kinds = F.max_by("last_group", "last_line").over(Window.partitionBy("organization_id", "year", "phase", "code"))
     last = F.when(F.lit(planned_parent_by_kind) & (F.col("phase") == "planned"), F.col("last_group")).otherwise(
         across_kinds
     )

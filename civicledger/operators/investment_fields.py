@@ -77,7 +77,7 @@ def table_fields(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> D
                 joins = joins.withColumn(f"{alias}_ref", ref).join(
                     lookup_df, F.col(f"{alias}_ref") == F.col(f"{alias}_ext"), "left"
                 )
-                value = F.when(F.lit(vocab_id).isNull(), raw).otherwise(F.col(alias).cast("string"))
+                value = F.coalesce(F.col(alias).cast("string"), raw)  # a cell without a term keeps its text
             elif ctype == "date":
                 value = F.date_format(flexible_date(raw), "yyyy-MM-dd")
             else:
@@ -111,7 +111,7 @@ def field_values(
     single_v = single.join(created, ["vocabulary_id", "value"], "left").select(
         "project_id", "uid", F.lit("vocabulary_options").alias("field_type"),
         F.to_json(F.array(F.coalesce("term_id", "new_id"))).alias("j"),
-    ).select("project_id", "uid", "field_type", F.regexp_extract("j", r"^\[(.*)\]$", 1).alias("value_json"))
+    ).select("project_id", "uid", "field_type", F.regexp_extract("j", r"(?s)^\[(.*)\]$", 1).alias("value_json"))
 
     multi = inv.multi_terms(overlaid, usable, terms)
     created_ext = fresh_terms.where(F.col("external_id").isNotNull()).select(
@@ -135,18 +135,23 @@ def field_values(
     else:
         multi_v = None
 
-    other = [f for f in usable if f["field_type"] != "vocabulary_options" and not (f["field_type"] == "plugin")]
+    is_table = lambda f: f["field_type"] == "plugin" and f["plugin_type"] == "table"
+    other = [f for f in usable if f["field_type"] != "vocabulary_options" and not is_table(f)]
     parts = [single_v] + ([multi_v] if multi_v is not None else [])
     if other:
         rows = inv._field_rows(overlaid, other)
-        text = F.try_variant_get("value", "$", "string")
+        source = F.try_variant_get("value", "$", "string")
+        text = inv.value_rules(F.col("uid"), source)
+        as_is = F.when(text.eqNullSafe(source), F.to_json("value")).when(text.isNull(), F.lit("null")).otherwise(
+            F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
+        )
         iso = F.date_format(flexible_date(text), "yyyy-MM-dd")
         typed = (
             F.when(F.col("field_type") == "localized_string", F.to_json(F.create_map(F.lit("ca"), text)))
             .when((F.col("field_type") == "date") & is_blank(text), F.to_json("value"))
             .when(F.col("field_type") == "date",
                   F.when(iso.isNotNull(), F.concat(F.lit('"'), iso, F.lit('"'))).otherwise(F.lit("null")))
-            .otherwise(F.to_json("value"))
+            .otherwise(as_is)
         )
         parts.append(rows.select("project_id", "uid", "field_type", typed.alias("value_json")))
     tables = table_fields(overlaid, usable, terms)
@@ -156,7 +161,12 @@ def field_values(
         "project_id", "uid", F.lit("plugin").alias("field_type"),
         F.concat(F.lit("["), F.array_join("rows", ","), F.lit("]")).alias("value_json"),
     )
-    parts.append(table_v)
+    mapped = [f for f in usable if is_table(f)]
+    if mapped:  # a project without rows has an empty table
+        every = inv._field_rows(overlaid, mapped).select("project_id", "uid", "field_type")
+        parts.append(every.join(table_v.drop("field_type"), ["project_id", "uid"], "left").select(
+            "project_id", "uid", "field_type", F.coalesce("value_json", F.lit("[]")).alias("value_json")
+        ))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -177,14 +187,14 @@ def project_documents(values: DataFrame, core: DataFrame, links: DataFrame) -> D
     field_json = F.transform(
         "fields",
         lambda x: F.concat(
-            F.regexp_extract(F.to_json(F.array(x.getField("uid"))), r"^\[(.*)\]$", 1),
+            F.regexp_extract(F.to_json(F.array(x.getField("uid"))), r"(?s)^\[(.*)\]$", 1),
             F.lit(":"),
             F.coalesce(x.getField("value_json"), F.lit("null")),
         ),
     )
     derived = F.concat_ws(
         ",",
-        F.concat(F.lit('"external_id":'), F.regexp_extract(F.to_json(F.array("external_id")), r"^\[(.*)\]$", 1)),
+        F.concat(F.lit('"external_id":'), F.regexp_extract(F.to_json(F.array("external_id")), r"(?s)^\[(.*)\]$", 1)),
         F.concat(F.lit('"title_translations":'), F.to_json(F.create_map(F.lit("ca"), F.col("title_ca")))),
         F.concat(F.lit('"tipus-projecte-tipus-concatenation":'), F.to_json(F.create_map(F.lit("ca"), F.col("type_label")))),
         F.concat(F.lit('"gallery":'), F.to_json("gallery")),

@@ -22,7 +22,6 @@ from civicledger.functions.text import is_blank
 
 RECORD_LIST_KEY = {"new": "detallobrainv", "old": "detallobre2"}
 FILE_SUFFIX = {"new": "-new.json", "old": ".json"}
-MAX_FIELDS = 10_000
 
 ATTACHMENT_TYPE = "array<struct<id:bigint,codi:string,nom:string,filename:string,content:string>>"
 LIST_ITEM_TYPE = "array<struct<id:string,nom:string>>"
@@ -116,16 +115,14 @@ def schema_drift(overlaid: DataFrame, key_map: Sequence[tuple[str, str]] = looku
 
 def field_table(metadata: DataFrame, key_map: Sequence[tuple[str, str]] = lookups.INVESTMENT_KEY_MAP) -> list[dict]:
     """Field metadata as configuration: uid, type, source key (first mapped key),
-    vocabulary id and options. The metadata describes the portal's fields and
-    does not grow with the data; its size is checked before it is read."""
+    vocabulary id and options. The metadata has one row per field of the portal's
+    form and does not grow with the data."""
     fields = metadata.select(
         "uid", "field_type", "options",
         F.get_json_object("options", "$.vocabulary_id").cast("bigint").alias("vocabulary_id"),
         F.get_json_object("options", "$.configuration.vocabulary_type").alias("vocabulary_type"),
         F.get_json_object("options", "$.configuration.plugin_type").alias("plugin_type"),
     )
-    if fields.count() > MAX_FIELDS:
-        raise ValueError(f"field metadata holds more than {MAX_FIELDS} fields")
     rows = fields.collect()
     first_key: dict[str, str] = {}
     for key, uid in key_map:
@@ -391,6 +388,16 @@ def sync_actions(portal: DataFrame, source_codes: DataFrame, stale: DataFrame) -
     return existing.unionByName(inserts)
 
 
+def synced_portal(portal: DataFrame, actions: DataFrame, source: DataFrame) -> DataFrame:
+    """The published projects after the actions: deleted ones are gone, inserted ones
+    have no id yet, and projects that the source holds carry its title."""
+    titles = source.where(F.col("external_id").isNotNull()).groupBy("external_id").agg(F.min("title_ca").alias("new_title"))
+    old = portal.select("id", "title")
+    left = actions.where(F.col("action") != "delete").join(old, "id", "left").join(titles, "external_id", "left")
+    title = F.when(F.col("action").isin("insert", "update"), F.coalesce("new_title", "title")).otherwise(F.col("title"))
+    return left.select("id", "external_id", title.alias("title"))
+
+
 def amounts_by_service(index_latest: DataFrame) -> DataFrame:
     """Projects and total index amount per managing service and project type."""
     return index_latest.groupBy("nom_servei_gestor", "tipus").agg(

@@ -201,14 +201,16 @@ def status_terms(nodes: DataFrame) -> DataFrame:
     )
 
 
-def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def tree_paths(nodes: DataFrame) -> DataFrame:
     """Path from the top of its tree to every node, by pointer doubling.
 
     Each round joins every node to the current top of its partial path and
     prepends that top's own partial path, so the covered depth doubles per
     round: a tree of depth D needs about log2(D) rounds, each a hash join on
-    (id_plan, id). Lineage is cut every round by staging the state in the shared
-    checkpoint folder.
+    (id_plan, id). Nodes whose path is complete are set aside. A path that would
+    meet one of its own nodes again stops there: its top has a parent still, so
+    the nodes of a cycle and those below it are reported as orphans. Lineage is
+    cut every round by staging the state in the shared checkpoint folder.
     """
     base = nodes.select("id_plan", "id", "id_parent")
     known = nodes.select(F.col("id_plan").alias("k_plan"), F.col("id").alias("k_id"))
@@ -221,25 +223,21 @@ def tree_paths(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(F.col("k_id").isNotNull(), F.col("id_parent")).alias("next_id"),
     )
     state = cut_lineage(start)
-    for _ in range(max_rounds):
-        if state.where(F.col("next_id").isNotNull()).isEmpty():
-            break
+    while not state.where(F.col("next_id").isNotNull()).isEmpty():
         hop = state.select(
             F.col("id_plan").alias("h_plan"), F.col("id").alias("h_id"),
             F.col("path").alias("h_path"), F.col("next_id").alias("h_next"),
         )
-        joined = state.join(
-            hop, (F.col("id_plan") == F.col("h_plan")) & (F.col("next_id") == F.col("h_id")), "left"
+        joined = state.where(F.col("next_id").isNotNull()).join(
+            hop, (F.col("id_plan") == F.col("h_plan")) & (F.col("next_id") == F.col("h_id"))
         )
-        state = cut_lineage(
-            joined.select(
-                "id_plan", "id", "id_parent",
-                F.when(F.col("h_id").isNotNull(), F.concat("h_path", "path")).otherwise(F.col("path")).alias("path"),
-                F.when(F.col("h_id").isNotNull(), F.col("h_next")).alias("next_id"),
-            )
+        meets_itself = F.arrays_overlap("h_path", "path")
+        moved = joined.select(
+            "id_plan", "id", "id_parent",
+            F.when(meets_itself, F.col("path")).otherwise(F.concat("h_path", "path")).alias("path"),
+            F.when(~meets_itself, F.col("h_next")).alias("next_id"),
         )
-    else:
-        raise ValueError("parent links form a cycle or are deeper than 2^max_rounds")
+        state = cut_lineage(moved.unionByName(state.where(F.col("next_id").isNull())))
     top = F.get(F.col("path"), 0)
     parents = nodes.select(
         F.col("id_plan").alias("t_plan"), F.col("id").alias("top_id"), F.col("id_parent").alias("top_parent")
@@ -337,6 +335,7 @@ def project_documents(nodes: DataFrame, levels: DataFrame, extractors: Sequence[
         *vocab,
         *strings,
         *extra,
+        F.coalesce(F.size("l_dates") > 0, F.lit(False)).alias("has_dates"),
     )
 
 
@@ -346,9 +345,16 @@ def plan_documents(
     """One request document per plan: both vocabularies, the reset flag and all projects.
 
     Lists are ordered by external id so a document is the same on every run.
+    Fields without a value are written as null, which clears them in the portal;
+    dates, comments and quarters are left out if the node has no list of them.
     """
     levels = project_levels(nodes, plan_types)
     projects = project_documents(nodes, levels)
+    dates = [name for name, _ in date_columns()]
+    digests = [name for name, _ in [*quarter_columns(), *comment_columns()]]
+    fields = [c for c in projects.columns if c.startswith("custom_field_") and c not in (*dates, *digests)]
+    with_nulls = {"ignoreNullFields": "false"}
+    inside = lambda text: F.nullif(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(""))
     project_json = projects.select(
         "id_plan", "external_id",
         F.struct(
@@ -356,11 +362,14 @@ def plan_documents(
             F.create_map(F.lit("ca"), F.col("name_ca"), F.lit("en"), F.lit(None).cast("string"),
                          F.lit("es"), F.lit(None).cast("string")).alias("name_translations"),
             "category_external_id", "status_external_id", "progress",
-            *(c for c in projects.columns if c.startswith("custom_field_") or c in ("starts_at", "ends_at")),
+            *fields,
         ).alias("p"),
+        F.when(F.col("has_dates"), inside(F.to_json(F.struct(*dates), with_nulls))).alias("dates"),
+        inside(F.to_json(F.struct(*digests))).alias("digests"),
     )
+    project_text = F.concat(F.lit("{"), F.concat_ws(",", inside(F.to_json("p", with_nulls)), "dates", "digests"), F.lit("}"))
     per_plan_projects = project_json.groupBy("id_plan").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("external_id", F.to_json("p").alias("j")))),
+        F.transform(F.array_sort(F.collect_list(F.struct("external_id", project_text.alias("j")))),
                     lambda x: x.getField("j")).alias("projects")
     )
 

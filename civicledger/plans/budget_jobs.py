@@ -20,7 +20,7 @@ from civicledger.operators import categories as cats
 from civicledger.operators import ledger as lg
 from civicledger.lookups import AREA_COLUMNS
 from civicledger.operators.merge import upsert
-from civicledger.session import read_table, store_path
+from civicledger.session import cut_lineage, read_table, store_path
 from civicledger.sources import sinks
 
 STORED_LINES_SCHEMA = StructType(
@@ -57,7 +57,7 @@ CATALOGUE_SCHEMA = StructType(
 
 
 def _ledger(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "ledger_rows", spread_on=("line_id",))
+    return read_table(spark, tables, "ledger_rows")
 
 
 def _amounts(
@@ -181,21 +181,22 @@ def _validate_lines(staged: DataFrame) -> None:
 def run_budget_phases(spark: SparkSession, tables: str, phases: tuple[str, ...]) -> DataFrame:
     """Compute, validate and store the lines of some phases, with rejects and a JSON export.
 
-    The new lines are staged and validated first; then every
+    Without any population row the job stops before it changes anything: no
+    line could be kept. The new lines are staged and validated first; then every
     (organization, year, phase) slice of the input is replaced, including slices
     that end up empty. Returns the staged new lines.
     """
     root = store_path(spark, "budgets", tables)
+    if read_table(spark, tables, "population").isEmpty():
+        raise ValueError("the population table is empty; stored budget lines are left as they are")
     ledger = _ledger(spark, tables)
     lines = all_stored_lines(spark, tables, phases)
     staged = sinks.replace_slices(
         lines, f"{root}/budget_lines", SLICE_KEYS, _input_slices(ledger, phases), validate=_validate_lines
     )
-    rejects = ledger_rejects(spark, tables).where(F.col("phase").isin(list(phases)))
-    (
-        rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("phase").parquet(f"{root}/ledger_rejects")
-    )
+    rejects = cut_lineage(ledger_rejects(spark, tables).where(F.col("phase").isin(list(phases))))
+    for phase in phases:  # a phase without rejects gets an empty folder, so old ones never stay
+        rejects.where(F.col("phase") == phase).drop("phase").write.mode("overwrite").parquet(f"{root}/ledger_rejects/phase={phase}")
     tag = "_".join(phases)
     sinks.export_json(staged.select(*bl.STORED_LINE_COLUMNS), f"{root}/exports/budget_lines_{tag}")
     return staged.select(*bl.STORED_LINE_COLUMNS)
@@ -235,7 +236,10 @@ def budget_refresh(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def custom_category_catalogue(spark: SparkSession, tables: str) -> DataFrame:
-    """Custom category catalogue per organization."""
+    """Custom category catalogue per organization, merged into the stored one.
+
+    Labels with a code and no name are stored as rejects beside it."""
+    refresh_categories(spark, tables, f"{store_path(spark, 'budgets', tables)}/categories")
     return cats.category_catalogue(_ledger(spark, tables))
 
 

@@ -22,7 +22,6 @@ COST_COLUMNS = [
     "ANY", "CODI_SERVEI", "SERVEI", "ACTIVITAT", "COST_DIRECTE", "COST_INDIRECTE", "INGRESSOS", "UNITATS",
     "OBSERVACIONS",
 ]
-COST_YEARS = tuple(range(2019, 2025))
 
 # Debt files: file prefix -> (published table name, columns).
 DEBT_TABLES = {
@@ -37,7 +36,7 @@ CATALOGUE_SCHEMA = StructType(
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return lc.dedupe_lines(read_table(spark, tables, "landed_lines", spread_on=("file_name", "line_no")))
+    return lc.dedupe_lines(read_table(spark, tables, "landed_lines"))
 
 
 def csv_format_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,9 +97,8 @@ def register_dataset(spark: SparkSession, root: str, table_name: str, name: str,
     sinks.write_snapshot(merged, catalogue_path)
 
 
-def cost_history(spark: SparkSession, tables: str, years: tuple[int, ...] = COST_YEARS) -> DataFrame:
-    """Yearly service-cost files as one named table: the first year replaces
-    the table, later years are appended, so a rerun gives the same rows."""
+def cost_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The service-cost files of all years as one named table, which replaces the last one."""
     root = store_path(spark, "files", tables)
     path = f"{root}/datasets/costos"
     rows, rejects = _named_rows(spark, tables, "costos", COST_COLUMNS, with_year=True)
@@ -108,9 +106,7 @@ def cost_history(spark: SparkSession, tables: str, years: tuple[int, ...] = COST
     problems.write.mode("overwrite").parquet(f"{root}/costos_problems")
     rejects.write.mode("overwrite").parquet(f"{root}/costos_rejects")
     cols = ["file_name", "line_no", "organization_id", *COST_COLUMNS]
-    for i, year in enumerate(years):
-        part = rows.where(F.col("file_year") == year).select(*cols)
-        part.write.mode("overwrite" if i == 0 else "append").parquet(path)
+    rows.select(*cols).write.mode("overwrite").parquet(path)
     register_dataset(spark, root, "costos", "Costos dels serveis", "costos-serveis")
     return spark.read.parquet(path).select(*cols)
 

@@ -20,7 +20,7 @@ def _index_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, tables: str, layout: str = "new") -> tuple[DataFrame, DataFrame]:
-    return inv.detail_records(read_table(spark, tables, "project_details", spread_on=("file_name",)), _index_latest(spark, tables), layout)
+    return inv.detail_records(read_table(spark, tables, "project_details"), _index_latest(spark, tables), layout)
 
 
 def _overlaid(spark: SparkSession, tables: str) -> DataFrame:
@@ -28,6 +28,10 @@ def _overlaid(spark: SparkSession, tables: str) -> DataFrame:
     return inv.overlay_index(records, _index_latest(spark, tables))
 
 
+def _store_rejects(spark: SparkSession, tables: str, name: str, rejects: DataFrame) -> None:
+    rejects.write.mode("overwrite").parquet(f"{store_path(spark, 'investments', tables)}/{name}_rejects")
+
+
 def _fields(spark: SparkSession, tables: str) -> list[dict]:
     return inv.field_table(read_table(spark, tables, "field_metadata"))
 
@@ -44,8 +48,9 @@ def project_index_latest(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def project_detail_records(spark: SparkSession, tables: str) -> DataFrame:
-    """One parsed detail record per indexed project (new layout)."""
-    records, _ = _records(spark, tables)
+    """One parsed detail record per indexed project (new layout); indexed projects without a document are stored as rejects."""
+    records, missing = _records(spark, tables)
+    _store_rejects(spark, tables, "detail_records", missing)
     return inv.detail_summary(records)
 
 
@@ -100,7 +105,8 @@ def project_attachments(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_attachment_links(spark: SparkSession, tables: str) -> DataFrame:
     overlaid = _overlaid(spark, tables)
-    links, _ = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
+    links, unlinked = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
+    _store_rejects(spark, tables, "attachment_links", unlinked)
     return links
 
 
@@ -114,7 +120,9 @@ def project_table_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def project_dates(spark: SparkSession, tables: str) -> DataFrame:
-    dates, _ = inv.project_dates(_overlaid(spark, tables), _fields(spark, tables))
+    dates, unmapped = inv.project_dates(_overlaid(spark, tables), _fields(spark, tables))
+    invalid = dates.where(F.col("status") == "invalid").select("project_id", "uid", F.lit("invalid_date").alias("reason"))
+    _store_rejects(spark, tables, "dates", invalid.unionByName(unmapped.select("uid", "reason"), allowMissingColumns=True))
     return dates
 
 
@@ -167,16 +175,18 @@ def stale_portal_projects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sync_investment_projects(spark: SparkSession, tables: str) -> DataFrame:
-    """insert / update / delete / keep actions against the published projects,
-    written as the new target snapshot."""
+    """insert / update / delete / keep actions against the published projects.
+
+    The projects that remain, with the inserted ones, are stored as the new
+    snapshot of the target; deleted ones are not in it."""
     overlaid = _overlaid(spark, tables)
     portal = read_table(spark, tables, "portal_projects")
     links, _ = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
     source = inv.core_attributes(overlaid).join(links.select("project_id"), "project_id", "left_semi")
     stale = inv.stale_projects(read_table(spark, tables, "project_index"), portal)
-    actions = inv.sync_actions(portal, source, stale)
-    root = store_path(spark, "investments", tables)
-    return sinks.write_snapshot(actions, f"{root}/portal_sync")
+    actions = cut_lineage(inv.sync_actions(portal, source, stale))
+    sinks.write_snapshot(inv.synced_portal(portal, actions, source), f"{store_path(spark, 'investments', tables)}/portal_projects")
+    return actions
 
 
 def investment_amounts_by_service(spark: SparkSession, tables: str) -> DataFrame:

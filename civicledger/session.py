@@ -36,31 +36,16 @@ def store_path(spark: SparkSession, name: str, *scope: str) -> str:
     return f"{work_dir(spark)}/civicledger/{name}/{tag}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_on: tuple[str, ...] = ()) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one landed table (`<folder>/<name>.parquet`).
 
-    With `spread_on`, a fact table whose scan yields fewer partitions than the
-    cluster has cores (a small file in one row group) is hash-partitioned on
-    those key columns so the row-level work uses every core. At scale the scan
-    already has far more splits than cores and nothing is added to the plan.
+    A table in one row group is scanned by one task. Where that is too few, set
+    `spark.civicledger.scanPartitions` to the number of partitions that rows are
+    dealt into after the scan; by default they stay where the scan has them.
     """
-    path = os.path.join(folder, f"{name}.parquet")
-    df = spark.read.parquet(path)
-    if spread_on:
-        cores = spark.sparkContext.defaultParallelism
-        if _scan_splits(df, path) < cores:
-            df = df.repartition(cores, *spread_on)
-    return df
-
-
-_SPLITS: dict[str, int] = {}
-
-
-def _scan_splits(df: DataFrame, path: str) -> int:
-    """Number of scan partitions of a landed table (planned once per path)."""
-    if path not in _SPLITS:
-        _SPLITS[path] = df.rdd.getNumPartitions()
-    return _SPLITS[path]
+    df = spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    partitions = spark.conf.get("spark.civicledger.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

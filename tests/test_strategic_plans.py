@@ -139,3 +139,28 @@ def test_progress_rollup_matches_brute_force(spark):
         n, m, d = got[r["id"]]
         assert n == len(vals) and d == sum(v >= 100 for v in vals)
         assert (m is None and mean is None) or abs(m - mean) < 1e-9
+
+
+def test_plan_document_writes_nulls_and_leaves_out_missing_lists(spark, tiny_dir):
+    import json
+
+    nodes = spark.read.parquet(f"{tiny_dir}/plan_nodes.parquet")
+    by_id = {r.id: r for r in nodes.collect()}
+    documents = [json.loads(r[-1]) for r in sp.plan_documents(nodes).collect()]
+    projects = [p for d in documents for p in _lists_of_projects(d)]
+    assert projects
+    for project in projects:
+        has_dates = bool(by_id[project["external_id"]].l_dates)
+        assert ("starts_at" in project) == has_dates and ("ends_at" in project) == has_dates
+        assert "progress" in project and "en" in project["name_translations"]
+    assert any(value is None for p in projects for value in p.values())
+
+
+def _lists_of_projects(value):
+    if isinstance(value, dict):
+        if "visibility_level" in value:
+            yield value
+        value = list(value.values())
+    if isinstance(value, list):
+        for item in value:
+            yield from _lists_of_projects(item)
