@@ -74,6 +74,11 @@ def chapter_totals(amounts: DataFrame) -> DataFrame:
     )
 
 
+def merged_chapter_totals(parts: DataFrame) -> DataFrame:
+    """Chapter totals of several sets of ledger rows, as if the rows had been summed together."""
+    return parts.groupBy(*K, "area", "code", "chapter").agg(F.sum("cents").alias("cents"), *highest_line())
+
+
 def code_totals(amounts: DataFrame) -> DataFrame:
     """Sum per (K, area, code): one code in two columns of a row counts twice.
 
@@ -249,12 +254,7 @@ def all_lines(
     if phases is not None:
         amounts = amounts.where(F.col("phase").isin(list(phases)))
     cross = cross and (phases is None or "planned" in phases)
-    none = F.lit(None).cast("string")
-    builders = {
-        "custom": lambda t: custom_lines(t),
-        "economic": lambda t: prefix_lines(t, "economic"),
-        "functional": lambda t: prefix_lines(t, "functional", kinds=("expense",)),
-    }
+    chapters = None
     if cross:
         chapters = chapter_totals(amounts)
         if materialize:
@@ -264,8 +264,21 @@ def all_lines(
         totals = code_totals(amounts.where(F.col("area").isin(list(areas))))
         if materialize and len(areas) > 1:
             totals = cut_lineage(totals)
+    return lines_of_totals(totals, chapters, areas)
+
+
+def lines_of_totals(
+    totals: DataFrame, chapters: DataFrame | None = None, areas: tuple[str, ...] = ("custom", "economic", "functional")
+) -> DataFrame:
+    """Budget lines of the given tree areas from code totals, and the planned cross lines from chapter totals if given."""
+    none = F.lit(None).cast("string")
+    builders = {
+        "custom": lambda t: custom_lines(t),
+        "economic": lambda t: prefix_lines(t, "economic"),
+        "functional": lambda t: prefix_lines(t, "functional", kinds=("expense",)),
+    }
     parts = [builders[a](totals).select("*", none.alias("custom_code"), none.alias("functional_code")) for a in areas]
-    if cross:
+    if chapters is not None:
         parts.append(cross_lines(chapters))
     out = parts[0]
     for p in parts[1:]:

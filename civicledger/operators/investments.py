@@ -41,11 +41,11 @@ def detail_records(details: DataFrame, index_latest: DataFrame, layout: str = "n
 
     Returns (records, rejects): records carry `project_id`, `file_name` and the
     record as `map<string, variant>`; rejects list indexed ids without a document.
+    File names must be unique: bodies are never shuffled to find copies.
     """
     docs = (
         details.where(F.col("layout") == layout)
         .where(F.col("file_name") == F.concat(F.col("project_id").cast("string"), F.lit(FILE_SUFFIX[layout])))
-        .dropDuplicates(["file_name"])
     )
     record = F.try_variant_get(
         F.try_parse_json("body"), f"$.items[0].{RECORD_LIST_KEY[layout]}[0]", "variant"

@@ -61,25 +61,17 @@ def invoice_id(key: F.Column, ordinal: F.Column) -> F.Column:
     return F.sha2(F.concat_ws(":", key, ordinal.cast("string")), 256).substr(1, 32)
 
 
-def transform(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Typed invoices from rows whose status is ok (input must carry `content_key`
-    and `ordinal`). Place ids come from a left join to the places dimension."""
-    ok = rows.where(F.col("status") == "ok")
-    place = places.select(
-        "organization_id",
-        F.col("province_id").cast("string").alias("province_id"),
-        F.col("autonomy_id").cast("string").alias("autonomous_region_id"),
-    )
-    joined = ok.join(place, "organization_id", "left")
+def invoice_facts(rows: DataFrame, *carried: str) -> DataFrame:
+    """Typed invoices from rows whose status is ok, without invoice and place ids.
+
+    Reports that need neither id work on these: they take no shuffle. `carried`
+    names input columns to keep."""
     nif = F.col("NIF_PROV")
-    return joined.select(
-        "row_id",
+    return rows.where(F.col("status") == "ok").select(
+        *carried,
         F.col("organization_id").alias("location_id"),
-        "province_id",
-        "autonomous_region_id",
         parse_amount(F.col("IMPORT")).alias("value"),
         "date",
-        invoice_id(F.col("content_key"), F.col("ordinal")).alias("invoice_id"),
         strip(nif).alias("provider_id"),
         strip(F.col("NOM_PROV")).alias("provider_name"),
         "payment_date",
@@ -91,6 +83,18 @@ def transform(rows: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
+def transform(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Invoices with their ids from rows whose status is ok (input must carry `content_key`
+    and `ordinal`). Place ids come from a left join to the places dimension."""
+    place = places.select(
+        F.col("organization_id").alias("location_id"),
+        F.col("province_id").cast("string").alias("province_id"),
+        F.col("autonomy_id").cast("string").alias("autonomous_region_id"),
+    )
+    facts = invoice_facts(rows, "row_id", "content_key", "ordinal").join(place, "location_id", "left")
+    return facts.withColumn("invoice_id", invoice_id(F.col("content_key"), F.col("ordinal"))).select(*INVOICE_COLUMNS)
+
+
 # Rows with the same content are numbered in chunks of this many consecutive row ids.
 ORDINAL_CHUNK = 1 << 20
 

@@ -251,11 +251,7 @@ def merge_catalogue(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 def refresh_categories(spark: SparkSession, tables: str, catalogue_path: str) -> DataFrame:
     """Upsert the freshly built catalogue into the stored one (a new snapshot)."""
     fresh = cats.category_catalogue(_ledger(spark, tables))
-    if sinks.table_exists(spark, catalogue_path):
-        stored = sinks.read_stored(spark, catalogue_path, CATALOGUE_SCHEMA).select(*cats.CATALOGUE_COLUMNS)
-    else:
-        stored = spark.createDataFrame([], CATALOGUE_SCHEMA)
-    merged = merge_catalogue(stored, fresh)
+    merged = merge_catalogue(sinks.read_snapshot(spark, catalogue_path, CATALOGUE_SCHEMA), fresh)
     rejects = cats.category_rejects(_ledger(spark, tables))
     rejects.write.mode("overwrite").parquet(f"{catalogue_path}_rejects")
     return sinks.write_snapshot(merged, catalogue_path)

@@ -89,11 +89,7 @@ def register_dataset(spark: SparkSession, root: str, table_name: str, name: str,
     path = f"{root}/datasets/{table_name}"
     catalogue_path = f"{root}/datasets_catalogue"
     entry = spark.createDataFrame([(table_name, name, slug, path)], CATALOGUE_SCHEMA)
-    if sinks.table_exists(spark, catalogue_path):
-        current = sinks.read_stored(spark, catalogue_path, CATALOGUE_SCHEMA)
-    else:
-        current = spark.createDataFrame([], CATALOGUE_SCHEMA)
-    merged = upsert(current, entry, ["table_name"]).drop("action")
+    merged = upsert(sinks.read_snapshot(spark, catalogue_path, CATALOGUE_SCHEMA), entry, ["table_name"]).drop("action")
     sinks.write_snapshot(merged, catalogue_path)
 
 

@@ -40,6 +40,11 @@ def invoices(spark: SparkSession, tables: str) -> DataFrame:
     return inv.clean_invoices(_raw(spark, tables), read_table(spark, tables, "places"))
 
 
+def _facts(spark: SparkSession, tables: str) -> DataFrame:
+    """Cleaned invoices without ids, for reports."""
+    return inv.invoice_facts(inv.with_status(_raw(spark, tables)))
+
+
 def _validate_invoices(staged: DataFrame) -> None:
     dup = staged.groupBy("invoice_id").count().where(F.col("count") > 1)
     if not dup.isEmpty():
@@ -77,27 +82,27 @@ def invoice_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def provider_spend_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.provider_spend_summary(invoices(spark, tables))
+    return inv.provider_spend_summary(_facts(spark, tables))
 
 
 def monthly_invoice_totals(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.monthly_invoice_totals(invoices(spark, tables))
+    return inv.monthly_invoice_totals(_facts(spark, tables))
 
 
 def top_providers(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.top_providers(inv.provider_spend_summary(invoices(spark, tables)))
+    return inv.top_providers(inv.provider_spend_summary(_facts(spark, tables)))
 
 
 def payment_delay_stats(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.payment_delay_stats(invoices(spark, tables))
+    return inv.payment_delay_stats(_facts(spark, tables))
 
 
 def distinct_providers_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.distinct_providers_approx(invoices(spark, tables))
+    return inv.distinct_providers_approx(_facts(spark, tables))
 
 
 def invoice_value_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
-    return inv.invoice_value_quantiles_approx(invoices(spark, tables))
+    return inv.invoice_value_quantiles_approx(_facts(spark, tables))
 
 
 def duplicate_invoice_rows(spark: SparkSession, tables: str) -> DataFrame:

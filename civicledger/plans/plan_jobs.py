@@ -97,10 +97,7 @@ def strategic_plans(spark: SparkSession, tables: str) -> DataFrame:
     documents = sinks.write_snapshot(sp.plan_documents(nodes), f"{root}/plan_documents")
     fresh = sp.plan_projects(nodes, levels)
     stored_path = f"{root}/plan_projects"
-    if sinks.table_exists(spark, stored_path):
-        stored = spark.read.parquet(stored_path)
-    else:
-        stored = spark.createDataFrame([], fresh.schema)
+    stored = sinks.read_snapshot(spark, stored_path, fresh.select(*UPSERT_COLUMNS).schema)
     merged = merge_plan_projects(stored, fresh, levels.select("id_plan", "plan_type"))
     sinks.write_snapshot(merged.drop("action"), stored_path)
     return documents

@@ -84,18 +84,31 @@ def replace_slices(
     return staged
 
 
-def write_snapshot(df: DataFrame, table_path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new snapshot of a table without overwriting the one being read.
+def _versions(spark: SparkSession, table_path: str, inner: str = "") -> list[int]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*{inner}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [int(str(f.getPath()).rsplit("version=", 1)[1].split("/")[0]) for f in found]
 
-    The rows are staged first, so the write no longer depends on the
-    snapshot it was computed from; the snapshot is then replaced whole.
+
+def write_snapshot(df: DataFrame, table_path: str) -> DataFrame:
+    """Write the next version of a table and return it.
+
+    Each version has a folder of its own and counts from the moment it is
+    complete, so a job that stops halfway leaves the last one in force, and a
+    table may be computed from its own last version. Earlier versions stay
+    until their owner deletes them.
     """
-    staged = cut_lineage(df)
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path)
-    return df.sparkSession.read.schema(staged.schema).parquet(table_path).select(*staged.columns)
+    path = f"{table_path}/version={max(_versions(df.sparkSession, table_path), default=0) + 1}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_snapshot(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
+    """The last complete version of a table; without any, an empty table."""
+    complete = _versions(spark, table_path, "/_SUCCESS")
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_path}/version={max(complete)}")
 
 
 def export_json(df: DataFrame, path: str) -> None:

@@ -1,12 +1,12 @@
 """Keeping stored budget lines current while ledger rows keep arriving.
 
-Ledger rows are read as a file stream. Each micro-batch is appended to a raw
-ledger store partitioned by (organization, year, batch); then every
-organization-year the batch touches is recomputed from all its rows seen so
-far (a semi-join on the partition columns, so only those partitions are read)
-and its three phase slices are replaced. Raw rows are written per batch with
-dynamic overwrite and slice replacement is idempotent, so replaying a batch
-after a restart changes nothing; the stream checkpoint records progress.
+Ledger rows are read as a file stream. Each micro-batch is summed to chapter
+totals, which are stored by batch, organization and year. Totals of several
+batches add up to those of all their rows, so every organization-year that a
+batch touches is rebuilt from its few stored totals and no raw row is read
+twice; then its three phase slices are replaced. A batch that is replayed after
+a restart overwrites its own totals and changes nothing; the stream checkpoint
+records progress. Line ids must be unique over all landed files.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicledger.operators.ledger import PHASES
+from civicledger.operators import budget_lines as bl
+from civicledger.operators.ledger import PHASES, label_amounts
 from civicledger.plans import budget_jobs as bj
 from civicledger.session import cut_lineage, read_table, store_path
 from civicledger.sources import sinks
@@ -25,26 +26,25 @@ OUTPUT_COLUMNS = [
 ]
 
 
+def touched_totals(stored: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Stored totals of every organization and year in a batch, and those organizations and years.
+
+    Both are folders of the stored totals, so no others are read."""
+    touched = stored.where(F.col("batch_id") == batch_id).select("organization_id", "year").distinct()
+    return stored.join(touched, ["organization_id", "year"], "left_semi"), touched
+
+
 def merge_batch(batch: DataFrame, batch_id: int, population: DataFrame, places: DataFrame, store: str) -> None:
-    spark = batch.sparkSession
-    raw_path = f"{store}/raw_ledger"
-    if batch.isEmpty():
-        return
-    # The batch is re-read from its landed files when used again, so it is written
-    # once, straight into the raw store (replaying the batch overwrites the same folders).
-    tagged = batch.withColumn("batch_id", F.lit(batch_id))
-    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "organization_id", "file_year", "batch_id"
-    ).parquet(raw_path)
-    touched = batch.select("organization_id", "file_year").distinct()
-    seen = spark.read.schema(tagged.schema).parquet(raw_path).join(
-        touched, ["organization_id", "file_year"], "left_semi"
-    ).drop("batch_id").dropDuplicates(["line_id"])
-    lines = bj.lines_from_ledger(seen, population, places)
-    slices = touched.select(
-        "organization_id", F.col("file_year").alias("year"),
-        F.explode(F.array(*(F.lit(p) for p in PHASES))).alias("phase"),
-    )
+    """Store a batch's chapter totals and rebuild the budget lines of the organizations and years in it."""
+    totals = bl.chapter_totals(label_amounts(batch, with_group=True))
+    path = f"{store}/chapter_totals"
+    clustered = totals.hint("rebalance", "organization_id", "year")  # one file for most slices
+    clustered.write.mode("overwrite").partitionBy("organization_id", "year").parquet(f"{path}/batch_id={batch_id}")
+    schema = totals.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
+    parts, touched = touched_totals(sinks.read_stored(batch.sparkSession, path, schema), batch_id)
+    chapters = cut_lineage(bl.merged_chapter_totals(parts))
+    lines = bl.stored_lines(bl.lines_of_totals(bl.code_totals(chapters), chapters), population, places)
+    slices = touched.select("organization_id", "year", F.explode(F.array(*(F.lit(p) for p in PHASES))).alias("phase"))
     bj.replace_budget_slices(f"{store}/budget_lines", lines, slices)
 
 

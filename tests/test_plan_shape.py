@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from civicledger.plans import budget_jobs, file_jobs, investment_jobs, invoice_jobs, plan_jobs
+from civicledger.streaming.ledger_corrections import touched_totals
 
 PURE_QUERIES = [
     (budget_jobs, "ledger_label_amounts"),
@@ -38,3 +39,18 @@ def test_ledger_scan_is_pruned_and_read_once(spark, tiny_dir):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ledger_rows" in line]
     assert len(scans) == 1
     assert "PROGRAMA" not in scans[0] and "PARCLSFUN_1D" not in scans[0]
+
+
+@pytest.mark.parametrize("name,shuffles", [("provider_spend_summary", 1), ("monthly_invoice_totals", 1), ("top_providers", 2)])
+def test_invoice_reports_shuffle_no_more_than_they_group(spark, tiny_dir, name, shuffles):
+    plan = getattr(invoice_jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == shuffles and "Join" not in plan
+
+
+def test_late_rows_read_only_the_totals_they_touch(spark, tmp_path):
+    rows = [("o", 2024, 1, 0), ("o", 2024, 2, 1), ("p", 2024, 3, 0)]
+    totals = spark.createDataFrame(rows, "organization_id string, year int, cents long, batch_id long")
+    totals.write.partitionBy("batch_id", "organization_id", "year").parquet(str(tmp_path / "totals"))
+    found, _ = touched_totals(spark.read.schema(totals.schema).parquet(str(tmp_path / "totals")), 1)
+    assert sorted(r.cents for r in found.collect()) == [1, 2]
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()

@@ -12,6 +12,7 @@ from civicledger.operators import investments as inv
 from civicledger.operators.strategic_plans import tree_paths
 from civicledger.plans import budget_jobs, investment_jobs
 from civicledger.session import store_path
+from civicledger.sources import sinks
 
 
 def test_parent_group_follows_the_highest_line_for_large_ids(spark):
@@ -66,7 +67,8 @@ def test_rejects_are_those_of_the_last_run(spark, folder):
 def test_second_sync_inserts_and_deletes_nothing(spark, tiny_dir):
     actions = investment_jobs.sync_investment_projects(spark, tiny_dir)
     assert {"insert", "delete"} & {r.action for r in actions.select("action").distinct().collect()}
-    synced = spark.read.parquet(f"{store_path(spark, 'investments', tiny_dir)}/portal_projects")
+    schema = "id long, external_id string, title string"
+    synced = sinks.read_snapshot(spark, f"{store_path(spark, 'investments', tiny_dir)}/portal_projects", schema)
     index = spark.read.parquet(os.path.join(tiny_dir, "project_index.parquet"))
     source = actions.where("action in ('insert', 'update')").select("external_id")
     again = inv.sync_actions(synced, source, inv.stale_projects(index, synced))

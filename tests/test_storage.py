@@ -75,13 +75,17 @@ def test_upsert_compares_maps(spark):
     assert got == {"a": "unchanged", "b": "insert"}
 
 
-def test_snapshot_can_overwrite_its_own_source(spark):
+def test_snapshot_follows_from_its_last_complete_version(spark):
     path = os.path.join(tempfile.mkdtemp(), "snap")
-    spark.createDataFrame([("a", 1)], "k string, v int").write.parquet(path)
-    current = spark.read.parquet(path)
-    updated = current.withColumn("v", F.col("v") + 1)
-    out = sinks.write_snapshot(updated, path)
+    first = spark.createDataFrame([("a", 1)], "k string, v int")
+    assert sinks.read_snapshot(spark, path, first.schema).count() == 0
+    sinks.write_snapshot(first, path)
+    out = sinks.write_snapshot(sinks.read_snapshot(spark, path, first.schema).withColumn("v", F.col("v") + 1), path)
     assert [tuple(r) for r in out.collect()] == [("a", 2)]
+    os.makedirs(os.path.join(path, "version=3"))  # a write that stopped halfway
+    assert [tuple(r) for r in sinks.read_snapshot(spark, path, first.schema).collect()] == [("a", 2)]
+    sinks.write_snapshot(first, path)
+    assert [tuple(r) for r in sinks.read_snapshot(spark, path, first.schema).collect()] == [("a", 1)]
 
 
 def test_budget_refresh_twice_gives_the_same_table(spark, tiny_dir):
