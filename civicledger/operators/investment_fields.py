@@ -32,6 +32,44 @@ def table_columns(field: dict) -> tuple[list[dict], int | None]:
     return list(conf.get("columns") or []), (vocab_ids[0] if vocab_ids else None)
 
 
+def _mapped_tables(fields: list[dict]) -> list[dict]:
+    return [f for f in fields if f["field_type"] == "plugin" and f["plugin_type"] == "table" and f["source_key"]]
+
+
+def _table_rows(overlaid: DataFrame, field: dict) -> DataFrame:
+    """Rows of one table field: project_id, position, row, and the status code of `estats` rows, which it sorts."""
+    rows = overlaid.select("project_id", F.posexplode(inv.record_list(field["source_key"], TABLE_ROW_TYPE)).alias("pos", "row"))
+    if field["source_key"] != "estats":
+        return rows.select("project_id", (F.col("pos") + 1).alias("position"), "row", F.lit(None).cast("string").alias("code"))
+    code = F.try_variant_get(F.try_element_at(F.col("row"), F.lit("codi")), "$", "string")
+    w = Window.partitionBy("project_id").orderBy(code.asc_nulls_first(), F.col("pos"))
+    return rows.select(
+        "project_id", F.row_number().over(w).alias("position"), F.map_filter("row", lambda k, v: k != "codi").alias("row"), code.alias("code")
+    )
+
+
+def _cell(column_id: str) -> tuple[Column, Column]:
+    """Text of a cell, and the external id of its term: the row's status code, or else the text."""
+    raw = F.try_variant_get(F.try_element_at(F.col("row"), F.lit(column_id)), "$", "string")
+    return raw, F.coalesce(F.col("code"), raw)
+
+
+def cell_terms(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> DataFrame:
+    """Vocabulary cells of tables whose term doesn't exist yet, in the form that `new_terms` takes for lists."""
+    cells = overlaid.sparkSession.createDataFrame([], "project_id bigint, position int, vocabulary_id bigint, source_id string, name string")
+    for f in _mapped_tables(fields):
+        columns, vocab_id = table_columns(f)
+        for column in columns:
+            if column.get("type") == "vocabulary" and vocab_id is not None:
+                name, ref = _cell(column.get("id"))
+                cells = cells.unionByName(_table_rows(overlaid, f).select(
+                    "project_id", "position", F.lit(vocab_id).cast("bigint").alias("vocabulary_id"), ref.alias("source_id"), name.alias("name")
+                ))
+    known = inv.terms_by_external_id(terms).withColumnRenamed("external_id", "source_id")
+    missing = cells.where(~is_blank(F.col("source_id")) & ~is_blank(F.col("name"))).join(known, ["vocabulary_id", "source_id"], "left_anti")
+    return missing.withColumn("needs_term", F.lit(True))
+
+
 def table_fields(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> DataFrame:
     """Rows of table-valued fields, normalized.
 
@@ -42,21 +80,11 @@ def table_fields(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> D
     Output: (project_id, uid, position, row_json).
     """
     spark = overlaid.sparkSession
-    tables = [f for f in fields if f["field_type"] == "plugin" and f["plugin_type"] == "table" and f["source_key"]]
     by_ext = inv.terms_by_external_id(terms)
     parts: list[DataFrame] = []
-    for f in tables:
+    for f in _mapped_tables(fields):
         columns, vocab_id = table_columns(f)
-        rows = overlaid.select(
-            "project_id", F.posexplode(inv.record_list(f["source_key"], TABLE_ROW_TYPE)).alias("pos", "row")
-        )
-        code = F.try_variant_get(F.try_element_at(F.col("row"), F.lit("codi")), "$", "string")
-        if f["source_key"] == "estats":
-            w = Window.partitionBy("project_id").orderBy(code.asc_nulls_first(), F.col("pos"))
-            rows = rows.withColumn("position", F.row_number().over(w)).withColumn("code", code)
-            rows = rows.withColumn("row", F.map_filter("row", lambda k, v: k != "codi"))
-        else:
-            rows = rows.withColumn("position", (F.col("pos") + 1).cast("int")).withColumn("code", F.lit(None).cast("string"))
+        rows = _table_rows(overlaid, f)
         if not columns:
             parts.append(rows.select(
                 "project_id", F.lit(f["uid"]).alias("uid"), F.col("position").cast("int"),
@@ -67,9 +95,8 @@ def table_fields(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> D
         joins = rows
         for col in columns:
             cid, ctype = col.get("id"), col.get("type")
-            raw = F.try_variant_get(F.try_element_at(F.col("row"), F.lit(cid)), "$", "string")
+            raw, ref = _cell(cid)
             if ctype == "vocabulary":
-                ref = F.coalesce(F.col("code"), raw) if f["source_key"] == "estats" else raw
                 alias = f"t_{cid}"
                 lookup_df = by_ext.where(F.col("vocabulary_id") == F.lit(vocab_id)).select(
                     F.col("external_id").alias(f"{alias}_ext"), F.col("term_id").alias(alias)
@@ -93,6 +120,11 @@ def table_fields(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> D
     return out
 
 
+def with_new_terms(terms: DataFrame, fresh_terms: DataFrame) -> DataFrame:
+    columns = ["vocabulary_id", "external_id", "name", "name_ca", "id"]
+    return terms.select(*columns).unionByName(fresh_terms.select(*columns))
+
+
 def field_values(
     overlaid: DataFrame, fields: list[dict], terms: DataFrame, fresh_terms: DataFrame
 ) -> DataFrame:
@@ -154,7 +186,7 @@ def field_values(
             .otherwise(as_is)
         )
         parts.append(rows.select("project_id", "uid", "field_type", typed.alias("value_json")))
-    tables = table_fields(overlaid, usable, terms)
+    tables = table_fields(overlaid, usable, with_new_terms(terms, fresh_terms))
     table_v = tables.groupBy("project_id", "uid").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "row_json"))), lambda x: x.getField("row_json")).alias("rows")
     ).select(

@@ -177,7 +177,7 @@ def single_terms(overlaid: DataFrame, fields: list[dict], terms: DataFrame) -> D
     chosen = [f for f in fields if f["field_type"] == "vocabulary_options" and f["vocabulary_type"] == "single_select"]
     if not chosen:
         return overlaid.sparkSession.createDataFrame(
-            [], "project_id bigint, uid string, source_key string, value string, term_id bigint, needs_term boolean"
+            [], "project_id bigint, uid string, source_key string, value string, term_id bigint, needs_term boolean, vocabulary_id bigint"
         )
     rows = _field_rows(overlaid, chosen)
     value = value_rules(F.col("uid"), F.try_variant_get("value", "$", "string"))

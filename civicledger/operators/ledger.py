@@ -68,6 +68,7 @@ def phase_rows(
     planned_v3_years: Sequence[int] = lookups.PLANNED_V3_YEARS,
     executed_stages: Sequence[tuple[str, str]] = lookups.EXECUTED_STAGES,
     updated_stage: str = lookups.UPDATED_STAGE,
+    phases: Sequence[str] = PHASES,
 ) -> DataFrame:
     """One row per ledger row and phase that considers it.
 
@@ -93,11 +94,11 @@ def phase_rows(
     def entry(name: str, ok: Column, custom: Column, other: Column) -> Column:
         return F.when(ok, F.struct(F.lit(name).alias("phase"), custom.alias("custom_text"), other.alias("other_text")))
 
-    phases = F.array(
-        entry("planned", not_blank(planned_text), planned_text, planned_text),
-        entry("executed", executed_ok, *(F.col(c) for c in PHASE_AMOUNTS["executed"])),
-        entry("updated", updated_ok, *(F.col(c) for c in PHASE_AMOUNTS["updated"])),
-    )
+    entries = {
+        "planned": entry("planned", not_blank(planned_text), planned_text, planned_text),
+        "executed": entry("executed", executed_ok, *(F.col(c) for c in PHASE_AMOUNTS["executed"])),
+        "updated": entry("updated", updated_ok, *(F.col(c) for c in PHASE_AMOUNTS["updated"])),
+    }
     keep = ["line_id", "organization_id", *lookups.LABEL_COLUMNS]
     return (
         ledger.select(
@@ -105,7 +106,7 @@ def phase_rows(
             year.alias("year"),
             kind.alias("kind"),
             chapter_of(F.col("PARCAPITOL")).alias("chapter"),
-            F.explode(phases).alias("p"),
+            F.explode(F.array(*(entries[p] for p in phases))).alias("p"),
         )
         .where(F.col("p").isNotNull())
         .select(*keep, "year", "kind", "chapter", "p.phase", "p.custom_text", "p.other_text")
@@ -127,6 +128,7 @@ def label_amounts(
     groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES,
     area_columns: Sequence[tuple[str, Sequence[str]]] = lookups.AREA_COLUMNS,
     with_group: bool = False,
+    phases: Sequence[str] = PHASES,
 ) -> DataFrame:
     """One coded amount per admitted ledger row, phase and non-blank label.
 
@@ -135,7 +137,7 @@ def label_amounts(
     decimals. With `with_group`, a `group_code` column carries the dictionary
     code of the row's top-group name (used to find custom parents).
     """
-    rows = phase_rows(ledger)
+    rows = phase_rows(ledger, phases=phases)
     extra = [group_code(F.col("PARCLSFUN_GRP"), groups).alias("group_code")] if with_group else []
     unpivoted = rows.select(
         "line_id", "organization_id", "year", "phase", "kind", "chapter", "custom_text", "other_text",
@@ -158,7 +160,7 @@ def label_amounts(
     )
 
 
-def ledger_rejects(ledger: DataFrame, population: DataFrame) -> DataFrame:
+def ledger_rejects(ledger: DataFrame, population: DataFrame, phases: Sequence[str] = PHASES) -> DataFrame:
     """Ledger rows and organization-years that a phase leaves out, with the reason.
 
     Reasons: unknown_kind, no_chapter (planned), null_amount (executed and
@@ -168,7 +170,7 @@ def ledger_rejects(ledger: DataFrame, population: DataFrame) -> DataFrame:
     """
     from civicledger.operators.budget_lines import phase_population
 
-    rows = phase_rows(ledger)
+    rows = phase_rows(ledger, phases=phases)
     has_label = {
         area: F.exists(F.array(*(F.col(c) for c in cols)), lambda v: not_blank(v))
         for area, cols in lookups.AREA_COLUMNS
@@ -193,8 +195,7 @@ def ledger_rejects(ledger: DataFrame, population: DataFrame) -> DataFrame:
     )
     slices = ledger.select(
         "organization_id", F.col("file_year").alias("year"),
-        F.explode(F.array(*(F.lit(p) for p in PHASES))).alias("phase"),
-    ).distinct()
+    ).distinct().withColumn("phase", F.explode(F.array(*(F.lit(p) for p in phases))))
     missing = slices.join(phase_population(population), ["organization_id", "year", "phase"], "left_anti")
     no_population = missing.select(
         F.lit(None).cast("bigint").alias("line_id"), "organization_id", "year", "phase",

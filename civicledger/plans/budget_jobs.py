@@ -65,8 +65,7 @@ def _amounts(
 ) -> DataFrame:
     """Label amounts, unpivoting only the label columns of the requested areas."""
     area_columns = [(a, cols) for a, cols in AREA_COLUMNS if areas is None or a in areas]
-    amounts = lg.label_amounts(_ledger(spark, tables), area_columns=area_columns, with_group=True)
-    return amounts if phases is None else amounts.where(F.col("phase").isin(list(phases)))
+    return lg.label_amounts(_ledger(spark, tables), area_columns=area_columns, with_group=True, phases=phases or lg.PHASES)
 
 
 def ledger_label_amounts(spark: SparkSession, tables: str) -> DataFrame:
@@ -125,9 +124,7 @@ def lines_from_ledger(
     line types use are unpivoted.
     """
     area_columns = [(a, cols) for a, cols in AREA_COLUMNS if a in areas or (cross and a in ("custom", "functional"))]
-    amounts = lg.label_amounts(ledger, area_columns=area_columns, with_group=True)
-    if phases is not None:
-        amounts = amounts.where(F.col("phase").isin(list(phases)))
+    amounts = lg.label_amounts(ledger, area_columns=area_columns, with_group=True, phases=phases or lg.PHASES)
     return bl.stored_lines(bl.all_lines(amounts, phases, areas=areas, cross=cross), population, places)
 
 
@@ -168,8 +165,7 @@ def group_label_report(spark: SparkSession, tables: str) -> DataFrame:
 def _input_slices(ledger: DataFrame, phases: tuple[str, ...]) -> DataFrame:
     return ledger.select(
         "organization_id", F.col("file_year").alias("year"),
-        F.explode(F.array(*(F.lit(p) for p in phases))).alias("phase"),
-    ).distinct()
+    ).distinct().withColumn("phase", F.explode(F.array(*(F.lit(p) for p in phases))))
 
 
 def _validate_lines(staged: DataFrame) -> None:
@@ -194,7 +190,7 @@ def run_budget_phases(spark: SparkSession, tables: str, phases: tuple[str, ...])
     staged = sinks.replace_slices(
         lines, f"{root}/budget_lines", SLICE_KEYS, _input_slices(ledger, phases), validate=_validate_lines
     )
-    rejects = cut_lineage(ledger_rejects(spark, tables).where(F.col("phase").isin(list(phases))))
+    rejects = cut_lineage(lg.ledger_rejects(ledger, read_table(spark, tables, "population"), phases))
     for phase in phases:  # a phase without rejects gets an empty folder, so old ones never stay
         rejects.where(F.col("phase") == phase).drop("phase").write.mode("overwrite").parquet(f"{root}/ledger_rejects/phase={phase}")
     tag = "_".join(phases)

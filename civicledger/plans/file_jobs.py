@@ -36,7 +36,7 @@ CATALOGUE_SCHEMA = StructType(
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return lc.dedupe_lines(read_table(spark, tables, "landed_lines"))
+    return read_table(spark, tables, "landed_lines")
 
 
 def csv_format_check(spark: SparkSession, tables: str) -> DataFrame:
@@ -60,8 +60,7 @@ def load_ledger_files(spark: SparkSession, tables: str) -> tuple[DataFrame, Data
     lines = _ledger_lines(spark, tables).withColumn("text", lc.repair_quotes(F.col("text")))
     parsed = lc.parsed(lines)
     rows, rejects = lc.bind_columns(parsed, LEDGER_FILE_COLUMNS)
-    meta = lines.select("file_name", "organization_id", "file_year").distinct()
-    typed = rows.join(meta, "file_name").select(
+    typed = lc.files_named(rows, "pressupost", with_year=True).select(
         "file_name", "line_no", "organization_id", "file_year", *LEDGER_FILE_COLUMNS
     )
     return typed, rejects
@@ -80,8 +79,7 @@ def raw_ledger_load(spark: SparkSession, tables: str) -> DataFrame:
 def _named_rows(spark: SparkSession, tables: str, prefix: str, columns: list[str], with_year: bool) -> tuple[DataFrame, DataFrame]:
     lines = lc.decoded(lc.files_named(_lines(spark, tables), prefix, with_year=with_year))
     rows, rejects = lc.bind_columns(lc.parsed(lines), columns)
-    meta = lines.select("file_name", "organization_id", *(["file_year"] if with_year else [])).distinct()
-    return rows.join(meta, "file_name"), rejects
+    return lc.files_named(rows, prefix, with_year=with_year), rejects
 
 
 def register_dataset(spark: SparkSession, root: str, table_name: str, name: str, slug: str) -> None:

@@ -78,6 +78,14 @@ def _new_terms(spark: SparkSession, tables: str, overlaid: DataFrame, fields: li
     return inv.new_terms(inv.single_terms(overlaid, fields, terms), inv.multi_terms(overlaid, fields, terms), terms)
 
 
+def _document_terms(spark: SparkSession, tables: str, overlaid: DataFrame, fields: list[dict]) -> DataFrame:
+    """New terms of select fields and of table cells, which the portal documents refer to."""
+    terms = _terms(spark, tables)
+    listed = inv.multi_terms(overlaid, fields, terms).where("needs_term")
+    cells = fv.cell_terms(overlaid, fields, terms)
+    return inv.new_terms(inv.single_terms(overlaid, fields, terms), listed.select(*cells.columns).unionByName(cells), terms)
+
+
 def new_vocabulary_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Missing vocabulary terms, each created once, appended to the stored vocabulary."""
     overlaid = _overlaid(spark, tables)
@@ -116,7 +124,9 @@ def project_status_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_table_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of table-valued fields with configured columns, term ids and ISO dates."""
-    return fv.table_fields(_overlaid(spark, tables), _fields(spark, tables), _terms(spark, tables))
+    overlaid, fields = _overlaid(spark, tables), _fields(spark, tables)
+    terms = fv.with_new_terms(_terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
+    return fv.table_fields(overlaid, fields, terms)
 
 
 def project_dates(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,14 +140,14 @@ def project_field_values(spark: SparkSession, tables: str) -> DataFrame:
     """Every mapped field of every project as a typed portal value."""
     overlaid = _overlaid(spark, tables)
     fields = _fields(spark, tables)
-    return fv.field_values(overlaid, fields, _terms(spark, tables), _new_terms(spark, tables, overlaid, fields))
+    return fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
 
 
 def project_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One portal JSON document per project."""
     overlaid = _overlaid(spark, tables)
     fields = _fields(spark, tables)
-    values = fv.field_values(overlaid, fields, _terms(spark, tables), _new_terms(spark, tables, overlaid, fields))
+    values = fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
     links, _ = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
     return fv.project_documents(values, inv.core_attributes(overlaid), links)
 
@@ -150,7 +160,7 @@ def investment_projects(spark: SparkSession, tables: str) -> DataFrame:
     overlaid = cut_lineage(inv.overlay_index(records, _index_latest(spark, tables)))
     fields = _fields(spark, tables)
     terms = _terms(spark, tables)
-    fresh = _new_terms(spark, tables, overlaid, fields)
+    fresh = _document_terms(spark, tables, overlaid, fields)
     values = fv.field_values(overlaid, fields, terms, fresh)
     files = inv.attachments(overlaid)
     links, unlinked = inv.attachment_links(overlaid, files, read_table(spark, tables, "stored_files"))

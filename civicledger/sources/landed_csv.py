@@ -7,7 +7,7 @@ nothing depends on file sizes fitting in one task.
 
 A well-formed line is a comma-separated list of fields, each either unquoted
 with no double quote in it, or enclosed in double quotes with inner quotes
-doubled.
+doubled. A file's lines must have distinct numbers.
 """
 
 from __future__ import annotations
@@ -126,8 +126,3 @@ def repair_quotes(text: Column, phrases: Sequence[str] = lookups.LEDGER_QUOTED_P
     for p in phrases:
         out = F.replace(out, F.lit(f'"{p}"'), F.lit(p))
     return out
-
-
-def dedupe_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file, line): landed copies of a line collapse."""
-    return lines.dropDuplicates(["file_name", "line_no"])
