@@ -6,6 +6,8 @@ defaults below are the vocabularies of the municipal sources the library reads.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 # Top-level custom budget groups: bare group name -> category code (codes are text).
 TOP_CATEGORIES: tuple[tuple[str, str], ...] = (
     ("Administració financera i tributària", "0"),
@@ -103,14 +105,26 @@ PLAN_DATE_LABELS: tuple[tuple[str, str], ...] = (
     ("Data final real", "ends_at"),
 )
 
-# Strategic plans: fallback project level and reset flag per plan type.
-PLAN_TYPES: tuple[tuple[str, str, bool], ...] = (
-    ("PAM", "7", True),
-    ("urban_agenda_2030", "4", False),
-)
 # Vocabulary-like and plain text fields copied onto plan projects.
 PLAN_VOCABULARY_FIELDS: tuple[str, ...] = ("l_valoracions", "nom_responsable", "NomOUAct")
 PLAN_STRING_FIELDS: tuple[str, ...] = ("codi", "descripcio")
+
+
+class PlanType(NamedTuple):
+    """How strategic plans of one type are published."""
+
+    name: str
+    level: str  # of its projects, where the nodes don't tell
+    reset: bool  # whether projects missing from the source are dropped
+    vocabulary_fields: tuple[str, ...] = PLAN_VOCABULARY_FIELDS
+    string_fields: tuple[str, ...] = PLAN_STRING_FIELDS
+    extractors: tuple[str, ...] = ("dates", "quarters", "comments")
+
+
+PLAN_TYPES: tuple[PlanType, ...] = (
+    PlanType("PAM", "7", True),
+    PlanType("urban_agenda_2030", "4", False),
+)
 PLAN_VOCABULARY_DEFAULT = "Indeterminat"
 
 # Investment projects: source key -> portal field uid, in map order.

@@ -205,16 +205,30 @@ def field_values(
     return out
 
 
-def project_documents(values: DataFrame, core: DataFrame, links: DataFrame) -> DataFrame:
-    """One portal document per project over a blank template.
+#: Attributes of a portal document that come from the project itself, not from a mapped field.
+DERIVED_ATTRIBUTES = ("external_id", "title_translations", "tipus-projecte-tipus-concatenation", "gallery", "documents")
+
+
+def project_documents(values: DataFrame, core: DataFrame, links: DataFrame, template: str = "{}") -> DataFrame:
+    """One portal document per project, written over a template document.
 
     Field values become `data.attributes`, with the derived title, external id,
-    type label and attachment lists added. Keys are sorted so documents are
-    byte-stable across runs.
+    type label and attachment lists added. What else the template (JSON) holds
+    stays as it is. Keys are sorted so documents are byte-stable across runs.
     """
+    outer = json.loads(template)
+    data = outer.pop("data", {})
+    preset = {k: v for k, v in data.pop("attributes", {}).items() if k not in DERIVED_ATTRIBUTES}
+    as_text = lambda value: json.dumps(value, ensure_ascii=False)
+    members = lambda held: "".join(f"{as_text(k)}:{as_text(v)}," for k, v in held.items())
     attrs = values.groupBy("project_id").agg(
         F.array_sort(F.collect_list(F.struct("uid", "value_json"))).alias("fields")
     )
+    if preset:
+        given = F.array(*(F.struct(F.lit(k).alias("uid"), F.lit(as_text(v)).alias("value_json")) for k, v in preset.items()))
+        own = F.transform("fields", lambda x: x.getField("uid"))
+        kept = F.filter(given, lambda x: ~F.array_contains(own, x.getField("uid")))
+        attrs = attrs.withColumn("fields", F.array_sort(F.concat("fields", kept)))
     joined = attrs.join(core, "project_id", "inner").join(links, "project_id", "inner")
     field_json = F.transform(
         "fields",
@@ -233,7 +247,7 @@ def project_documents(values: DataFrame, core: DataFrame, links: DataFrame) -> D
         F.concat(F.lit('"documents":'), F.to_json("documents", {"ignoreNullFields": "false"})),
     )
     body = F.concat(
-        F.lit('{"data":{"attributes":{'),
+        F.lit(f'{{{members(outer)}"data":{{{members(data)}"attributes":{{'),
         F.concat_ws(",", F.array_join(F.filter(field_json, lambda s: ~s.startswith('"external_id":')), ","), derived),
         F.lit("}}}"),
     )

@@ -11,6 +11,7 @@ extraction, so large base64 payloads never travel through a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -364,9 +365,11 @@ def project_dates(overlaid: DataFrame, fields: list[dict]) -> tuple[DataFrame, D
     return dates, unmapped
 
 
-def stale_projects(index: DataFrame, portal: DataFrame, allow_empty: bool = False) -> DataFrame:
-    """Published projects whose code is in no source list (null codes count as stale)."""
-    live = index.where(F.col("codi").isNotNull()).select(F.col("codi").alias("external_id")).distinct()
+def stale_projects(sources: DataFrame | Sequence[DataFrame], portal: DataFrame, allow_empty: bool = False) -> DataFrame:
+    """Published projects whose code (`codi`) is in none of the source lists (null codes count as stale)."""
+    lists = [sources] if isinstance(sources, DataFrame) else sources
+    codes = reduce(DataFrame.unionByName, (s.select(F.col("codi").alias("external_id")) for s in lists))
+    live = codes.where(F.col("external_id").isNotNull()).distinct()
     if not allow_empty and live.isEmpty():
         raise ValueError("no live project codes: refusing to mark every published project stale")
     return portal.join(live, "external_id", "left_anti").select("id", "external_id")

@@ -19,14 +19,14 @@ from civicledger.functions.text import is_blank, lookup, slug
 from civicledger.session import cut_lineage
 
 def project_levels(
-    nodes: DataFrame, plan_types: Sequence[tuple[str, str, bool]] = lookups.PLAN_TYPES
+    nodes: DataFrame, plan_types: Sequence[lookups.PlanType] = lookups.PLAN_TYPES
 ) -> DataFrame:
     """Per plan: the single level shared by all leaves, else the configured level."""
     per_plan = nodes.groupBy("id_plan").agg(
         F.first("plan_type").alias("plan_type"),
         F.collect_set(F.when(F.col("es_fulla") == "1", F.col("nivell"))).alias("leaf_levels"),
     )
-    configured = lookup([(t, level) for t, level, _ in plan_types], F.col("plan_type"))
+    configured = lookup([(t.name, t.level) for t in plan_types], F.col("plan_type"))
     detected = F.size("leaf_levels") == 1
     return per_plan.select(
         "id_plan",
@@ -294,53 +294,66 @@ PLAN_EXTRACTORS = {
     "quarters": quarter_columns,
     "comments": comment_columns,
 }
-# Extractors both configured plan types run, in order (later fields win on a name clash).
-DEFAULT_EXTRACTORS = ("dates", "quarters", "comments")
 
 
-def apply_extractors(projects: DataFrame, names: Sequence[str] = DEFAULT_EXTRACTORS) -> DataFrame:
-    """Add the fields of the named extractors in one projection, later ones
-    replacing earlier fields of the same name."""
-    fields: dict[str, Column] = {}
-    for name in names:
-        for field, column in PLAN_EXTRACTORS[name]():
-            fields[field] = column
-    return projects.select("*", *(column.alias(field) for field, column in fields.items()))
+def _inside(json_text: Column) -> Column:
+    """The fields of a JSON object without its braces; null if there are none."""
+    return F.nullif(F.substr(json_text, F.lit(2), F.length(json_text) - 2), F.lit(""))
 
 
-def project_documents(nodes: DataFrame, levels: DataFrame, extractors: Sequence[str] = DEFAULT_EXTRACTORS) -> DataFrame:
-    """Projects with every custom field, as rows ready to nest into plan documents.
+def _custom_fields_text(settings: lookups.PlanType) -> Column:
+    """Custom fields of a project node as its plan type lists them, as JSON fields.
 
-    All fields are row-local expressions over the project node, computed in a
-    single projection (no joins back on the project id).
+    Of two extractors that give the same field the later one counts.
     """
-    first_code = F.get(F.col("l_estats"), 0).getField("codi")
-    vocab = [
-        vocabulary_value(F.col(f)).alias(f"custom_field_vocabulary_options_{field_slug(f)}")
-        for f in lookups.PLAN_VOCABULARY_FIELDS
+    copied = [
+        *(vocabulary_value(F.col(f)).alias(f"custom_field_vocabulary_options_{field_slug(f)}") for f in settings.vocabulary_fields),
+        *(F.col(f).alias(f"custom_field_string_{field_slug(f)}") for f in settings.string_fields),
     ]
-    strings = [F.col(f).alias(f"custom_field_string_{field_slug(f)}") for f in lookups.PLAN_STRING_FIELDS]
-    projects = project_nodes(nodes, levels)
-    with_fields = apply_extractors(projects, extractors)
-    extra = [c for c in with_fields.columns if c not in projects.columns]
-    return with_fields.select(
-        "id_plan",
+    found = {field: (name, column) for name in settings.extractors for field, column in PLAN_EXTRACTORS[name]()}
+    dates = [column.alias(field) for field, (name, column) in found.items() if name == "dates"]
+    digests = [column.alias(field) for field, (name, column) in found.items() if name != "dates"]
+    parts = []
+    if copied:
+        parts.append(_inside(F.to_json(F.struct(*copied), {"ignoreNullFields": "false"})))
+    if dates:
+        parts.append(F.when(F.size("l_dates") > 0, _inside(F.to_json(F.struct(*dates), {"ignoreNullFields": "false"}))))
+    if digests:
+        parts.append(_inside(F.to_json(F.struct(*digests))))
+    return F.concat_ws(",", *parts) if parts else F.lit("")
+
+
+def project_documents(
+    nodes: DataFrame, levels: DataFrame, plan_types: Sequence[lookups.PlanType] = lookups.PLAN_TYPES
+) -> DataFrame:
+    """One JSON object per project: the fields that all have, and the custom fields of its plan type.
+
+    A plan of another type gets the default custom fields. All fields are
+    row-local expressions over the project node, with no joins back on its id.
+    """
+    usual = lookups.PlanType("", "", False)
+    custom = _custom_fields_text(usual)
+    for settings in plan_types:
+        if settings[3:] != usual[3:]:
+            custom = F.when(F.col("plan_type") == settings.name, _custom_fields_text(settings)).otherwise(custom)
+    no_text = F.lit(None).cast("string")
+    common = F.struct(
         F.col("id").alias("external_id"),
         F.lit("published").alias("visibility_level"),
         F.lit("approved").alias("moderation_stage"),
-        F.col("nom").alias("name_ca"),
+        F.create_map(F.lit("ca"), F.col("nom"), F.lit("en"), no_text, F.lit("es"), no_text).alias("name_translations"),
         F.col("id_parent").alias("category_external_id"),
-        F.coalesce(first_code, F.lit("unknown")).alias("status_external_id"),
+        F.coalesce(F.get(F.col("l_estats"), 0).getField("codi"), F.lit("unknown")).alias("status_external_id"),
         leading_number(F.col("progres")).alias("progress"),
-        *vocab,
-        *strings,
-        *extra,
-        F.coalesce(F.size("l_dates") > 0, F.lit(False)).alias("has_dates"),
+    )
+    fields = F.concat_ws(",", _inside(F.to_json(common, {"ignoreNullFields": "false"})), F.nullif(custom, F.lit("")))
+    return project_nodes(nodes, levels).select(
+        "id_plan", F.col("id").alias("external_id"), F.concat(F.lit("{"), fields, F.lit("}")).alias("document")
     )
 
 
 def plan_documents(
-    nodes: DataFrame, plan_types: Sequence[tuple[str, str, bool]] = lookups.PLAN_TYPES
+    nodes: DataFrame, plan_types: Sequence[lookups.PlanType] = lookups.PLAN_TYPES
 ) -> DataFrame:
     """One request document per plan: both vocabularies, the reset flag and all projects.
 
@@ -349,28 +362,9 @@ def plan_documents(
     dates, comments and quarters are left out if the node has no list of them.
     """
     levels = project_levels(nodes, plan_types)
-    projects = project_documents(nodes, levels)
-    dates = [name for name, _ in date_columns()]
-    digests = [name for name, _ in [*quarter_columns(), *comment_columns()]]
-    fields = [c for c in projects.columns if c.startswith("custom_field_") and c not in (*dates, *digests)]
-    with_nulls = {"ignoreNullFields": "false"}
-    inside = lambda text: F.nullif(F.substr(text, F.lit(2), F.length(text) - 2), F.lit(""))
-    project_json = projects.select(
-        "id_plan", "external_id",
-        F.struct(
-            "external_id", "visibility_level", "moderation_stage",
-            F.create_map(F.lit("ca"), F.col("name_ca"), F.lit("en"), F.lit(None).cast("string"),
-                         F.lit("es"), F.lit(None).cast("string")).alias("name_translations"),
-            "category_external_id", "status_external_id", "progress",
-            *fields,
-        ).alias("p"),
-        F.when(F.col("has_dates"), inside(F.to_json(F.struct(*dates), with_nulls))).alias("dates"),
-        inside(F.to_json(F.struct(*digests))).alias("digests"),
-    )
-    project_text = F.concat(F.lit("{"), F.concat_ws(",", inside(F.to_json("p", with_nulls)), "dates", "digests"), F.lit("}"))
-    per_plan_projects = project_json.groupBy("id_plan").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("external_id", project_text.alias("j")))),
-                    lambda x: x.getField("j")).alias("projects")
+    per_plan_projects = project_documents(nodes, levels, plan_types).groupBy("id_plan").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("external_id", "document"))),
+                    lambda x: x.getField("document")).alias("projects")
     )
 
     def names(col: str) -> Column:
@@ -395,7 +389,7 @@ def plan_documents(
             lambda x: x.getField("j"),
         ).alias("statuses")
     )
-    reset = lookup([(t, "true" if r else "false") for t, _, r in plan_types], F.col("plan_type"))
+    reset = lookup([(t.name, "true" if t.reset else "false") for t in plan_types], F.col("plan_type"))
     plans = levels.select("id_plan", "plan_type", (F.coalesce(reset, F.lit("false")) == "true").alias("reset_plan"))
     doc = (
         plans.join(per_plan_projects, "id_plan", "left")

@@ -78,7 +78,7 @@ def merge_plan_projects(stored: DataFrame, fresh: DataFrame, plan_types: DataFra
     Stored projects missing from the fresh list are kept, except in plans whose
     type resets the plan, where they are dropped.
     """
-    reset_types = [t for t, _, reset in lookups.PLAN_TYPES if reset]
+    reset_types = [t.name for t in lookups.PLAN_TYPES if t.reset]
     stored = stored.select(*UPSERT_COLUMNS).join(plan_types, "id_plan", "left")
     fresh = fresh.select(*UPSERT_COLUMNS).join(plan_types, "id_plan", "left")
     merged = upsert(

@@ -154,6 +154,8 @@ def test_stale_projects_and_sync(spark):
     portal = spark.createDataFrame([(10, "A"), (11, "B"), (12, "C"), (13, None), (14, "B")], "id bigint, external_id string")
     stale = inv.stale_projects(index, portal)
     assert sorted(r.id for r in stale.collect()) == [11, 13, 14]
+    other = spark.createDataFrame([("B",), (None,)], "codi string")
+    assert [r.id for r in inv.stale_projects([index, other], portal).collect()] == [13]
     source = spark.createDataFrame([("A",), ("D",)], "external_id string")
     actions = {(r.id, r.external_id): r.action for r in inv.sync_actions(portal, source, stale).collect()}
     assert actions == {(10, "A"): "update", (11, "B"): "delete", (12, "C"): "keep", (13, None): "delete",
@@ -164,3 +166,17 @@ def test_stale_projects_and_sync(spark):
         pass
     else:
         raise AssertionError("an empty live code list must refuse to run")
+
+
+def test_documents_are_written_over_a_template(spark):
+    values = spark.createDataFrame([(1, "estat", "plugin", "7"), (1, "any", "plugin", None)], "project_id long, uid string, field_type string, value_json string")
+    core = spark.createDataFrame([(1, "A-1", "Pla\u00e7a", "Obra")], "project_id long, external_id string, title_ca string, type_label string")
+    links = spark.createDataFrame([(1, ["u"], [])], "project_id long, gallery array<string>, documents array<struct<url:string>>")
+    template = {"meta": 1, "data": {"type": "projects", "attributes": {"estat": None, "zona": {"ca": "Nord"}, "gallery": None}}}
+    own = {"estat": 7, "any": None, "external_id": "A-1", "title_translations": {"ca": "Pla\u00e7a"},
+           "tipus-projecte-tipus-concatenation": {"ca": "Obra"}, "gallery": ["u"], "documents": []}
+    [row] = fv.project_documents(values, core, links, json.dumps(template)).collect()
+    assert json.loads(row.document) == {"meta": 1, "data": {"type": "projects", "attributes": own | {"zona": {"ca": "Nord"}}}}
+    assert row.document.count('"estat"') == row.document.count('"gallery"') == 1
+    [row] = fv.project_documents(values, core, links).collect()
+    assert json.loads(row.document) == {"data": {"attributes": own}}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from civicledger.lookups import PLAN_TYPES, PlanType
 from civicledger.operators import strategic_plans as sp
 
 NODE_SCHEMA = (
@@ -156,6 +157,27 @@ def test_plan_document_writes_nulls_and_leaves_out_missing_lists(spark, tiny_dir
     assert any(value is None for p in projects for value in p.values())
 
 
+def test_each_plan_type_has_its_own_fields(spark):
+    import json
+
+    nodes = worked_nodes(spark, [node("9", None, "1", "1", "ACT", [{"codi": "FET", "nom": "Fet"}], "100", plan="P2", plan_type="short",
+                                      l_dates=[{"literal": "Data inici real", "data": "3/2/2024"}],
+                                      l_comentaris=[{"data": "02/03/2024", "valor": "b"}])])
+    short = PlanType("short", "1", False, vocabulary_fields=(), string_fields=("codi",), extractors=("comments",))
+    rows = sp.project_documents(nodes, sp.project_levels(nodes), [*PLAN_TYPES, short]).collect()
+    projects = {r.external_id: json.loads(r.document) for r in rows}
+    assert projects["9"] == {
+        "external_id": "9", "visibility_level": "published", "moderation_stage": "approved",
+        "name_translations": {"ca": "Node 9", "en": None, "es": None},
+        "category_external_id": None, "status_external_id": "FET", "progress": 100.0,
+        "custom_field_string_codi": "c9", "custom_field_paragraph_l_comentaris": "* 2/3/2024: b",
+    }
+    assert {"starts_at", "custom_field_string_descripcio", "custom_field_paragraph_l_trimestres"} <= set(projects["3"])
+    bare = short._replace(string_fields=(), extractors=())
+    [row] = sp.project_documents(nodes, sp.project_levels(nodes), [bare]).where("external_id = '9'").collect()
+    assert not any(k.startswith("custom") for k in json.loads(row.document))
+
+
 def _lists_of_projects(value):
     if isinstance(value, dict):
         if "visibility_level" in value:
