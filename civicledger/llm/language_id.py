@@ -4,7 +4,8 @@ Every run of a few bytes is hashed to a row of an embedding table. A text is the
 mean of its rows, and a linear softmax over it gives a probability per language.
 Both are trained together by stochastic gradient descent. On texts kept from
 training, a temperature makes the probabilities honest, and a threshold is set
-below which a prediction is rejected.
+below which a prediction is rejected: encoded data, noise and languages that
+weren't learned score lower than nearly all texts in a learned language.
 """
 
 from __future__ import annotations
@@ -71,6 +72,20 @@ class LanguageModel:
         scaled = np.exp((logits - logits.max(1, keepdims=True)) * self.sharpness)
         return scaled / scaled.sum(1, keepdims=True)
 
+    def calibrate(self, logits: np.ndarray, true: np.ndarray) -> None:
+        """Set sharpness and threshold by texts that weren't learned, whose languages are `true`."""
+        doubt = 1 / (len(true) + 2)  # without it, languages that are never confused would make every score 1
+
+        def loss(sharpness: float) -> float:
+            self.sharpness = sharpness
+            chance = np.log(self.probabilities(logits) + 1e-12)
+            return -((1 - doubt) * chance[np.arange(len(true)), true] + doubt * chance.mean(1)).mean()
+
+        self.sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
+        chance = self.probabilities(logits)
+        right = np.sort(chance.max(1)[chance.argmax(1) == true])
+        self.threshold = float(right[int(REJECTED_RIGHT * len(right))]) if len(right) else 0.0
+
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
         np.savez(out, languages=np.array(self.languages, str), embeddings=self.embeddings, weights=self.weights, bias=self.bias, limits=[self.sharpness, self.threshold])
@@ -82,26 +97,12 @@ class LanguageModel:
         return cls(held["languages"].tolist(), held["embeddings"], held["weights"], held["bias"], *map(float, held["limits"]))
 
 
-def fit(texts: pa.Array, labels: list[str]) -> bytes:
-    """Train on four fifths of the texts and calibrate on the rest."""
-    languages = sorted(set(labels))
+def _trained(bags: list[tuple[np.ndarray, np.ndarray]], truth: np.ndarray, languages: list[str], learned: np.ndarray) -> LanguageModel:
+    """Train on the rows in `learned`. A bag holds the buckets of a text and their shares."""
     rng = np.random.default_rng(5)
     embeddings = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS + 1, DIMENSIONS)).astype(np.float32)
     embeddings[BUCKETS] = 0
     model = LanguageModel(languages, embeddings, np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages)))
-    if not languages:
-        return model.to_bytes()
-    truth = np.searchsorted(languages, labels)
-    bags = []
-    for _, part in slices(texts):
-        part = part.padded(b" ", b" ")
-        runs = subwords(part)
-        for a, b in zip(part.offsets, part.offsets[1:]):
-            found, count = np.unique(np.concatenate([bucket[a:b] for bucket, _ in runs]), return_counts=True)
-            known = found < BUCKETS
-            bags.append((found[known], (count[known] / max(count[known].sum(), 1)).astype(np.float32)))
-    aside = calibration_rows(len(bags)) if len(bags) >= 50 else np.zeros(len(bags), bool)
-    learned = np.flatnonzero(~aside)
     steps, step = EPOCHS * len(learned), 0
     for _ in range(EPOCHS):
         for i in rng.permutation(learned):
@@ -115,20 +116,36 @@ def fit(texts: pa.Array, labels: list[str]) -> bytes:
             model.weights -= rate * np.outer(mean, error)
             model.bias -= 0.1 * rate * error
             step += 1
-    if aside.any():
-        rows = np.flatnonzero(aside)
-        logits = np.concatenate([model.logits(part) for _, part in slices(texts.take(pa.array(rows)))])
-        true = truth[rows]
+    return model
 
-        def loss(sharpness: float) -> float:
-            model.sharpness = sharpness
-            return -np.log(model.probabilities(logits)[np.arange(len(rows)), true] + 1e-12).mean()
 
-        model.sharpness = min(np.geomspace(0.1, 10, 41), key=loss)
-        chance = model.probabilities(logits)
-        right = np.sort(chance.max(1)[chance.argmax(1) == true])
-        model.threshold = float(min(right[int(REJECTED_RIGHT * len(right))], 1.2 / len(languages), 0.5)) if len(right) else 0.0
-    return model.to_bytes()
+def fit(texts: pa.Array, labels: list[str]) -> bytes:
+    """Train on four fifths of the texts and calibrate on the rest.
+
+    If the rest is too small to show a share of REJECTED_RIGHT, models without
+    the other fifths score these for the calibration too."""
+    languages = sorted(set(labels))
+    truth = np.searchsorted(languages, labels)
+    bags = []
+    for _, part in slices(texts):
+        part = part.padded(b" ", b" ")
+        runs = subwords(part)
+        for a, b in zip(part.offsets, part.offsets[1:]):
+            found, count = np.unique(np.concatenate([bucket[a:b] for bucket, _ in runs]), return_counts=True)
+            known = found < BUCKETS
+            bags.append((found[known], (count[known] / max(count[known].sum(), 1)).astype(np.float32)))
+    if len(labels) < 50:
+        return _trained(bags, truth, languages, np.arange(len(labels))).to_bytes()
+    models, logits, true = [], [], np.empty(0, int)
+    for fifth in (4, 3, 2, 1, 0):
+        aside = calibration_rows(len(labels), fifth)
+        models.append(_trained(bags, truth, languages, np.flatnonzero(~aside)))
+        logits += [models[-1].logits(part) for _, part in slices(texts.filter(pa.array(aside)))]
+        true = np.concatenate([true, truth[aside]])
+        if len(true) * REJECTED_RIGHT >= 1:
+            break
+    models[0].calibrate(np.concatenate(logits), true)
+    return models[0].to_bytes()
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", label: str = "lang", per_language: int = TEXTS_PER_LANGUAGE) -> bytes:
@@ -140,7 +157,8 @@ def identify_language(docs: DataFrame, model: bytes, text: str = "text", carry:
     """Predict the language of every whole text.
 
     Adds lang_pred, score (its probability) and lang_accepted, false where the
-    score is below the model's threshold. A text that is null or holds no letter
+    score is below the model's threshold; a model of one language scores every
+    text 1. A text that is null or holds no letter
     is `und` with score 0, not accepted; so is every text if the model has
     learned no language. Repeated rows are treated alike; an input column with
     the name of a new one is left out.

@@ -42,6 +42,6 @@ def train_once(sample: DataFrame, text: str, label: str, fit: Callable[[pa.Array
     return bytes(row[0]) if row else fit(pa.array([], pa.string()), [])  # Spark starts no task for an empty sample
 
 
-def calibration_rows(n: int) -> np.ndarray:
+def calibration_rows(n: int, fifth: int = 4) -> np.ndarray:
     """Every fifth row of a sample is kept from training, to calibrate scores."""
-    return np.arange(n) % 5 == 4
+    return np.arange(n) % 5 == fifth

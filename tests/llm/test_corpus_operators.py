@@ -1,5 +1,7 @@
 """Search, shards, mixture and classifiers on made-up rows."""
 
+import base64
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -110,6 +112,22 @@ def test_languages(spark):
     assert {r.lang_pred for r in untaught.select("lang_pred").collect()} == {"und"}
 
 
+def test_unlearned_languages_and_noise_are_rejected(spark):
+    rng = np.random.default_rng(9)
+    kinds = {"aa": ["ka", "to", "ri", "mé"], "bb": ["sch", "ung", "ein", "ü"], "cc": ["ñol", "gwy", "fa", "dd"], "dd": ["hva", "øj", "pli", "zu"]}
+    # Made up for the test: a language that isn't learned, encoded bytes and random letters.
+    odd = [made_text(rng, ["бо", "ла", "жи"]) for _ in range(50)] + [made_text(rng, ["wex", "qip", "jub"]) for _ in range(50)]
+    odd += [base64.b64encode(rng.bytes(200)).decode() for _ in range(50)] + ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 200)) for _ in range(50)]
+    for languages in (["aa", "bb"], [*kinds]):
+        make = lambda n: [(i, made_text(rng, kinds[lang]), lang) for i in range(n) for lang in languages]
+        docs = spark.createDataFrame(make(300), "doc_id long, text string, lang string")
+        test = spark.createDataFrame(make(500) + [(-1, text, None) for text in odd], docs.schema)
+        found = identify_language(test, train_language_model(docs)).collect()
+        clean = [r.lang_accepted for r in found if r.lang]
+        assert sum(clean) >= 0.99 * len(clean)
+        assert sum(r.lang_accepted for r in found if not r.lang) <= 0.05 * len(odd)
+
+
 def test_quality(spark):
     rng = np.random.default_rng(8)
     syllables = ["ka", "to", "ri", "me", "lo"]
