@@ -27,8 +27,11 @@ def interleave_shards(rows: DataFrame, shards: int, source: str = "source", seed
     sources = ranked.groupBy(F.col("_source").alias("_name")).agg(F.count("*").alias("_n"), F.min("_rank").alias("_first"))
     placed = ranked.join(sources, F.col("_source").eqNullSafe(F.col("_name"))).withColumn("_share", (F.col("_rank") - F.col("_first") + 0.5) / F.col("_n"))
     mixed = running_total(placed.select(*rows.columns, "_share", "_source", "_key", "_one"), ["_share", "_source", "_key"], "_one", "_place")
-    n = keyed.count()
-    place = F.col("_place") - 1
+    return cut_evenly(mixed, keyed.count(), shards).select(*rows.columns, "shard", "slot")
+
+
+def cut_evenly(placed: DataFrame, n: int, shards: int) -> DataFrame:
+    """Add shard and slot to rows that have a _place from 1 to n."""
     shard = F.expr(f"((_place - 1) * {shards}) div {max(n, 1)}")
-    begin = F.expr(f"(shard * {n} + {shards - 1}) div {shards}")
-    return mixed.withColumn("shard", shard.cast("int")).withColumn("slot", place - begin).select(*rows.columns, "shard", "slot")
+    begin = F.expr(f"(cast(shard as bigint) * {n} + {shards - 1}) div {shards}")
+    return placed.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("_place") - 1 - begin)

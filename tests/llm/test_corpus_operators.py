@@ -11,7 +11,7 @@ from civicledger.llm.language_id import identify_language, train_language_model
 from civicledger.llm.mixing import mix_sources, word_count
 from civicledger.llm.near_duplicates import _links_in_blocks
 from civicledger.llm.quality_classifier import score_quality, train_quality_model
-from civicledger.llm.sharding import interleave_shards
+from civicledger.llm.sharding import cut_evenly, interleave_shards
 
 
 def test_search_matches_all_scores(spark, monkeypatch):
@@ -44,6 +44,15 @@ def test_shards_are_even_and_match_the_mixture(spark):
     assert interleave_shards(docs.limit(3), 24).select("shard").distinct().count() == 3
 
 
+def test_shards_of_more_rows_than_32_bits_count(spark):
+    n = 3_000_000_000 // 24
+    places = [1, n // 24, n // 24 + 2, n - 1, n]
+    found = cut_evenly(spark.createDataFrame([(p,) for p in places], "_place long"), n, 24).collect()
+    for row in found:
+        shard = (row._place - 1) * 24 // n
+        assert (row.shard, row.slot) == (shard, row._place - 1 - -(-shard * n // 24))
+
+
 def targets_by_steps(sizes, weights, share, repeats):
     """Share out, cut sources at their most and share the excess again, until none is above."""
     budget, full = share * sum(sizes), {}
