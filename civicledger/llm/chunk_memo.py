@@ -9,6 +9,7 @@ chunk is found again by a 64-bit hash of its bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -16,6 +17,8 @@ from civicledger.llm.text_batch import TextBytes, spread
 
 #: Chunks that a worker remembers, about 40 bytes each; beyond that it starts anew.
 REMEMBERED = 2_500_000
+#: Ids that it remembers for them, 4 bytes each: chunks are long in texts without spaces.
+REMEMBERED_IDS = 50_000_000
 
 
 def cut_table(cut: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -72,7 +75,7 @@ class ChunkMemo:
         ranked = hashes[order]
         new_value = np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)]
         distinct, sample = ranked[new_value], order[new_value]
-        if len(self.keys) + len(distinct) > max(self.most, len(distinct)):
+        if len(self.keys) + len(distinct) > max(self.most, len(distinct)) or len(self.ids) > REMEMBERED_IDS:
             self.forget()
         at = np.searchsorted(self.keys, distinct)
         known = np.zeros(len(distinct), bool)
@@ -83,7 +86,7 @@ class ChunkMemo:
             data = text.data.tobytes()
             found = self.encode([data[s:e] for s, e in zip(starts[sample[new]].tolist(), ends[sample[new]].tolist(), strict=True)])
             count = np.fromiter(map(len, found), np.int32, len(found))
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(count.sum()))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(count.sum()))
             first = len(self.ids) + np.cumsum(count, dtype=np.int64) - count
             self.keys = np.insert(self.keys, at[new], distinct[new])
             self.first, self.count = np.insert(self.first, at[new], first), np.insert(self.count, at[new], count)

@@ -50,15 +50,28 @@ def test_counts_match_the_library_at_every_prefix(docs):
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     found = count_tokens(docs, file("byte_bpe_50k.json"), 9, with_prefixes=True).withColumn("fits_3", prefix_within(3))
-    for row in found.collect():
+    for row in found.dropDuplicates(["doc_id"]).collect():
         whole = texts[row.doc_id].encode()
         assert (row.n_bytes, row.n_tokens, row.over_limit) == (len(whole), count(whole.decode()), row.n_tokens > 9)
         prefixes = dict(zip(row.prefix_bytes, row.prefix_tokens))
-        assert all(count(whole[:n].decode()) == tokens for n, tokens in prefixes.items())
+        text = whole.decode()
+        assert prefixes == {len(text[:n].encode()): count(text[:n]) for n in range(1, len(text) + 1)}
         assert row.fits_bytes == max([0, *(n for n, tokens in prefixes.items() if tokens <= 9)])
         assert row.fits_3 == max([0, *(n for n, tokens in prefixes.items() if tokens <= 3)])
 
 
+def test_texts_in_one_piece_are_cut_where_the_budget_ends(spark):
+    # Made up for the test: wide spaces, special strings and long text without spaces.
+    texts = ["one no-break\u00a0space " * 40, "日本語の文章には空白がない" * 30, "ordinary words<|endoftext|> " * 30, "x\u3000 're 'v\u2003\u2003ll  " * 20, "é" * 300]
+    library = Tokenizer.from_file(file("byte_bpe_50k.json"))
+    count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for limit in (5, 50):
+        for row in count_tokens(docs, file("byte_bpe_50k.json"), limit).collect():
+            fits = [n for n in range(len(row.text) + 1) if count(row.text[:n]) <= limit]
+            assert row.over_limit and row.fits_bytes == len(row.text[: fits[-1]].encode()) > 0
+
+
 def test_store_gives_back_what_was_written(spark, docs, tmp_path):
     library = Tokenizer.from_file(file("word_bpe_49k.json"))
     write_tokens(docs, file("word_bpe_49k.json"), 2, str(tmp_path / "store"))
