@@ -7,8 +7,8 @@ none is left. Characters without a piece become byte pieces. The vocabulary
 shows which characters never stand side by side inside a piece, so texts are
 cut there and each distinct chunk is merged once per worker.
 
-In every Arrow batch some whole texts are also encoded with the sentencepiece
-library, and a difference stops the job.
+Every whole text is also encoded and decoded with the sentencepiece library, and
+a difference stops the job.
 """
 
 from __future__ import annotations
@@ -25,8 +25,6 @@ from civicledger.llm.chunk_memo import ChunkMemo, chunk_starts
 from civicledger.llm.text_batch import TextBytes, map_texts, spread
 
 SPACE_MARK = "▁"
-#: One text in this many is also encoded by the library.
-CHECK_ONE_IN = 40
 
 
 class PieceCodec:
@@ -137,10 +135,9 @@ class PieceCodec:
         dropped = np.concatenate([[0], np.cumsum(extra)])
         return TextBytes(data[~extra], ends - dropped[ends])
 
-    def check(self, text: TextBytes, ids: np.ndarray, offsets: np.ndarray, rows: Sequence[int]) -> None:
-        """Compare the ids and the decoded texts of these rows with the library's."""
-        decoded = self.decode(ids, offsets)
-        for i in rows:
+    def check(self, text: TextBytes, ids: np.ndarray, offsets: np.ndarray, decoded: TextBytes) -> None:
+        """Compare the ids and the decoded texts of all texts with the library's."""
+        for i in range(len(text)):
             whole = text.data[text.offsets[i] : text.offsets[i + 1]].tobytes().decode()
             own = ids[offsets[i] : offsets[i + 1]].tolist()
             back = decoded.data[decoded.offsets[i] : decoded.offsets[i + 1]].tobytes()
@@ -181,8 +178,8 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", carry: S
     def compute(part: TextBytes) -> dict[str, np.ndarray | pa.Array]:
         codec = codec_of(model)
         ids, offsets = codec.encode(part)
-        codec.check(part, ids, offsets, range(0, len(part), CHECK_ONE_IN))
         back = codec.decode(ids, offsets)
+        codec.check(part, ids, offsets, back)
         rows, shown = _digits_of(codec)
         shown = shown[ids]
         written = rows[ids][shown].tobytes()

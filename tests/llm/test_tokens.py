@@ -9,7 +9,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from civicledger.llm import simple8b
-from civicledger.llm.piece_codec import encode_pieces
+from civicledger.llm.piece_codec import PieceCodec, encode_pieces
+from civicledger.llm.text_batch import TextBytes
 from civicledger.llm.token_counts import count_tokens, prefix_within
 from civicledger.llm.token_store import read_tokens, write_tokens
 
@@ -45,6 +46,18 @@ def test_pieces_match_the_library(docs):
         assert row.decoded_sha256 == hashlib.sha256(row.decoded.encode()).hexdigest()
 
 
+def test_a_wrong_encoding_of_any_text_stops_the_job(monkeypatch):
+    right = PieceCodec.merge
+    monkeypatch.setattr(PieceCodec, "merge", lambda self, text: right(self, text)[::-1] if "rare" in text else right(self, text))
+    compute = []
+    monkeypatch.setattr("civicledger.llm.piece_codec.map_texts", lambda docs, run, *_: compute.append(run))
+    monkeypatch.setattr("civicledger.llm.piece_codec._codecs", {})
+    encode_pieces(None, file("piece_bpe_32k.model"))
+    compute[0](TextBytes.of(["plain text"] * 60))
+    with pytest.raises(ValueError, match="rarely"):
+        compute[0](TextBytes.of(["plain text"] * 30 + ["rarelyseen 12"] + ["plain text"] * 29))
+
+
 def test_counts_match_the_library_at_every_prefix(docs):
     library = Tokenizer.from_file(file("byte_bpe_50k.json"))
     count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
