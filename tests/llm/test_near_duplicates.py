@@ -5,6 +5,7 @@ import re
 import numpy as np
 
 from civicledger.llm.near_duplicates import near_duplicates
+from corpus_pipeline import one_of_each_group
 
 
 def shingles(text):
@@ -70,3 +71,10 @@ def test_no_documents_and_repeated_rows(spark):
     assert near_duplicates(empty).count() == 0
     twice = spark.createDataFrame([(5, "a b c"), (5, "a b c"), (7, "A b c")], "doc_id long, text string")
     assert sorted((r.doc_id, r.component_id, r.kept) for r in near_duplicates(twice).collect()) == [(5, 5, True), (5, 5, True), (7, 5, False)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(7, "a b c"), (5, "a b c"), (5, "a b c"), (None, "A b c"), (None, "no id"), (None, "no id"), (9, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [tuple(r) for r in one_of_each_group(spark, docs, "").collect()]
+    assert sorted(left, key=str) == [(5, "a b c"), (9, "alone"), (None, "no id")]
