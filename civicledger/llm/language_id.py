@@ -123,7 +123,8 @@ def fit(texts: pa.Array, labels: list[str]) -> bytes:
     """Train on four fifths of the texts and calibrate on the rest.
 
     If the rest is too small to show a share of REJECTED_RIGHT, models without
-    the other fifths score these for the calibration too."""
+    the other fifths score these for the calibration too. That holds down to a
+    single text; the fewer there are, the rougher the threshold."""
     languages = sorted(set(labels))
     truth = np.searchsorted(languages, labels)
     bags = []
@@ -134,7 +135,7 @@ def fit(texts: pa.Array, labels: list[str]) -> bytes:
             found, count = np.unique(np.concatenate([bucket[a:b] for bucket, _ in runs]), return_counts=True)
             known = found < BUCKETS
             bags.append((found[known], (count[known] / max(count[known].sum(), 1)).astype(np.float32)))
-    if len(labels) < 50:
+    if not labels:
         return _trained(bags, truth, languages, np.arange(len(labels))).to_bytes()
     models, logits, true = [], [], np.empty(0, int)
     for fifth in (4, 3, 2, 1, 0):

@@ -77,10 +77,12 @@ class QualityModel:
 
 
 def fit(texts: pa.Array, labels: list[str]) -> bytes:
-    """Train on four fifths of the texts and calibrate on the rest. Label 1 is good, any other poor."""
+    """Train on four fifths of the texts and calibrate on the rest. Label 1 is good, any other poor.
+
+    If the rest holds texts of one label only, scores are the plain logistic function of the margin."""
     good = np.array([label == "1" for label in labels], bool)
     features = [found for _, part in slices(texts) for found in indicators(part)] if len(texts) else []
-    aside = calibration_rows(len(good)) if len(good) >= 50 else np.zeros(len(good), bool)
+    aside = calibration_rows(len(good))
     rows = np.flatnonzero(~aside)
     counts = np.ones((2, BUCKETS + len(RUNS)))
     for i in rows:

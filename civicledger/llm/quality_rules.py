@@ -22,7 +22,7 @@ from civicledger.llm.text_batch import ASCII_LETTER, SPACE, TextBytes, map_texts
 FEWEST_WORDS = 50
 #: Percentage of words in repeated three-word windows beyond which a text fails.
 MOST_REPEATED = 50
-#: Texts on which the rules' times and rejections are measured.
+#: Texts on which the rules' times and rejections are measured, about.
 SAMPLE_TEXTS = 2000
 
 
@@ -113,7 +113,7 @@ RULES: dict[str, Callable[[TextBytes], np.ndarray]] = {
 
 
 def rule_order(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_TEXTS) -> list[str]:
-    """Names of the rules, most rejections for their time first, measured on at most `sample_texts` texts in one task."""
+    """Names of the rules, most rejections for their time first, measured on about `sample_texts` random texts in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spent, rejected = dict.fromkeys(RULES, 1e-9), dict.fromkeys(RULES, 0)
@@ -127,7 +127,8 @@ def rule_order(docs: DataFrame, text: str = "text", sample_texts: int = SAMPLE_T
         names = sorted(RULES, key=lambda n: (-rejected[n] / spent[n], spent[n]))
         yield pa.RecordBatch.from_pydict({"place": list(range(len(names))), "name": names})
 
-    sample = docs.select(F.col(f"`{text}`").cast("string").alias("text")).limit(sample_texts).repartition(1)
+    share = min(1.0, sample_texts / max(docs.count(), 1))
+    sample = docs.select(F.col(f"`{text}`").cast("string").alias("text")).sample(share, seed=11).repartition(1)
     return [row["name"] for row in sorted(sample.mapInArrow(run, "place long, name string").collect())] or list(RULES)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from civicledger.llm.quality_classifier import score_quality, train_quality_mode
 from civicledger.llm.quality_rules import apply_rules
 from civicledger.llm.sampling import held_out
 from civicledger.llm.sharding import interleave_shards
+from civicledger.llm.shingle_join import similar_documents
 from civicledger.llm.token_counts import count_tokens
 from civicledger.llm.token_store import read_tokens, write_tokens
+from civicledger.llm.vector_codes import encode_vectors, learn_codebooks
 from civicledger.llm.vector_search import top_k
-from civicledger.session import new_folder, read_table
+from civicledger.session import cut_lineage, new_folder, read_table
 
 #: Documents with at least this quality score are kept.
 GOOD_FROM = 0.3
@@ -29,11 +32,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def scaled_embeddings(spark: SparkSession, tables_dir: str, unit: int) -> DataFrame:
+    """Embeddings with finite components alone, each as a whole number of 1/unit, rounded down."""
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))  # null, NaN and infinite are not
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * unit))
+    return read_table(spark, tables_dir, "embeddings").where(finite).withColumn("embedding", whole)
+
+
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten embeddings with the highest inner product for every hundredth one, with components as 1024ths."""
-    held = read_table(spark, tables_dir, "embeddings")
-    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))  # null, NaN and infinite are not
-    scaled = held.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("embedding"))
+    scaled = scaled_embeddings(spark, tables_dir, 1024).select("vec_id", "embedding")
     return top_k(scaled, scaled.where("vec_id % 100 = 0"), 10)
 
 
@@ -109,3 +117,21 @@ def rule_checked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents; the smallest id of each is kept."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose shingle sets have a similarity of 0.8 or more."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings as hex digits, with the squared error of each vector and of each label."""
+    scaled = scaled_embeddings(spark, tables_dir, 4096)
+    books = learn_codebooks(scaled, "embedding", "vec_id")
+    coded = cut_lineage(encode_vectors(scaled, books, "embedding", ["vec_id", "label"]))
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    fingerprint = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", digits.alias("code"), "error", "label_error", F.lit(fingerprint).alias("codebooks_sha256")
+    )

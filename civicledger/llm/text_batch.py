@@ -13,6 +13,7 @@ slices hold 4 MB, or one text if that is longer.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 SLICE_BYTES = 4 << 20
+#: Spans of this many bytes or more get a BLAKE2 hash: powers modulo 2^64 can't tell some long texts apart.
+LONG_SPAN = 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -114,14 +117,21 @@ class TextBytes:
         return self.spans(SPACE)
 
     def hasher(self, codes: np.ndarray = CODES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        """A function that gives a 64-bit hash of each span data[start:end]."""
+        """A function that gives a 64-bit hash of each span data[start:end]. With LOWER_CODES, A-Z reads as a-z."""
         n = len(self.data)
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(codes[self.data] * powers(_BASE, n), out=sums[1:])
         inverse = powers(_BASE_INVERSE, n + 1)
 
         def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+            found = mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+            long = np.flatnonzero(ends - starts >= LONG_SPAN)
+            if len(long):
+                data = self.data.tobytes()
+                data = data.lower() if codes is LOWER_CODES else data  # of bytes, that changes A-Z alone
+                digests = (hashlib.blake2b(data[s:e], digest_size=8).digest() for s, e in zip(starts[long].tolist(), ends[long].tolist()))
+                found[long] = np.frombuffer(b"".join(digests), np.uint64)
+            return found
 
         return hashes
 

@@ -15,6 +15,9 @@ TEXTS = [
     None, "", " \n\t ", "one", "a b c a b c", "a a a a a", "x\ny\nx\n\n \nx ", "#|< é ñandú 日本 %%",
     "line one\r\nline one\r\nline one", "\n".join(["same line here"] * 40), PROSE, PROSE.upper(), PROSE.replace(" ", "&&& "), "w" * 5000 + " end",
 ]
+# Equal for sums of powers modulo 2^64: a Thue-Morse sequence in two letters, and with these swapped.
+MORSE = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+TEXTS.append(MORSE + "\n" + MORSE.translate({97: "b", 98: "a"}))
 
 
 def by_loop(text):

@@ -20,6 +20,9 @@ TEXTS = [
     "x\0y \x1c\x1d z", "日本語 テキスト。", "É Á à  ΣΑΣ", "a  b 　 c", "...)))((", "☃" * 50 + " Á", "\r\n\r\n  {\n",
     "don't %'t '''s 123,456.78 % we'll 'twas", "12ab34 é1é", "é ≠ %́x", "The thing, the thing. THE THING!!",
 ]
+# Equal for sums of powers modulo 2^64: a Thue-Morse sequence in two letters, and with these swapped.
+MORSE = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+TEXTS += [MORSE, MORSE.translate({97: "b", 98: "a"})]
 
 
 def file(name):
