@@ -3,14 +3,17 @@
 Shingles have one order for all documents: those that many documents hold come
 last, which a table of fixed size tells. Two sets with a similarity of 0.8 share
 one of the first fifth of their shingles in that order, so documents that may
-be linked meet at such a shingle. The documents that meet are put into trees of
-token bitmaps (`signature_trees`), which find the links.
-
-First, each document goes to the one meeting that most others attend, which joins
-most of a group of near copies at little cost. Then only meetings that still hold
-several components are looked at in full. Trees hold a bounded number of
-shingles, or a few documents if these are very long; larger meetings are cut into
-parts, each pair of which makes a tree.
+be linked meet at such a shingle. A twentieth more of the shingles is looked at,
+for then similar documents meet at many of them, and those that merely share a
+phrase with others can be left out. The documents that meet are put into trees
+of token bitmaps (`signature_trees`), which find the links.
+
+Documents that meet, directly or through others, form a circle. A circle small
+enough for one tree goes into one. In larger ones, each document first goes to
+the meeting that most others attend, which joins most of a group of near copies
+at little cost. Then only meetings that still hold several components are looked
+at in full. Trees hold a bounded number of shingles, or a few documents if these
+are very long; larger meetings are cut into parts, each pair of which makes a tree.
 """
 
 from __future__ import annotations
@@ -29,8 +32,8 @@ from civicledger.session import cut_lineage
 SIMILAR_PERCENT = 80
 #: Cells of the table that tells frequent shingles, one byte each.
 CELLS = 1 << 22
-#: A shingle is frequent if this many documents were counted for its cell.
-FREQUENT_FROM = 64
+#: Similar documents meet at one shingle for this many in the smaller one, at least.
+MEET_ONE_IN = 20
 #: Shingles of one tree, about.
 TREE_SHINGLES = 1 << 18
 
@@ -64,22 +67,23 @@ def _describe(text: TextBytes) -> dict[str, np.ndarray | pa.Array]:
 
 
 def frequency_classes(described: DataFrame) -> np.ndarray:
-    """For each cell, how often its shingles occur: 0 for rare, else the binary logarithm of the count."""
+    """For each cell, how often its shingles occur: 0 if no group of texts holds two, else the binary logarithm of their count."""
     cells = described.select(F.explode("filled").alias("f")).groupBy(F.shiftright("f", 32).alias("cell")).agg(F.sum(F.col("f").bitwiseAND((1 << 32) - 1)).alias("n"))
-    frequent = cells.where(F.col("n") >= FREQUENT_FROM).select("cell", F.floor(F.log2("n")).cast("int").alias("class")).toArrow()  # at most CELLS rows
+    frequent = cells.select("cell", F.floor(F.log2("n")).cast("int").alias("class")).toArrow()  # at most CELLS rows
     classes = np.zeros(CELLS, np.uint8)
     classes[frequent["cell"].to_numpy()] = frequent["class"].to_numpy()
     return classes
 
 
 def _first_shingles(classes: np.ndarray):
-    """For each text, the rarest of its shingles: so many that a similar set must hold one of them."""
+    """For each text, the rarest of its shingles: so many that it and a similar one share one in MEET_ONE_IN of these."""
 
     def compute(text: TextBytes) -> dict[str, pa.Array]:
         shingles, offsets = shingle_sets(text)
         sizes, own = np.diff(offsets), _of_text(offsets)
         order = np.argsort(own << 8 | classes[_cells(shingles)], kind="stable")
-        first = np.arange(len(shingles)) - offsets[own] <= (sizes - (sizes * SIMILAR_PERCENT + 99) // 100)[own]
+        most = sizes - (sizes * SIMILAR_PERCENT + 99) // 100 + (sizes + MEET_ONE_IN - 1) // MEET_ONE_IN
+        first = np.arange(len(shingles)) - offsets[own] < most[own]
         ends = np.concatenate([[0], np.cumsum(np.bincount(own[first], minlength=len(text)))])
         return {"set_1": _fingerprint(shingles, offsets, 0), "meetings": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles[order][first].view(np.int64)))}
 
@@ -124,14 +128,26 @@ def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
 
 
 def _meetings(first: DataFrame, heads: DataFrame) -> DataFrame:
-    """Meetings of different sets: meeting, id and n. Of meetings with the same members, one stays."""
+    """Meetings of different sets: meeting, its size and first member, id and n. Of meetings with the same members, one stays."""
     each = first.select("id", "set_1", F.explode("meetings").alias("meeting"))
     shared = each.groupBy("meeting").agg(F.min("set_1").alias("low"), F.max("set_1").alias("high")).where("low < high").select("meeting")
     members = cut_lineage(each.select("id", "meeting").join(shared, "meeting").join(heads, "id"))
+    fewest = F.ceil(F.ceil(F.col("n") * SIMILAR_PERCENT / 100) / MEET_ONE_IN)  # for the smallest similar set
+    members = members.join(members.groupBy("id", "n").count().where(F.col("count") >= fewest).select("id"), "id")
     who = [F.count("*"), F.min("id"), F.max("id"), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1)))]
     groups = members.groupBy("meeting").agg(*(w.alias(f"w{i}") for i, w in enumerate(who)))
     kept = groups.where("w0 > 1").groupBy(*(f"w{i}" for i in range(len(who)))).agg(F.min("meeting").alias("meeting"))
-    return cut_lineage(members.join(kept.select("meeting", F.col("w0").alias("size")), "meeting"))
+    return cut_lineage(members.join(kept.select("meeting", F.col("w0").alias("size"), F.col("w1").alias("first")), "meeting"))
+
+
+def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the members (meeting, size, id, n) of all meetings, in two steps."""
+    largest = members.groupBy("id", "n").agg(F.max(F.struct("size", "meeting"))["meeting"].alias("meeting"))
+    links = cut_lineage(_links(largest.withColumn("root", F.col("id")), sets, every_pair=False))
+    roots = components(links).withColumnRenamed("node", "id")
+    placed = cut_lineage(members.select("meeting", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+    several = placed.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
+    return links.union(_links(placed.join(several, "meeting"), sets, every_pair=True))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -150,12 +166,15 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classes = cut_lineage(described.where("n_shingles > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class_id")))
     first = cut_lineage(map_texts(rows, _first_shingles(frequency_classes(described)), "set_1 long, meetings array<long>", carry=["id"]))
     members = _meetings(first, classes.select(F.col("class_id").alias("id"), F.col("n_shingles").alias("n")))
-    sets = cut_lineage(map_texts(rows.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>", carry=["id"]))
-    largest = members.groupBy("id", "n").agg(F.max(F.struct("size", "meeting"))["meeting"].alias("meeting"))
-    links = cut_lineage(_links(largest.withColumn("root", F.col("id")), sets, every_pair=False))
-    placed = cut_lineage(members.select("meeting", "id", "n").join(components(links).withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id")))
-    several = placed.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
-    links = links.union(cut_lineage(_links(placed.join(several, "meeting"), sets, every_pair=True)))
+    circles = components(members.select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "id")
+    guests = members.select("id", "n").distinct().join(circles, "id", "left").select("id", "n", F.coalesce("root", "id").alias("meeting"))
+    guests = cut_lineage(guests)
+    sets = cut_lineage(map_texts(rows.join(guests, "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>", carry=["id"]))
+    large = guests.groupBy("meeting").agg(F.sum("n").alias("weight")).where(F.col("weight") > TREE_SHINGLES).select("meeting")
+    links = cut_lineage(_links(guests.join(large, "meeting", "left_anti").withColumn("root", F.col("id")), sets, every_pair=True))
+    crowd = members.join(guests.join(large, "meeting").select("id"), "id")
+    if not crowd.isEmpty():
+        links = links.union(cut_lineage(_links_of_large_circles(crowd, sets)))
     classes = classes.join(components(links).withColumnRenamed("node", "class_id"), "class_id", "left")
     grouped = described.drop("filled").join(classes.select(*key, F.coalesce("root", "class_id").alias("root")), key, "left")
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("component_id"))

@@ -13,10 +13,9 @@ def found_groups(docs):
     return {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(docs).collect() if r.doc_id is not None}
 
 
-@pytest.mark.parametrize("tree_shingles, frequent_from", [(1 << 18, 64), (2000, 3)])
-def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, tree_shingles, frequent_from):
+@pytest.mark.parametrize("tree_shingles", [1 << 18, 2000])
+def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch, tree_shingles):
     monkeypatch.setattr(shingle_join, "TREE_SHINGLES", tree_shingles)
-    monkeypatch.setattr(shingle_join, "FREQUENT_FROM", frequent_from)
     rows = made_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in [*rows, (None, "two words")]], "doc_id long, text string, root string")
     assert found_groups(docs) == by_brute_force(rows, 80)
