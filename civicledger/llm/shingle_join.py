@@ -12,7 +12,7 @@ Documents that meet, directly or through others, form a circle. A circle small
 enough for one tree goes into one. In larger ones, each document first goes to
 the meeting that most others attend, which joins most of a group of near copies
 at little cost. Then only meetings that still hold several components are looked
-at in full. Trees hold a bounded number of shingles, or a few documents if these
+at in full, without the members whose small sketches rule out all others. Trees hold a bounded number of shingles, or a few documents if these
 are very long; larger meetings are cut into parts, each pair of which makes a tree.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.components import components
 from civicledger.llm.near_duplicates import shingle_sets
-from civicledger.llm.signature_trees import similar_links
+from civicledger.llm.signature_trees import may_be_linked, similar_links, sketches
 from civicledger.llm.text_batch import TextBytes, map_texts, mix
 from civicledger.session import cut_lineage
 
@@ -36,6 +36,8 @@ CELLS = 1 << 22
 MEET_ONE_IN = 20
 #: Shingles of one tree, about.
 TREE_SHINGLES = 1 << 18
+#: What names a tree: whether small meetings share it, its number, and the two parts of a meeting that it joins.
+TREE = ["alone", "tree", "low", "high"]
 
 
 def _of_text(offsets: np.ndarray) -> np.ndarray:
@@ -92,7 +94,9 @@ def _first_shingles(classes: np.ndarray):
 
 def _sets(text: TextBytes) -> dict[str, pa.Array]:
     shingles, offsets = shingle_sets(text)
-    return {"shingles": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))}
+    bits, begins = sketches(shingles, offsets)
+    lists = lambda values, starts: pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values.view(np.int64)))
+    return {"shingles": lists(shingles, offsets), "sketch": lists(bits, begins)}
 
 
 def _links_in_tree(table: pa.Table) -> pa.Table:
@@ -105,8 +109,16 @@ def _links_in_tree(table: pa.Table) -> pa.Table:
     return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
-def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
-    """Links between the members (meeting, id, n, root) of each meeting.
+def _plausible(table: pa.Table) -> pa.Table:
+    """Members (meeting, id, root, n, sketch) of one tree that may be linked with another."""
+    column = table["sketch"].combine_chunks()
+    sketch = np.split(np.asarray(column.flatten()).view(np.uint64), np.cumsum(np.asarray(column.value_lengths()))[:-1])
+    found = may_be_linked(sketch, table["n"].to_numpy(), table["root"].to_numpy(), SIMILAR_PERCENT)
+    return table.select(["meeting", "id", "n", "root"]).filter(pa.array(found))
+
+
+def _dealt(members: DataFrame, every_pair: bool) -> DataFrame:
+    """Deal the members (meeting, id, n, root) of each meeting to trees.
 
     Small meetings share a tree. Larger ones are cut into parts: each pair of
     parts makes a tree, or, if not every pair is asked for, each part with the
@@ -123,8 +135,13 @@ def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
     low, high = (F.least("own", "other"), F.greatest("own", "other")) if every_pair else (F.col("other"), F.col("other"))
     alone = F.col("parts") == 1
     tree = F.when(alone, F.pmod(F.xxhash64("meeting"), F.lit(trees))).otherwise(F.col("meeting"))
-    dealt = dealt.select(alone.alias("alone"), tree.alias("tree"), low.alias("low"), high.alias("high"), "id", "root").distinct()
-    return dealt.join(sets, "id").groupBy("alone", "tree", "low", "high").applyInArrow(_links_in_tree, "a long, b long")
+    return dealt.select(alone.alias("alone"), tree.alias("tree"), low.alias("low"), high.alias("high"), "meeting", "id", "n", "root")
+
+
+def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
+    """Links between the members (meeting, id, n, root) of each meeting."""
+    dealt = _dealt(members, every_pair).select(*TREE, "id", "root").distinct()
+    return dealt.join(sets.select("id", "shingles"), "id").groupBy(*TREE).applyInArrow(_links_in_tree, "a long, b long")
 
 
 def _meetings(first: DataFrame, heads: DataFrame) -> DataFrame:
@@ -147,7 +164,9 @@ def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
     roots = components(links).withColumnRenamed("node", "id")
     placed = cut_lineage(members.select("meeting", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     several = placed.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
-    return links.union(_links(placed.join(several, "meeting"), sets, every_pair=True))
+    dealt = _dealt(placed.join(several, "meeting"), every_pair=True).join(sets.select("id", "sketch"), "id")
+    left = dealt.groupBy(*TREE).applyInArrow(_plausible, "meeting long, id long, n long, root long").distinct()
+    return links.union(_links(cut_lineage(left), sets, every_pair=True))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -169,7 +188,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     circles = components(members.select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "id")
     guests = members.select("id", "n").distinct().join(circles, "id", "left").select("id", "n", F.coalesce("root", "id").alias("meeting"))
     guests = cut_lineage(guests)
-    sets = cut_lineage(map_texts(rows.join(guests, "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>", carry=["id"]))
+    sets = cut_lineage(map_texts(rows.join(guests, "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>, sketch array<long>", carry=["id"]))
     large = guests.groupBy("meeting").agg(F.sum("n").alias("weight")).where(F.col("weight") > TREE_SHINGLES).select("meeting")
     links = cut_lineage(_links(guests.join(large, "meeting", "left_anti").withColumn("root", F.col("id")), sets, every_pair=True))
     crowd = members.join(guests.join(large, "meeting").select("id"), "id")

@@ -127,3 +127,34 @@ def similar_links(values: np.ndarray, offsets: np.ndarray, root: np.ndarray, per
                     links.append((int(rows[i]), int(rows[j])))
                     root[root == root[j]] = root[i]
     return links
+
+
+def sketches(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A small bitmap of each set, two to four bits a value, as 64-bit words, and where each set's words begin."""
+    sizes = np.diff(offsets)
+    words = np.array([1 << max(0, int(n - 1).bit_length() - 5) for n in sizes.tolist()], np.int64)
+    begins = np.concatenate([[0], np.cumsum(words)])
+    bits = np.zeros(begins[-1] * 8, np.uint8)
+    width = np.repeat(words * 64, sizes).astype(np.uint64)
+    place = (values & (width - np.uint64(1))).astype(np.int64)
+    np.bitwise_or.at(bits, np.repeat(begins[:-1], sizes) * 8 + (place >> 3), (1 << (place & 7)).astype(np.uint8))
+    return bits.view(np.uint64), begins
+
+
+def may_be_linked(sketch: list[np.ndarray], sizes: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have one of another component that their sketches don't rule out.
+
+    A bit that one set has and the other lacks stands for a value that they don't share."""
+    widths = np.array([len(s) for s in sketch])
+    found = np.zeros(len(sizes), bool)
+    for width in np.unique(widths):
+        own, half = np.flatnonzero(widths == width), np.flatnonzero(widths * 2 == width)
+        rows = np.concatenate([own, half])  # sizes of similar sets differ by less than a factor of two
+        bits = np.stack([sketch[i] for i in own] + [np.tile(sketch[i], 2) for i in half])
+        for k, i in enumerate(own):
+            alone = np.bitwise_count(bits[k] & ~bits).sum(1, dtype=np.int64)
+            shared = np.minimum(sizes[i] - alone, sizes[rows])
+            near = (shared * (100 + percent) >= percent * (sizes[i] + sizes[rows])) & (root[rows] != root[i])
+            found[i] |= near.any()
+            found[rows[near]] = True
+    return found
