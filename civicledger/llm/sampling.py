@@ -32,7 +32,8 @@ def train_once(sample: DataFrame, text: str, label: str, fit: Callable[[pa.Array
     Rows come in the order of their chance, so every run fits the same model."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, pa.schema([("chance", pa.float64()), ("text", pa.string()), ("label", pa.string())]))
+        schema = pa.schema([("chance", pa.float64()), ("text", pa.string()), ("label", pa.string())])
+        table = pa.Table.from_batches([pa.RecordBatch.from_arrays(b.columns, schema=schema) for b in batches], schema)
         table = table.sort_by([("chance", "ascending"), ("text", "ascending")]).combine_chunks()
         texts = table["text"].combine_chunks() if len(table) else pa.array([], pa.string())
         yield pa.RecordBatch.from_arrays([pa.array([fit(texts, table["label"].to_pylist())], pa.binary())], names=["model"])
