@@ -19,31 +19,45 @@ from civicledger.llm.queries import GOOD_FROM, language_model, quality_model, to
 from civicledger.session import cut_lineage, read_table
 
 
+def _numbered(docs: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The documents with a number for each row, and the columns that a stage works with beside that number.
+
+    The rows are stored, so that each keeps its number. Ids may be null or
+    repeated, and documents may have any further columns, for operators see neither."""
+    rows = cut_lineage(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.monotonically_increasing_id().alias("row")))
+    return rows, rows.select("row", *(F.col(f"doc.`{c}`").alias(c) for c in columns))
+
+
+def _chosen(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of the rows numbered in `kept`, as often as these come."""
+    return rows.join(kept.select("row"), "row").select("doc.*")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the learned languages; texts without a letter and doubtful ones go."""
-    return identify_language(docs, language_model(spark, tables_dir)).where("lang_accepted").select(*docs.columns)
+    named = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    return identify_language(named, language_model(spark, tables_dir), carry=["doc"]).where("lang_accepted").select("doc.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model doesn't take for poor ones."""
-    return score_quality(docs, quality_model(spark, tables_dir)).where(F.col("score") >= GOOD_FROM).select(*docs.columns)
+    named = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text")
+    return score_quality(named, quality_model(spark, tables_dir), carry=["doc"]).where(F.col("score") >= GOOD_FROM).select("doc.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one of smallest id. Repeated rows and rows without an id count too."""
-    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))  # stored, so that a row keeps its number
-    groups = near_duplicates(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, docs = _numbered(docs, "doc_id", "text")
+    groups = near_duplicates(docs, "row").select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    return _chosen(rows, docs.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first")).select("first.row"))
 
 
 def mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mixture of sources takes them: never, once or twice."""
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
-    times = mix_sources(sized, "size").where("times > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("times").alias("times"))
-    taken = docs.join(times, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    """Documents as often as the mixture of sources takes them: never, once or twice. Every row counts on its own."""
+    rows, docs = _numbered(docs, "source", "text")
+    mixed = mix_sources(docs.select("row", "source", word_count("text").alias("size")), "size").where("times > 0")
+    return _chosen(rows, mixed.select("row", F.explode(F.sequence(F.lit(1), "times"))))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
