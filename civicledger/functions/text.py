@@ -6,6 +6,7 @@ they stay inside whole-stage code generation and never call back into Python.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -49,13 +50,21 @@ def lookup(pairs: Iterable[tuple[str, str]], key: Column | str) -> Column:
     return F.try_element_at(F.create_map(*flat), col_of(key))
 
 
+def _accented_letters() -> dict[str, str]:
+    """Lower-case Latin letters with marks, and the ASCII letter that each is built on."""
+    letters = map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    bases = {c: unicodedata.normalize("NFD", c)[0] for c in letters if c == c.lower()}
+    struck = dict(zip("øłđħŧ", "oldht"))  # Unicode doesn't take these apart
+    return {c: base for c, base in bases.items() if base != c and base.isascii() and base.isalpha()} | struck
+
+
+ACCENTED = _accented_letters()
+
+
 def slug(c: Column | str) -> Column:
     """URL slug: fold accented Latin letters, lower-case, other runs -> '-'."""
-    folded = F.translate(
-        F.lower(col_of(c)),
-        "àáâãäåèéêëìíîïòóôõöùúûüýÿçñ·",
-        "aaaaaaeeeeiiiiooooouuuuyycn-",
-    )
+    lowered = F.regexp_replace(F.lower(col_of(c)), r"\p{M}+", "")  # marks that follow their letter
+    folded = F.translate(lowered, "".join(ACCENTED), "".join(ACCENTED.values()))
     dashed = F.regexp_replace(folded, r"[^a-z0-9_-]+", "-")
     return F.regexp_replace(F.regexp_replace(dashed, r"-{2,}", "-"), r"^-+|-+$", "")
 

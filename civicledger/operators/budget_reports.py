@@ -101,3 +101,13 @@ def per_capita_ranking(lines: DataFrame, top: int = 10) -> DataFrame:
     return ranked.select(
         "year", "phase", "kind", "code", "rank", "organization_id", "amount_per_inhabitant", "amount"
     )
+
+
+def budget_reconciliation(lines: DataFrame) -> DataFrame:
+    """Level-1 totals of each budget by classification tree, and how far the other trees are from the economic one.
+
+    A tree without lines has no total, and no gap is computed against it."""
+    trees = ("economic", "functional", "custom")
+    top = lines.where((F.col("level") == 1) & F.col("type").isin(*trees)).groupBy("organization_id", "year", "phase", "kind")
+    totals = top.agg(*(F.sum(F.when(F.col("type") == t, F.col("amount"))).cast(MONEY).alias(f"{t}_amount") for t in trees))
+    return totals.withColumns({f"{t}_gap": (F.col("economic_amount") - F.col(f"{t}_amount")).cast(MONEY) for t in trees[1:]})

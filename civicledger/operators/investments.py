@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from civicledger import lookups
 from civicledger.functions.dates import flexible_date
 from civicledger.functions.text import is_blank
+from civicledger.session import cut_lineage
 
 RECORD_LIST_KEY = {"new": "detallobrainv", "old": "detallobre2"}
 FILE_SUFFIX = {"new": "-new.json", "old": ".json"}
@@ -49,11 +50,11 @@ def detail_records(details: DataFrame, index_latest: DataFrame, layout: str = "n
         .where(F.col("file_name") == F.concat(F.col("project_id").cast("string"), F.lit(FILE_SUFFIX[layout])))
     )
     record = F.try_variant_get(
-        F.try_parse_json("body"), f"$.items[0].{RECORD_LIST_KEY[layout]}[0]", "variant"
+        F.try_parse_json("body"), f"$.items[0].{RECORD_LIST_KEY[layout]}[0]", "map<string,variant>"
     )
     parsed = docs.join(index_latest.select(F.col("id").alias("project_id")), "project_id", "left_semi").select(
         "project_id", "file_name",
-        F.from_json(F.to_json(record), "map<string,variant>").alias("record"),
+        record.alias("record"),
     ).where(F.col("record").isNotNull())
     rejects = index_latest.select(F.col("id").alias("project_id")).join(parsed, "project_id", "left_anti").select(
         "project_id", F.lit(f"no_{layout}_document").alias("reason")
@@ -63,7 +64,8 @@ def detail_records(details: DataFrame, index_latest: DataFrame, layout: str = "n
 
 def _variant_of(c: Column) -> Column:
     """A scalar column as a variant (null stays a JSON null)."""
-    return F.parse_json(F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1))
+    listed = F.to_json(F.array(c))
+    return F.parse_json(F.substr(listed, F.lit(2), F.length(listed) - 2))
 
 
 def overlay_index(records: DataFrame, index_latest: DataFrame, extra: Sequence[str] = lookups.INDEX_EXTRA_FIELDS) -> DataFrame:
@@ -391,6 +393,32 @@ def sync_actions(portal: DataFrame, source_codes: DataFrame, stale: DataFrame) -
     return existing.unionByName(inserts)
 
 
+def sync_decisions(sources: dict[str, DataFrame], portal: DataFrame) -> DataFrame:
+    """What to do with every project code, given any number of named source lists.
+
+    Each list and the published projects have a column `external_id`. Adds for
+    each list `in_<name>`, whether it holds the code, then `published`, the number
+    of published projects with it, and `action`: delete if no list holds the
+    code, insert if none is published, else update. Null codes in lists are
+    ignored; published projects without a code are deleted. Codes compare exactly.
+    If all lists are empty, an error is raised, for that would delete everything.
+    """
+    flags = [f"in_{name}" for name in sources]
+
+    def marked(rows: DataFrame, flag: str | None) -> DataFrame:
+        held = (F.lit(f == flag).alias(f) for f in flags)
+        return rows.select("external_id", *held, F.lit(int(flag is None)).cast("long").alias("published"))
+
+    lists = [marked(rows.where(F.col("external_id").isNotNull()), flag) for rows, flag in zip(sources.values(), flags)]
+    codes = reduce(DataFrame.union, lists, marked(portal, None)).groupBy("external_id")
+    codes = cut_lineage(codes.agg(*(F.bool_or(f).alias(f) for f in flags), F.sum("published").alias("published")))
+    live = reduce(Column.__or__, (F.col(f) for f in flags), F.lit(False))
+    if codes.where(live).isEmpty():
+        raise ValueError("all source lists are empty: refusing to delete every published project")
+    action = F.when(~live, "delete").when(F.col("published") == 0, "insert").otherwise("update")
+    return codes.withColumn("action", action)
+
+
 def synced_portal(portal: DataFrame, actions: DataFrame, source: DataFrame) -> DataFrame:
     """The published projects after the actions: deleted ones are gone, inserted ones
     have no id yet, and projects that the source holds carry its title."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -234,6 +234,45 @@ def payment_delay_stats(invoices: DataFrame) -> DataFrame:
     )
 
 
+def average_payment_period(invoices: DataFrame) -> DataFrame:
+    """Value-weighted days to payment per organization and month, over invoices paid in it and those pending at its end.
+
+    Each invoice counts once in the month it is dated and once in the month it
+    is paid; running sums over the months give what is pending, so no invoice is
+    repeated for the months it waits. Dates before 1900 are faults: such invoices
+    are left out, and so are paid ones without a usable payment date.
+    """
+    start = F.lit("1900-01-01").cast("date")
+    dated, paid = F.col("date"), F.col("payment_date")
+    rows = invoices.where((dated >= start) & (~F.col("paid") | (paid >= start)))
+    month, paid_month = F.trunc(dated, "MM"), F.when(F.col("paid"), F.trunc(paid, "MM"))
+    value, day = F.col("value"), F.unix_date(dated)
+    none = F.lit(0).cast("decimal(38,2)")
+
+    def event(at: Column, paid_value: Column, paid_days: Column, open_value: Column, open_days: Column) -> Column:
+        amounts = zip(("paid_value", "paid_sum", "opened", "opened_sum"), (paid_value, paid_days, open_value, open_days))
+        return F.struct(at.alias("month"), *(a.cast("decimal(38,2)").alias(n) for n, a in amounts))
+
+    waits = F.coalesce(paid_month > month, F.lit(True))  # pending at the end of the month it is dated
+    opening = event(month, none, none, F.when(waits, value).otherwise(none), F.when(waits, value * day).otherwise(none))
+    closing = event(paid_month, value, value * F.datediff(paid, dated), F.when(waits, -value).otherwise(none), F.when(waits, -value * day).otherwise(none))
+    events = rows.select("location_id", F.explode(F.array_compact(F.array(opening, F.when(F.col("paid"), closing)))).alias("e")).select("location_id", "e.*")
+    months = events.groupBy("location_id", "month").agg(*(F.sum(c).alias(c) for c in events.columns[2:]))
+    so_far = Window.partitionBy("location_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+    months = months.withColumns({"pending": F.sum("opened").over(so_far), "since": F.sum("opened_sum").over(so_far)})
+    pending_sum = F.col("pending") * F.unix_date(F.last_day("month")) - F.col("since")
+
+    def mean(total: Column, weight: Column) -> Column:
+        return F.when(weight != 0, total.cast("double") / weight.cast("double"))
+
+    return months.select(
+        "location_id", "month",
+        F.col("paid_value").cast(MONEY).alias("paid_value"), mean(F.col("paid_sum"), F.col("paid_value")).alias("paid_days"),
+        F.col("pending").cast(MONEY).alias("pending_value"), mean(pending_sum, F.col("pending")).alias("pending_days"),
+        mean(F.col("paid_sum") + pending_sum, F.col("paid_value") + F.col("pending")).alias("average_days"),
+    )
+
+
 def distinct_providers_approx(invoices: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct suppliers per organization and year."""
     return invoices.where(F.col("provider_id").isNotNull()).groupBy(

@@ -20,8 +20,10 @@ from civicledger.operators import categories as cats
 from civicledger.operators import ledger as lg
 from civicledger.lookups import AREA_COLUMNS
 from civicledger.operators.merge import upsert
+from civicledger.plans.file_jobs import ledger_rows_of
 from civicledger.session import cut_lineage, read_table, store_path
 from civicledger.sources import sinks
+from civicledger.sources.files import read_csv_lines
 
 STORED_LINES_SCHEMA = StructType(
     [
@@ -175,22 +177,26 @@ def _validate_lines(staged: DataFrame) -> None:
 
 
 def run_budget_phases(spark: SparkSession, tables: str, phases: tuple[str, ...]) -> DataFrame:
-    """Compute, validate and store the lines of some phases, with rejects and a JSON export.
+    """Compute and store the lines of some phases from the landed tables; see `store_budget`."""
+    tables_read = (read_table(spark, tables, t) for t in ("ledger_rows", "population", "places"))
+    return store_budget(*tables_read, phases, store_path(spark, "budgets", tables))
+
+
+def store_budget(ledger: DataFrame, population: DataFrame, places: DataFrame, phases: tuple[str, ...], root: str) -> DataFrame:
+    """Compute, validate and store the lines of some phases under `root`, with rejects and a JSON export.
 
     Without any population row the job stops before it changes anything: no
     line could be kept. The new lines are staged and validated first; then every
     (organization, year, phase) slice of the input is replaced, including slices
     that end up empty. Returns the staged new lines.
     """
-    root = store_path(spark, "budgets", tables)
-    if read_table(spark, tables, "population").isEmpty():
+    if population.isEmpty():
         raise ValueError("the population table is empty; stored budget lines are left as they are")
-    ledger = _ledger(spark, tables)
-    lines = all_stored_lines(spark, tables, phases)
+    lines = lines_from_ledger(ledger, population, places, phases)
     staged = sinks.replace_slices(
         lines, f"{root}/budget_lines", SLICE_KEYS, _input_slices(ledger, phases), validate=_validate_lines
     )
-    rejects = cut_lineage(lg.ledger_rejects(ledger, read_table(spark, tables, "population"), phases))
+    rejects = cut_lineage(lg.ledger_rejects(ledger, population, phases))
     for phase in phases:  # a phase without rejects gets an empty folder, so old ones never stay
         rejects.where(F.col("phase") == phase).drop("phase").write.mode("overwrite").parquet(f"{root}/ledger_rejects/phase={phase}")
     tag = "_".join(phases)
@@ -213,6 +219,21 @@ def updated_budget(spark: SparkSession, tables: str) -> DataFrame:
     return run_budget_phases(spark, tables, ("updated",))
 
 
+def budget_from_files(spark: SparkSession, folder: str, tables: str) -> DataFrame:
+    """Whole budget job from a folder of ledger CSV files, named pressupost_<organization>_<year>.csv.
+
+    `tables` holds population and places. Files are checked and parsed once; the
+    problems found in them and the lines that can't be loaded are stored beside
+    the budget lines, whose slices are replaced as in `budget_refresh`."""
+    root = store_path(spark, "file_budgets", folder)
+    rows, rejects, problems = ledger_rows_of(read_csv_lines(spark, folder))
+    problems.write.mode("overwrite").parquet(f"{root}/ledger_file_problems")
+    rejects.write.mode("overwrite").parquet(f"{root}/ledger_file_rejects")
+    ledger = cut_lineage(rows.withColumnRenamed("line_no", "line_id"))
+    store_budget(ledger, read_table(spark, tables, "population"), read_table(spark, tables, "places"), lg.PHASES, root)
+    return read_lines_at(spark, f"{root}/budget_lines")
+
+
 def read_budget_lines(spark: SparkSession, tables: str) -> DataFrame:
     root = store_path(spark, "budgets", tables)
     return sinks.read_stored(spark, f"{root}/budget_lines", STORED_LINES_SCHEMA).select(*bl.STORED_LINE_COLUMNS)
@@ -268,6 +289,11 @@ def annual_budget(spark: SparkSession, tables: str) -> DataFrame:
     return reports.annual_budget(all_stored_lines(spark, tables))
 
 
+def budget_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Level-1 totals of the economic, functional and custom trees of every budget, and the gaps between them."""
+    return reports.budget_reconciliation(all_stored_lines(spark, tables, cross=False))
+
+
 def execution_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Executed share of the updated budget per line."""
     return reports.execution_rate(reports.annual_budget(all_stored_lines(spark, tables, cross=False)))

@@ -124,7 +124,7 @@ def project_status_history(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_table_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of table-valued fields with configured columns, term ids and ISO dates."""
-    overlaid, fields = _overlaid(spark, tables), _fields(spark, tables)
+    overlaid, fields = cut_lineage(_overlaid(spark, tables)), _fields(spark, tables)
     terms = fv.with_new_terms(_terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
     return fv.table_fields(overlaid, fields, terms)
 
@@ -138,14 +138,14 @@ def project_dates(spark: SparkSession, tables: str) -> DataFrame:
 
 def project_field_values(spark: SparkSession, tables: str) -> DataFrame:
     """Every mapped field of every project as a typed portal value."""
-    overlaid = _overlaid(spark, tables)
+    overlaid = cut_lineage(_overlaid(spark, tables))  # documents are read and parsed once
     fields = _fields(spark, tables)
     return fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
 
 
 def project_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One portal JSON document per project."""
-    overlaid = _overlaid(spark, tables)
+    overlaid = cut_lineage(_overlaid(spark, tables))
     fields = _fields(spark, tables)
     values = fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
     links, _ = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
@@ -199,5 +199,16 @@ def sync_investment_projects(spark: SparkSession, tables: str) -> DataFrame:
     return actions
 
 
+def multi_source_sync(spark: SparkSession, tables: str) -> DataFrame:
+    """Insert, update or delete per project code, from the current index and the documents of the old layout."""
+    old = read_table(spark, tables, "project_details").where("layout = 'old'")
+    legacy = F.try_variant_get(F.try_parse_json("body"), "$.items[0].detallobre2[0].codi", "string")
+    sources = {
+        "current": read_table(spark, tables, "project_index").select(F.col("codi").alias("external_id")),
+        "legacy": old.select(legacy.alias("external_id")),
+    }
+    return inv.sync_decisions(sources, read_table(spark, tables, "portal_projects"))
+
+
 def investment_amounts_by_service(spark: SparkSession, tables: str) -> DataFrame:
     return inv.amounts_by_service(_index_latest(spark, tables))

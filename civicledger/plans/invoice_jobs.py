@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from civicledger.operators import invoices as inv
-from civicledger.session import read_table, store_path
+from civicledger.session import cut_lineage, read_table, store_path
+from civicledger.sources import landed_csv as lc
 from civicledger.sources import sinks
+from civicledger.sources.files import read_csv_records
 
 INVOICE_SCHEMA = StructType(
     [
@@ -52,13 +54,16 @@ def _validate_invoices(staged: DataFrame) -> None:
 
 
 def supplier_invoices(spark: SparkSession, tables: str) -> DataFrame:
-    """Whole invoice job: clean, validate, replace each organization's stored
-    invoices, write rejects and the load report, export JSON."""
-    root = store_path(spark, "invoices", tables)
-    raw = _raw(spark, tables)
+    """Whole invoice job over the landed invoice rows; see `store_invoices`."""
+    return store_invoices(_raw(spark, tables), read_table(spark, tables, "places"), store_path(spark, "invoices", tables))
+
+
+def store_invoices(raw: DataFrame, places: DataFrame, root: str) -> DataFrame:
+    """Clean and validate invoice rows, replace each organization's invoices stored
+    under `root`, write rejects and the load report, export JSON."""
     organizations = raw.select(F.col("organization_id").alias("location_id")).distinct()
     staged = sinks.replace_slices(
-        invoices(spark, tables), f"{root}/invoices", ["location_id"], organizations, validate=_validate_invoices
+        inv.clean_invoices(raw, places), f"{root}/invoices", ["location_id"], organizations, validate=_validate_invoices
     )
     inv.invoice_rejects(raw).write.mode("overwrite").parquet(f"{root}/invoice_rejects")
     inv.load_report(raw).write.mode("overwrite").parquet(f"{root}/load_report")
@@ -66,6 +71,29 @@ def supplier_invoices(spark: SparkSession, tables: str) -> DataFrame:
     return staged.select(*inv.INVOICE_COLUMNS)
 
 
+def invoices_from_files(spark: SparkSession, folder: str, tables: str) -> DataFrame:
+    """Whole invoice job from a folder of CSV files, named factures_<organization>.csv.
+
+    Quoted values may hold line feeds and are kept as written; an empty value in
+    quotes is empty text, one without is null. `tables` holds places. Problems
+    of the files and records that can't be loaded are stored beside the invoices.
+    Returns them with record_no, the place of the record after the header."""
+    root = store_path(spark, "file_invoices", folder)
+    records = lc.files_named(read_csv_records(spark, folder), "factures")
+    parsed = lc.parsed(records, quoted_empty=True)
+    rows, rejects = lc.bind_columns(parsed, inv.RAW_COLUMNS)
+    lc.format_problems(parsed).write.mode("overwrite").parquet(f"{root}/file_problems")
+    rejects.write.mode("overwrite").parquet(f"{root}/file_rejects")
+    raw = cut_lineage(lc.files_named(rows, "factures").select((F.col("line_no") - 1).alias("row_id"), "organization_id", *inv.RAW_COLUMNS))
+    invoices = store_invoices(raw, read_table(spark, tables, "places"), root).withColumnRenamed("row_id", "record_no")
+    return invoices.select("location_id", "record_no", *(c for c in inv.INVOICE_COLUMNS if c not in ("location_id", "row_id")))
+
+
+def average_payment_period(spark: SparkSession, tables: str) -> DataFrame:
+    """Average days that suppliers wait for their money, per organization and month."""
+    return inv.average_payment_period(_facts(spark, tables))
+
+
 def invoice_load_report(spark: SparkSession, tables: str) -> DataFrame:
     """Rows read, transformed, skipped and rejected per organization."""
     return inv.load_report(_raw(spark, tables))

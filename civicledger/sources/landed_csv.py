@@ -34,25 +34,25 @@ def is_well_formed(text: Column) -> Column:
     return F.coalesce(text.rlike(_LINE), F.lit(False))
 
 
-def split_fields(text: Column) -> Column:
-    """Fields of a well-formed line, unquoted; empty fields become null."""
+def split_fields(text: Column, quoted_empty: bool = False) -> Column:
+    """Fields of a well-formed line, unquoted; empty fields become null, with `quoted_empty` only those without quotes."""
     raw_fields = F.regexp_extract_all(text, F.lit(_FIELD_AT), F.lit(1))
 
     def unquote(f: Column) -> Column:
         body = F.when(
             f.startswith('"'), F.regexp_replace(F.regexp_extract(f, r'(?s)^"(.*)"$', 1), '""', '"')
         ).otherwise(f)
-        return F.when(body != "", body)
+        return F.when((f != "") if quoted_empty else (body != ""), body)
 
     return F.transform(raw_fields, unquote)
 
 
-def parsed(lines: DataFrame, text_col: str = "text") -> DataFrame:
+def parsed(lines: DataFrame, text_col: str = "text", quoted_empty: bool = False) -> DataFrame:
     """Add `ok` (well formed), `fields` (array, null when not well formed) and `n_fields`."""
     text = F.col(text_col)
     ok = is_well_formed(text)
     return lines.withColumn("ok", ok).withColumn(
-        "fields", F.when(ok, split_fields(text))
+        "fields", F.when(ok, split_fields(text, quoted_empty))
     ).withColumn("n_fields", F.size("fields").cast("int"))
 
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from civicledger.operators import investment_fields as fv
 from civicledger.operators import investments as inv
 
@@ -180,3 +183,23 @@ def test_documents_are_written_over_a_template(spark):
     assert row.document.count('"estat"') == row.document.count('"gallery"') == 1
     [row] = fv.project_documents(values, core, links).collect()
     assert json.loads(row.document) == {"data": {"attributes": own}}
+
+
+def test_index_texts_with_unusual_line_ends_are_kept(spark):
+    records = spark.createDataFrame([(1, "1-new.json", '{"codi": "a"}')], "project_id long, file_name string, body string")
+    records = records.select("project_id", "file_name", F.from_json("body", "map<string,variant>").alias("record"))
+    index = spark.createDataFrame([(1, "x y\u0085\n")], "id long, element string")
+    found = {r.source_key: r.value_json for r in inv.source_values(inv.overlay_index(records, index, ["element"])).collect()}
+    assert json.loads(found["element"]) == "x y\u0085\n"
+
+
+def test_sync_decisions_from_several_lists(spark):
+    codes = lambda *c: spark.createDataFrame([(x,) for x in c], "external_id string")
+    lists = {"new": codes("a", "a", None, "b "), "old": codes("c", "b"), "none": codes()}
+    found = {tuple(r) for r in inv.sync_decisions(lists, codes("a", "a", "c", "d", None, "b")).collect()}
+    assert found == {
+        ("a", True, False, False, 2, "update"), ("b ", True, False, False, 0, "insert"), ("b", False, True, False, 1, "update"),
+        ("c", False, True, False, 1, "update"), ("d", False, False, False, 1, "delete"), (None, False, False, False, 1, "delete"),
+    }
+    with pytest.raises(ValueError, match="empty"):
+        inv.sync_decisions({"new": codes(None)}, codes("a"))
