@@ -88,7 +88,7 @@ def _rows_of(lines: DataFrame, prefix: str, columns: list[str], with_year: bool)
 
 
 def register_dataset(spark: SparkSession, root: str, table_name: str, name: str, slug: str) -> None:
-    """Record a published table in the dataset catalogue (name, slug, table, path)."""
+    """Record a published table in the dataset catalogue (name, slug, table, path). `sinks.read_snapshot` reads it at its path."""
     path = f"{root}/datasets/{table_name}"
     catalogue_path = f"{root}/datasets_catalogue"
     entry = spark.createDataFrame([(table_name, name, slug, path)], CATALOGUE_SCHEMA)
@@ -97,7 +97,7 @@ def register_dataset(spark: SparkSession, root: str, table_name: str, name: str,
 
 
 def cost_history(spark: SparkSession, tables: str) -> DataFrame:
-    """The service-cost files of all years as one named table, which replaces the last one."""
+    """The service-cost files of all years as the next version of one named table."""
     root = store_path(spark, "files", tables)
     path = f"{root}/datasets/costos"
     rows, rejects = _named_rows(spark, tables, "costos", COST_COLUMNS, with_year=True)
@@ -105,9 +105,9 @@ def cost_history(spark: SparkSession, tables: str) -> DataFrame:
     problems.write.mode("overwrite").parquet(f"{root}/costos_problems")
     rejects.write.mode("overwrite").parquet(f"{root}/costos_rejects")
     cols = ["file_name", "line_no", "organization_id", *COST_COLUMNS]
-    rows.select(*cols).write.mode("overwrite").parquet(path)
+    published = sinks.write_snapshot(rows.select(*cols), path)
     register_dataset(spark, root, "costos", "Costos dels serveis", "costos-serveis")
-    return spark.read.parquet(path).select(*cols)
+    return published
 
 
 def load_cost_files(lines: DataFrame, store: str) -> DataFrame:
@@ -123,10 +123,9 @@ def _debt_table(spark: SparkSession, tables: str, prefix: str) -> DataFrame:
     problems.write.mode("overwrite").parquet(f"{root}/{table}_problems")
     rejects.write.mode("overwrite").parquet(f"{root}/{table}_rejects")
     cols = ["file_name", "line_no", "organization_id", *columns]
-    out = rows.select(*cols)
-    out.write.mode("overwrite").parquet(f"{root}/datasets/{table}")
+    published = sinks.write_snapshot(rows.select(*cols), f"{root}/datasets/{table}")
     register_dataset(spark, root, table, table.replace("_", " "), table.replace("_", "-"))
-    return spark.read.parquet(f"{root}/datasets/{table}").select(*cols)
+    return published
 
 
 def debt_total_table(spark: SparkSession, tables: str) -> DataFrame:
