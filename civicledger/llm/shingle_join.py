@@ -12,7 +12,7 @@ Documents that meet, directly or through others, form a circle. A circle small
 enough for one tree goes into one. In larger ones, each document first goes to
 the meeting that most others attend, which joins most of a group of near copies
 at little cost. Then only meetings that still hold several components are looked
-at in full, without the members whose small sketches rule out all others. Trees hold a bounded number of shingles, or a few documents if these
+at in full: small sketches rule out most pairs, and the rest form circles anew. Trees hold a bounded number of shingles, or a few documents if these
 are very long; larger meetings are cut into parts, each pair of which makes a tree.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from civicledger.llm.components import components
 from civicledger.llm.near_duplicates import shingle_sets
-from civicledger.llm.signature_trees import may_be_linked, similar_links, sketches
+from civicledger.llm.signature_trees import plausible_links, similar_links, sketches
 from civicledger.llm.text_batch import TextBytes, map_texts, mix
 from civicledger.session import cut_lineage
 
@@ -99,22 +99,24 @@ def _sets(text: TextBytes) -> dict[str, pa.Array]:
     return {"shingles": lists(shingles, offsets), "sketch": lists(bits, begins)}
 
 
+def _named(links: list[tuple[int, int]], table: pa.Table) -> pa.Table:
+    """Links between rows of a table as pairs of their ids."""
+    ids, pairs = table["id"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
 def _links_in_tree(table: pa.Table) -> pa.Table:
     """Links between documents (id, root, shingles) of one tree."""
-    ids = table["id"].to_numpy()
     sets = table["shingles"].combine_chunks()
     offsets = np.concatenate([[0], np.cumsum(np.asarray(sets.value_lengths()), dtype=np.int64)])
-    links = similar_links(np.asarray(sets.flatten()).view(np.uint64), offsets, table["root"].to_numpy(), SIMILAR_PERCENT)
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+    return _named(similar_links(np.asarray(sets.flatten()).view(np.uint64), offsets, table["root"].to_numpy(), SIMILAR_PERCENT), table)
 
 
 def _plausible(table: pa.Table) -> pa.Table:
-    """Members (meeting, id, root, n, sketch) of one tree that may be linked with another."""
+    """Links that join the members (id, root, n, sketch) of one tree that may be similar."""
     column = table["sketch"].combine_chunks()
     sketch = np.split(np.asarray(column.flatten()).view(np.uint64), np.cumsum(np.asarray(column.value_lengths()))[:-1])
-    found = may_be_linked(sketch, table["n"].to_numpy(), table["root"].to_numpy(), SIMILAR_PERCENT)
-    return table.select(["meeting", "id", "n", "root"]).filter(pa.array(found))
+    return _named(plausible_links(sketch, table["n"].to_numpy(), table["root"].to_numpy(), SIMILAR_PERCENT), table)
 
 
 def _dealt(members: DataFrame, every_pair: bool) -> DataFrame:
@@ -157,16 +159,33 @@ def _meetings(first: DataFrame, heads: DataFrame) -> DataFrame:
     return cut_lineage(members.join(kept.select("meeting", F.col("w0").alias("size"), F.col("w1").alias("first")), "meeting"))
 
 
+def _circles(links: DataFrame) -> DataFrame:
+    """The circle of each linked document: id and meeting, the smallest id in it."""
+    roots = cut_lineage(components(links))
+    return roots.union(roots.select("root", "root").distinct()).toDF("id", "meeting")
+
+
+def _large(guests: DataFrame) -> DataFrame:
+    """Circles (meeting) too large for one tree."""
+    return guests.groupBy("meeting").agg(F.sum("n").alias("weight")).where(F.col("weight") > TREE_SHINGLES).select("meeting")
+
+
 def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between the members (meeting, size, id, n) of all meetings, in two steps."""
+    """Links between the members (meeting, size, id, n) of all meetings, in two steps.
+
+    For the second, documents that sketches don't rule out form circles anew."""
     largest = members.groupBy("id", "n").agg(F.max(F.struct("size", "meeting"))["meeting"].alias("meeting"))
     links = cut_lineage(_links(largest.withColumn("root", F.col("id")), sets, every_pair=False))
     roots = components(links).withColumnRenamed("node", "id")
     placed = cut_lineage(members.select("meeting", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     several = placed.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
     dealt = _dealt(placed.join(several, "meeting"), every_pair=True).join(sets.select("id", "sketch"), "id")
-    left = dealt.groupBy(*TREE).applyInArrow(_plausible, "meeting long, id long, n long, root long").distinct()
-    return links.union(_links(cut_lineage(left), sets, every_pair=True))
+    circles = _circles(cut_lineage(dealt.groupBy(*TREE).applyInArrow(_plausible, "a long, b long")))
+    guests = cut_lineage(placed.select("id", "n", "root").distinct().join(circles, "id"))
+    large = _large(guests)
+    crowd = placed.join(several, "meeting").join(guests.join(large, "meeting").select("id"), "id", "left_semi")
+    together = guests.join(large, "meeting", "left_anti").select("meeting", "id", "n", "root").union(crowd.select("meeting", "id", "n", "root"))
+    return links.union(_links(cut_lineage(together), sets, every_pair=True))
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,11 +204,10 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     classes = cut_lineage(described.where("n_shingles > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class_id")))
     first = cut_lineage(map_texts(rows, _first_shingles(frequency_classes(described)), "set_1 long, meetings array<long>", carry=["id"]))
     members = _meetings(first, classes.select(F.col("class_id").alias("id"), F.col("n_shingles").alias("n")))
-    circles = components(members.select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "id")
-    guests = members.select("id", "n").distinct().join(circles, "id", "left").select("id", "n", F.coalesce("root", "id").alias("meeting"))
-    guests = cut_lineage(guests)
+    circles = _circles(members.select(F.col("id").alias("a"), F.col("first").alias("b")))
+    guests = cut_lineage(members.select("id", "n").distinct().join(circles, "id"))
     sets = cut_lineage(map_texts(rows.join(guests, "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>, sketch array<long>", carry=["id"]))
-    large = guests.groupBy("meeting").agg(F.sum("n").alias("weight")).where(F.col("weight") > TREE_SHINGLES).select("meeting")
+    large = _large(guests)
     links = cut_lineage(_links(guests.join(large, "meeting", "left_anti").withColumn("root", F.col("id")), sets, every_pair=True))
     crowd = members.join(guests.join(large, "meeting").select("id"), "id")
     if not crowd.isEmpty():

@@ -141,12 +141,12 @@ def sketches(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return bits.view(np.uint64), begins
 
 
-def may_be_linked(sketch: list[np.ndarray], sizes: np.ndarray, root: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets have one of another component that their sketches don't rule out.
+def plausible_links(sketch: list[np.ndarray], sizes: np.ndarray, root: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links (i, j) that join all sets of different components whose sketches don't rule out that they are similar.
 
     A bit that one set has and the other lacks stands for a value that they don't share."""
     widths = np.array([len(s) for s in sketch])
-    found = np.zeros(len(sizes), bool)
+    joined, links = np.arange(len(sizes)), []
     for width in np.unique(widths):
         own, half = np.flatnonzero(widths == width), np.flatnonzero(widths * 2 == width)
         rows = np.concatenate([own, half])  # sizes of similar sets differ by less than a factor of two
@@ -155,6 +155,8 @@ def may_be_linked(sketch: list[np.ndarray], sizes: np.ndarray, root: np.ndarray,
             alone = np.bitwise_count(bits[k] & ~bits).sum(1, dtype=np.int64)
             shared = np.minimum(sizes[i] - alone, sizes[rows])
             near = (shared * (100 + percent) >= percent * (sizes[i] + sizes[rows])) & (root[rows] != root[i])
-            found[i] |= near.any()
-            found[rows[near]] = True
-    return found
+            for j in rows[near & (joined[rows] != joined[i])]:
+                if joined[j] != joined[i]:
+                    links.append((int(i), int(j)))
+                    joined[joined == joined[j]] = joined[i]
+    return links

@@ -6,7 +6,7 @@ from test_near_duplicates import by_brute_force, made_texts
 
 from civicledger.llm import shingle_join
 from civicledger.llm.shingle_join import similar_documents
-from civicledger.llm.signature_trees import may_be_linked, similar_links, sketches
+from civicledger.llm.signature_trees import plausible_links, similar_links, sketches
 
 
 def found_groups(docs):
@@ -60,8 +60,10 @@ def test_trees_lose_no_link():
         found = similar_links(values, np.concatenate([[0], np.cumsum([len(s) for s in sets])]), root, 80)
         ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
         bits, begins = sketches(values, ends)
-        plausible = may_be_linked([bits[a:b] for a, b in zip(begins, begins[1:])], np.diff(ends), root, 80)
+        full = np.flatnonzero(np.diff(ends))
+        plausible = plausible_links([bits[begins[i] : begins[i + 1]] for i in full], np.diff(ends)[full], root[full], 80)
+        circle = dict(zip(full.tolist(), components_of(range(len(full)), plausible)))
         pairs = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
         assert components_of(root, found) == components_of(root, pairs)
-        assert all(plausible[i] and plausible[j] for i, j in pairs if root[i] != root[j])
+        assert all(circle[i] == circle[j] for i, j in pairs if root[i] != root[j])
         assert len(found) == len(set(root)) - len(set(components_of(root, pairs)))
