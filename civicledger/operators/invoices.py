@@ -306,3 +306,35 @@ def duplicate_invoice_rows(raw: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("row_id")).alias("row_ids"),
     )
     return groups.where(F.col("copies") >= 2).select("first_row_id", "organization_id", "copies", "row_ids")
+
+
+def supplier_register(invoices: DataFrame) -> DataFrame:
+    """One row per supplier over all organizations, whatever the spelling of its name or the case of its tax id.
+
+    An invoice without a tax id belongs to the supplier whose invoices carry its
+    name, if that name goes with exactly one tax id; otherwise it belongs to a
+    supplier without tax id of that name. Different tax ids are never joined.
+    Invoices are first added up per spelling and organization, so no later step
+    works on single invoices, however many a supplier has.
+    """
+    named = lambda c: F.when(F.col(c) != "", F.col(c))
+    spellings = invoices.select(
+        "location_id", "value", F.upper(named("provider_id")).alias("own_id"), named("provider_name").alias("name")
+    ).groupBy("own_id", "name", "location_id").agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+    spellings = spellings.withColumn("upper_name", F.upper("name"))
+    owners = spellings.where("own_id is not null and upper_name is not null").groupBy("upper_name").agg(
+        F.min("own_id").alias("owner_id"), F.max("own_id").alias("other_id")
+    ).where("owner_id = other_id").drop("other_id")
+    filled = spellings.join(owners, "upper_name", "left").withColumn("tax_id", F.coalesce("own_id", "owner_id"))
+    supplier = ["tax_id", "unidentified"]
+    rows = filled.withColumn("unidentified", F.when(F.col("tax_id").isNull(), F.col("upper_name")))
+    uses = F.sum("n").over(Window.partitionBy(*supplier, "name"))
+    most_used = F.min(F.when(F.col("name").isNotNull(), F.struct((-F.col("uses")).alias("uses"), "name")))
+    return rows.withColumn("uses", uses).groupBy(*supplier).agg(
+        most_used.getField("name").alias("name"),
+        F.count_distinct("upper_name").alias("names"),
+        F.count_distinct("location_id").alias("organizations"),
+        F.sum("n").alias("invoices"),
+        F.coalesce(F.sum(F.when(F.col("own_id").isNull() & F.col("tax_id").isNotNull(), F.col("n"))), F.lit(0)).alias("filled_invoices"),
+        F.sum("total").cast(MONEY).alias("total_value"),
+    ).drop("unidentified")

@@ -135,3 +135,8 @@ def invoice_value_quantiles_approx(spark: SparkSession, tables: str) -> DataFram
 
 def duplicate_invoice_rows(spark: SparkSession, tables: str) -> DataFrame:
     return inv.duplicate_invoice_rows(_raw(spark, tables))
+
+
+def supplier_register(spark: SparkSession, tables: str) -> DataFrame:
+    """One register of the suppliers of all organizations, with missing tax ids filled in by name."""
+    return inv.supplier_register(_facts(spark, tables))

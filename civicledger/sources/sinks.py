@@ -14,26 +14,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from civicledger.session import cut_lineage
 
-# Characters Spark escapes in partition folder names.
-_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _escape(value: object) -> str:
-    text = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 0x20 else ch for ch in text)
-
-
-def slice_folder(table_path: str, keys: Sequence[str], values: Sequence[object]) -> str:
-    return table_path + "".join(f"/{k}={_escape(v)}" for k, v in zip(keys, values))
+# Marks the one row that stands in a cleared slice; rows of data have no value in this column.
+_CLEARED = "_cleared"
 
 
 def read_stored(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
     """Read a stored table with its declared schema (partition values keep their text)."""
-    return spark.read.schema(schema).parquet(table_path)
+    marked = StructType([*schema.fields, StructField(_CLEARED, BooleanType())])
+    return spark.read.schema(marked).parquet(table_path).where(F.col(_CLEARED).isNull()).drop(_CLEARED)
 
 
 def table_exists(spark: SparkSession, table_path: str) -> bool:
@@ -53,7 +45,8 @@ def replace_slices(
     """Replace whole slices of a stored table.
 
     `slices` lists the slice keys being replaced, including slices whose new
-    data is empty: those are cleared. Slices not listed are left untouched.
+    data is empty: those are cleared, all in one write, which leaves a marker row
+    in each that `read_stored` passes over. Slices not listed are left untouched.
     `validate(staged)` may raise to stop before anything is written. Returns the
     staged new rows.
     """
@@ -68,19 +61,14 @@ def replace_slices(
         null_key = null_key | F.col(k).isNull()
     if not staged.where(null_key).isEmpty():
         raise ValueError(f"new rows with a null slice key {keys}")
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(table_path)
-    )
-    # Dynamic overwrite leaves a slice alone when it has no new rows; clear those explicitly.
-    emptied = slices.select(*keys).distinct().join(staged.select(*keys).distinct(), list(keys), "left_anti")
-    empty = spark.createDataFrame([], staged.drop(*keys).schema)
-    for row in emptied.toLocalIterator():
-        folder = slice_folder(table_path, keys, [row[k] for k in keys])
-        if table_exists(spark, folder):
-            empty.write.mode("overwrite").parquet(folder)
+    keep_others = {"mode": "overwrite", "partitionBy": list(keys), "partitionOverwriteMode": "dynamic"}
+    staged.write.save(table_path, "parquet", **keep_others)
+    # Dynamic overwrite leaves a slice alone when it has no new rows, so stored slices that end up empty get a marker.
+    stored = spark.read.schema(staged.select(*keys).schema).parquet(table_path).distinct()  # reads no data columns
+    gone = slices.select(*keys).distinct().join(staged.select(*keys).distinct(), list(keys), "left_anti")
+    emptied = cut_lineage(stored.join(gone, list(keys), "left_semi").withColumn(_CLEARED, F.lit(True)))
+    if not emptied.isEmpty():
+        emptied.write.save(table_path, "parquet", **keep_others)
     return staged
 
 

@@ -90,3 +90,22 @@ def test_identical_row_ordinals_across_chunks(spark):
         for pos, rid in enumerate(sorted(i for i, k in rows if k == key), start=1):
             expected[rid] = pos
     assert got == expected
+
+
+def test_supplier_register_joins_spellings_and_fills_tax_ids(spark):
+    # Made-up suppliers.
+    rows = [
+        ("A", "b1", "Obres U", 1), ("B", "B1", "OBRES U", 2), ("B", "B1", "Obres U", 4), ("C", None, "obres u", 8),
+        ("A", "B2", "Comuna", 1), ("A", "B3", "Comuna", 1), ("A", "", "Comuna", 16), ("B", None, "comuna", 16),
+        ("A", None, None, 5), ("B", "", "", 6), ("A", "B4", None, 7),
+    ]
+    facts = spark.createDataFrame(rows, "location_id string, provider_id string, provider_name string, value int")
+    got = {tuple(r)[:2]: tuple(r)[2:6] + (int(r.total_value),) for r in inv.supplier_register(facts).collect()}
+    assert got == {
+        ("B1", "Obres U"): (1, 3, 4, 1, 15),
+        ("B2", "Comuna"): (1, 1, 1, 0, 1),
+        ("B3", "Comuna"): (1, 1, 1, 0, 1),
+        (None, "Comuna"): (1, 2, 2, 0, 32),
+        (None, None): (0, 2, 2, 0, 11),
+        ("B4", None): (0, 1, 1, 0, 7),
+    }

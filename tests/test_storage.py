@@ -35,6 +35,25 @@ def test_replace_slices_clears_empty_and_keeps_others(spark):
     assert _read(spark, path) == expected
 
 
+def test_emptied_slices_are_cleared_in_one_write(spark):
+    path = os.path.join(tempfile.mkdtemp(), "lines")
+    keys = ["org", "year", "phase"]
+    old = spark.range(60).selectExpr("concat('o: ', id) org", "2024 year", "'planned' phase", "cast(id as int) v")
+    slices = old.select(*keys)
+    sinks.replace_slices(old, path, keys, slices)
+    new = old.where("v = 7")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("clear", "clear all slices but one")
+    sinks.replace_slices(new, path, keys, slices.unionByName(slices.withColumn("year", F.lit(2030))))
+    jobs = len(tracker.getJobIdsForGroup("clear"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 30, "the number of jobs must not grow with the emptied slices"
+    assert _read(spark, path) == [("o: 7", 2024, "planned", 7)]
+    assert not [d for d in os.listdir(path + "/org=o%3A 3") if "2030" in d], "slices that never held rows get no folder"
+    sinks.replace_slices(old, path, keys, slices)
+    assert len(_read(spark, path)) == 60
+
+
 def test_replace_slices_validates_before_writing(spark):
     path = os.path.join(tempfile.mkdtemp(), "lines")
     keys = ["org", "year", "phase"]
