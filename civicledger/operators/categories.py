@@ -43,7 +43,7 @@ def category_labels(ledger: DataFrame, columns: Sequence[str] = CATEGORY_LABEL_C
 
 
 def seed_categories(organizations: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
-    """The top-group dictionary for both kinds of every organization."""
+    """The top-group dictionary for both kinds of every row of `organizations`."""
     seeds = F.array(
         *(
             F.struct(F.lit(kind).alias("kind"), F.lit(code).alias("code"), F.lit(name).alias("name"))
@@ -51,24 +51,28 @@ def seed_categories(organizations: DataFrame, groups: Sequence[tuple[str, str]]
             for name, code in groups
         )
     )
-    return organizations.select("organization_id", F.inline(seeds))
+    return organizations.select("*", F.inline(seeds))
 
 
-def category_catalogue(ledger: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
+def category_catalogue(
+    ledger: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES, yearly: bool = False
+) -> DataFrame:
     """One category per (organization, kind, code).
 
     A seed code keeps its dictionary name; any other code takes the name of its
     occurrence in the latest file year, then lowest line, then column order.
+    With `yearly`, each file year has a catalogue of its own, told by `file_year`.
     """
+    year = ["file_year"] if yearly else []
     labels = category_labels(ledger).where(F.col("name").isNotNull())
-    seeds = seed_categories(ledger.select("organization_id").distinct(), groups)
+    seeds = seed_categories(ledger.select("organization_id", *year).distinct(), groups)
     candidates = labels.select(
         "organization_id", "kind", "code", "name",
         F.lit(0).alias("is_seed"), "file_year", "line_id", "column_pos",
     ).unionByName(
         seeds.select(
             "organization_id", "kind", "code", "name", F.lit(1).alias("is_seed"),
-            F.lit(None).cast("int").alias("file_year"), F.lit(None).cast("bigint").alias("line_id"),
+            (F.col("file_year") if yearly else F.lit(None).cast("int")).alias("file_year"), F.lit(None).cast("bigint").alias("line_id"),
             F.lit(None).cast("int").alias("column_pos"),
         )
     )
@@ -80,13 +84,34 @@ def category_catalogue(ledger: DataFrame, groups: Sequence[tuple[str, str]] = lo
         (-F.coalesce(F.col("line_id"), F.lit(0))).alias("l"),
         (-F.coalesce(F.col("column_pos"), F.lit(0))).alias("c"),
     )
-    best = candidates.groupBy(*CATEGORY_KEY).agg(F.max_by("name", order).alias("name"))
+    best = candidates.groupBy(*CATEGORY_KEY, *year).agg(F.max_by("name", order).alias("name"))
     return best.select(
         "organization_id",
         F.lit("custom").alias("area_name"),
         "kind",
         "code",
         F.create_map(F.lit("ca"), F.col("name"), F.lit("es"), F.col("name")).alias("custom_name_translations"),
+        *year,
+    )
+
+
+def follow_names(stored: DataFrame, fresh: DataFrame, year: int) -> DataFrame:
+    """Merge the catalogue of a year into a stored history of category names.
+
+    Both have CATEGORY_KEY and `name`; the history also has the year that
+    inserted a category, the last year that renamed it and the number of such
+    years. Categories that the year lacks stay as they are. `changed` marks the
+    rows that differ from the stored ones.
+    """
+    old, new = F.col("old.name"), F.col("new.name")
+    renamed = old.isNotNull() & new.isNotNull() & (old != new)
+    return stored.alias("old").join(fresh.alias("new"), CATEGORY_KEY, "full_outer").select(
+        *CATEGORY_KEY,
+        F.coalesce(new, old).alias("name"),
+        F.coalesce("first_year", F.lit(year)).alias("first_year"),
+        F.when(renamed, F.lit(year)).otherwise(F.col("renamed_year")).alias("renamed_year"),
+        (F.coalesce("renames", F.lit(0)) + renamed.cast("int")).alias("renames"),
+        (old.isNull() | renamed).alias("changed"),
     )
 
 

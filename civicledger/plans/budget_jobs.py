@@ -21,8 +21,9 @@ from civicledger.operators import ledger as lg
 from civicledger.lookups import AREA_COLUMNS
 from civicledger.operators.merge import upsert
 from civicledger.plans.file_jobs import ledger_rows_of
-from civicledger.session import cut_lineage, read_table, store_path
+from civicledger.session import cut_lineage, new_folder, read_table, store_path
 from civicledger.sources import sinks
+from civicledger.sources.buckets import merge_buckets, read_buckets
 from civicledger.sources.files import read_csv_lines
 
 STORED_LINES_SCHEMA = StructType(
@@ -274,6 +275,41 @@ def refresh_categories(spark: SparkSession, tables: str, catalogue_path: str) ->
     return sinks.write_snapshot(merged, catalogue_path)
 
 
+NAME_HISTORY_SCHEMA = StructType(
+    [
+        StructField("organization_id", StringType()),
+        StructField("kind", StringType()),
+        StructField("code", StringType()),
+        StructField("name", StringType()),
+        StructField("first_year", IntegerType()),
+        StructField("renamed_year", IntegerType()),
+        StructField("renames", IntegerType()),
+    ]
+)
+
+
+def merge_yearly_names(ledger: DataFrame, history_path: str, buckets: int = 32) -> DataFrame:
+    """Merge the category catalogue of each file year, oldest first, into a stored history of names.
+
+    Only the buckets of categories that a year adds or renames are written.
+    Years must come in order over all calls. Returns the history."""
+    spark = ledger.sparkSession
+    name = F.col("custom_name_translations")["ca"].alias("name")
+    catalogues = cut_lineage(cats.category_catalogue(ledger, yearly=True).select(*cats.CATEGORY_KEY, name, "file_year"))
+    for (year,) in catalogues.select("file_year").distinct().sort("file_year").collect():
+        fresh = catalogues.where(F.col("file_year") == year).drop("file_year")
+        merge_buckets(
+            history_path, NAME_HISTORY_SCHEMA, fresh, cats.CATEGORY_KEY,
+            lambda stored, new, year=year: cats.follow_names(stored, new, year), buckets,
+        )
+    return read_buckets(spark, history_path, NAME_HISTORY_SCHEMA)
+
+
+def category_name_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """When each custom category first appeared and was last renamed, from an empty history on."""
+    return merge_yearly_names(_ledger(spark, tables), new_folder(spark, "category_names"))
+
+
 def budget_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Level-1 economic totals per organization, year, phase and kind."""
     return reports.budget_totals(all_stored_lines(spark, tables, areas=("economic",), cross=False))

@@ -8,7 +8,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from civicledger.operators.merge import upsert
-from civicledger.sources import sinks
+from civicledger.plans.budget_jobs import merge_yearly_names
+from civicledger.sources import buckets, sinks
 
 SCHEMA = "org string, year int, phase string, v int"
 
@@ -117,3 +118,31 @@ def test_budget_refresh_twice_gives_the_same_table(spark, tiny_dir):
     assert first == second and len(first) > 0
     phases = {r[6] for r in first}
     assert phases == {"planned", "executed", "updated"}
+
+
+def _files(path):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names}
+
+
+def test_merge_writes_only_buckets_with_changes(spark):
+    # Made-up categories: code 1001 changes its name and back, 1002 skips a year, 1003 arrives last.
+    names = {2023: {"1001": "Parcs", "1002": "Platges"}, 2024: {"1001": "PARCS"}, 2025: {"1001": "Parcs", "1002": "Platges", "1003": "Fires"}}
+    columns = "organization_id string, file_year int, line_id long, TIPPARTIDA string, PROGRAMA string, SUBPROGRAMA string, PRJNOM string"
+    ledger = spark.createDataFrame(
+        [("A", y, i, "Despeses", f"{c}-{n}", None, None) for y, held in names.items() for i, (c, n) in enumerate(held.items())], columns
+    )
+    path = os.path.join(tempfile.mkdtemp(), "names")
+    merge_yearly_names(ledger.where("file_year = 2023"), path)
+    before = _files(path)
+    first = buckets.current_buckets(spark, path)
+    history = merge_yearly_names(ledger.where("file_year > 2023"), path)
+    got = {r.code: tuple(r)[3:] for r in history.where("kind = 'expense' and length(code) = 4").collect()}
+    assert got == {"1001": ("Parcs", 2023, 2025, 2), "1002": ("Platges", 2023, None, 0), "1003": ("Fires", 2025, None, 0)}
+    assert history.where("length(code) < 4 and (renames > 0 or first_year > 2023)").isEmpty()
+    assert before.items() <= _files(path).items(), "files of earlier merges stay as they are"
+    last = buckets.current_buckets(spark, path)
+    assert len([b for b in last if last[b] != first.get(b)]) <= 2, "only the buckets of 1001 and 1003 are written"
+
+    os.remove(os.path.join(path, "merge=3", "_SUCCESS"))  # as if the last merge had stopped halfway
+    schema = history.schema
+    assert {r.code: r.name for r in buckets.read_buckets(spark, path, schema).where("code = '1001'").collect()} == {"1001": "PARCS"}
