@@ -45,6 +45,8 @@ _SHARED = {
     "/*FUNCTIONAL_LINES*/": "functional_budget_lines",
     "/*CROSS_LINES*/": "planned_cross_lines",
     "/*ANNUAL_BUDGET*/": "annual_budget",
+    "/*BUDGET_TOTALS*/": "budget_totals",
+    "/*BUDGET_BUBBLES*/": "budget_bubbles",
     "/*PLAN_PROJECTS*/": "plan_projects",
     "/*PROJECT_RECORDS*/": "project_records",
     "/*STORED_LINES*/": "stored_budget_lines",

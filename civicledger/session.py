@@ -6,7 +6,10 @@ import atexit
 import hashlib
 import os
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,16 +55,34 @@ def new_folder(spark: SparkSession, name: str) -> str:
     """A new path in the shared work folder for data that this process needs while it runs.
 
     What is written there is deleted when the process ends, or before that by
-    `delete_folder`.
+    `delete_folder` or at the end of `staging`.
     """
     path = f"{work_dir(spark)}/civicledger/_staged/{name}-{uuid.uuid4().hex}"
     if not _made:
         atexit.register(_delete_all)
     _made[path] = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    getattr(_scope, "folders", []).append(path)
     return path
 
 
 _made: dict[str, tuple] = {}
+_scope = threading.local()
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Delete the folders that this thread got from `new_folder` or `cut_lineage` inside the block when it ends.
+
+    For steps that repeat in a long-lived session, such as batches of a stream.
+    DataFrames over these folders can't be read afterwards, so store results first."""
+    outer, _scope.folders = getattr(_scope, "folders", []), []
+    try:
+        yield
+    finally:
+        for path in _scope.folders:
+            if path in _made:
+                delete_folder(path)
+        _scope.folders = outer
 
 
 def delete_folder(path: str) -> None:

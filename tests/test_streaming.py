@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from civicledger.operators import invoices as inv
 from civicledger.plans import budget_jobs as bj
-from civicledger.session import read_table
+from civicledger.session import cut_lineage, read_table
 from civicledger.streaming.invoice_ingest import ingest_invoices
-from civicledger.streaming.ledger_corrections import OUTPUT_COLUMNS, follow_ledger
+from civicledger.streaming.ledger_corrections import OUTPUT_COLUMNS, REPORTS, follow_ledger, stored_report
 
 
 def _land(df, folder, order_col, pieces, start=0):
@@ -54,6 +54,31 @@ def test_late_ledger_rows_give_batch_lines(spark, tiny_dir):
     assert _rows(again, OUTPUT_COLUMNS) == _rows(expected, OUTPUT_COLUMNS)
 
 
+def test_reports_follow_every_batch(spark, tiny_dir):
+    work = tempfile.mkdtemp()
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    every = spark.read.parquet(os.path.join(tiny_dir, "ledger_rows.parquet"))
+    some = [r.organization_id for r in every.select("organization_id").distinct().sort("organization_id").limit(3).collect()]
+    ledger = every.where(F.col("organization_id").isin(some))
+    population, places = read_table(spark, tiny_dir, "population"), read_table(spark, tiny_dir, "places")
+    # The second batch corrects a single year, whose changes show in the bubbles of the next one.
+    late = (F.col("file_year") == 2022) & (F.col("line_id") % 2 == 0)
+    landed = ledger.where(~late)
+    for number, batch in enumerate([landed, ledger.where(late)]):
+        batch.coalesce(1).write.parquet(os.path.join(landing, f"landing_{number}"))
+        store = os.path.join(work, "store")
+        follow_ledger(spark, os.path.join(landing, "*", "*.parquet"), population, places, store, with_reports=True)
+        lines = cut_lineage(bj.lines_from_ledger(ledger if number else landed, population, places))
+        for name, report in REPORTS.items():
+            expected = report(lines)
+            assert _row_texts(stored_report(spark, store, name), expected.columns) == _row_texts(expected, expected.columns)
+
+
+def _row_texts(df, columns):
+    return sorted(map(repr, (tuple(r) for r in df.select(*columns).collect())))
+
+
 def test_invoice_stream_matches_batch_ids(spark, tiny_dir):
     work = tempfile.mkdtemp()
     landing = os.path.join(work, "landing")
