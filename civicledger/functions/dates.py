@@ -49,40 +49,26 @@ def month_token_date(
     return F.when(F.size(parts) >= 3, date_from_parts(year, month, day))
 
 
+def _matched_date(text: Column, pattern: str, ymd: str) -> Column:
+    """Date in text that fits `pattern`, whose groups `ymd` puts in the order year, month, day.
+
+    The text is used twice only, which keeps generated code small where several styles are tried."""
+    return F.when(text.rlike(pattern), F.try_to_date(F.regexp_replace(text, pattern, ymd), "yyyy-M-d"))
+
+
 def day_first_date(c: Column | str, separators: str = "/") -> Column:
     """`d/m/yyyy` text (one or two digit day and month, four digit year).
 
     Each character of `separators` is accepted, the same one on both sides.
     """
-    text = col_of(c)
-    parsed = []
-    for s in separators:
-        pat = rf"^\s*([0-9]{{1,2}})\{s}([0-9]{{1,2}})\{s}([0-9]{{4}})\s*$"
-        parsed.append(
-            F.when(
-                text.rlike(pat),
-                date_from_parts(
-                    F.regexp_extract(text, pat, 3).try_cast("int"),
-                    F.regexp_extract(text, pat, 2).try_cast("int"),
-                    F.regexp_extract(text, pat, 1).try_cast("int"),
-                ),
-            )
-        )
+    pattern = r"^\s*([0-9]{{1,2}})\{0}([0-9]{{1,2}})\{0}([0-9]{{4}})\s*$"
+    parsed = [_matched_date(col_of(c), pattern.format(s), "$3-$2-$1") for s in separators]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 
 def iso_date(c: Column | str) -> Column:
     """`yyyy-mm-dd` text."""
-    text = col_of(c)
-    pat = r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s*$"
-    return F.when(
-        text.rlike(pat),
-        date_from_parts(
-            F.regexp_extract(text, pat, 1).try_cast("int"),
-            F.regexp_extract(text, pat, 2).try_cast("int"),
-            F.regexp_extract(text, pat, 3).try_cast("int"),
-        ),
-    )
+    return _matched_date(col_of(c), r"^\s*([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\s*$", "$1-$2-$3")
 
 
 def flexible_date(c: Column | str) -> Column:

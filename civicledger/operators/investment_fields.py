@@ -125,8 +125,23 @@ def with_new_terms(terms: DataFrame, fresh_terms: DataFrame) -> DataFrame:
     return terms.select(*columns).unionByName(fresh_terms.select(*columns))
 
 
+ATTACHMENT_KEYS = {key for key, _ in lookups.ATTACHMENT_LISTS}
+
+
+def _is_plain(field: dict) -> bool:
+    """Whether a field takes its value without terms or table rows."""
+    is_table = field["field_type"] == "plugin" and field["plugin_type"] == "table"
+    return field["field_type"] != "vocabulary_options" and not is_table
+
+
+def light_records(overlaid: DataFrame, fields: list[dict]) -> DataFrame:
+    """Records without their attachments, which make up most of a document; only plain fields need these."""
+    heavy = ATTACHMENT_KEYS - {f["source_key"] for f in fields if not _is_plain(f)}
+    return overlaid.withColumn("record", F.map_filter("record", lambda k, v: ~k.isin(sorted(heavy))))
+
+
 def field_values(
-    overlaid: DataFrame, fields: list[dict], terms: DataFrame, fresh_terms: DataFrame
+    overlaid: DataFrame, fields: list[dict], terms: DataFrame, fresh_terms: DataFrame, light: DataFrame | None = None
 ) -> DataFrame:
     """Every mapped field of every project as a typed portal value (JSON text).
 
@@ -134,7 +149,10 @@ def field_values(
     list of term id texts in source order (the `nom` without a vocabulary),
     localized_string -> {"ca": text}, date -> ISO date, table -> normalized
     rows, anything else unchanged. Output: (project_id, uid, field_type, value_json).
+    `light` may give the records as `light_records` leaves them; then the whole
+    ones are read only for fields that hold attachments.
     """
+    whole, overlaid = overlaid, overlaid if light is None else light
     usable = [f for f in fields if f["uid"] not in lookups.DERIVED_FIELD_UIDS and f["source_key"]]
     single = inv.single_terms(overlaid, usable, terms)
     created = fresh_terms.select("vocabulary_id", F.col("name").alias("value"), F.col("id").alias("new_id")).where(
@@ -167,23 +185,24 @@ def field_values(
     else:
         multi_v = None
 
-    is_table = lambda f: f["field_type"] == "plugin" and f["plugin_type"] == "table"
-    other = [f for f in usable if f["field_type"] != "vocabulary_options" and not is_table(f)]
+    plain = [f for f in usable if _is_plain(f)]
+    attached = [f for f in plain if f["source_key"] in ATTACHMENT_KEYS]
     parts = [single_v] + ([multi_v] if multi_v is not None else [])
-    if other:
-        rows = inv._field_rows(overlaid, other)
-        source = F.try_variant_get("value", "$", "string")
-        text = inv.value_rules(F.col("uid"), source)
-        as_is = F.when(text.eqNullSafe(source), F.to_json("value")).when(text.isNull(), F.lit("null")).otherwise(
-            F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
-        )
-        iso = F.date_format(flexible_date(text), "yyyy-MM-dd")
+    for records, chosen in ((overlaid, [f for f in plain if f not in attached]), (whole, attached)):
+        if not chosen:
+            continue
+        # Text and date have projections of their own: repeated in every branch, they would exceed what can be compiled.
+        rows = inv._field_rows(records, chosen).withColumn("source", F.try_variant_get("value", "$", "string"))
+        rows = rows.withColumn("text", inv.value_rules(F.col("uid"), F.col("source")))
+        is_date, text = F.col("field_type") == "date", F.col("text")
+        rows = rows.withColumn("iso", F.when(is_date, F.date_format(flexible_date(text), "yyyy-MM-dd")))
+        json_text = F.regexp_extract(F.to_json(F.array(text)), r"(?s)^\[(.*)\]$", 1)
         typed = (
             F.when(F.col("field_type") == "localized_string", F.to_json(F.create_map(F.lit("ca"), text)))
-            .when((F.col("field_type") == "date") & is_blank(text), F.to_json("value"))
-            .when(F.col("field_type") == "date",
-                  F.when(iso.isNotNull(), F.concat(F.lit('"'), iso, F.lit('"'))).otherwise(F.lit("null")))
-            .otherwise(as_is)
+            .when(is_date & ~is_blank(text), F.coalesce(F.concat(F.lit('"'), "iso", F.lit('"')), F.lit("null")))
+            .when(is_date | text.eqNullSafe(F.col("source")), F.to_json("value"))
+            .when(text.isNull(), F.lit("null"))
+            .otherwise(json_text)
         )
         parts.append(rows.select("project_id", "uid", "field_type", typed.alias("value_json")))
     tables = table_fields(overlaid, usable, with_new_terms(terms, fresh_terms))
@@ -193,7 +212,7 @@ def field_values(
         "project_id", "uid", F.lit("plugin").alias("field_type"),
         F.concat(F.lit("["), F.array_join("rows", ","), F.lit("]")).alias("value_json"),
     )
-    mapped = [f for f in usable if is_table(f)]
+    mapped = _mapped_tables(usable)
     if mapped:  # a project without rows has an empty table
         every = inv._field_rows(overlaid, mapped).select("project_id", "uid", "field_type")
         parts.append(every.join(table_v.drop("field_type"), ["project_id", "uid"], "left").select(

@@ -150,15 +150,12 @@ def _field_rows(overlaid: DataFrame, fields: list[dict]) -> DataFrame:
                 F.lit(f["field_type"]).alias("field_type"),
                 F.lit(f["source_key"]).cast("string").alias("source_key"),
                 F.lit(f["vocabulary_id"]).cast("bigint").alias("vocabulary_id"),
+                F.try_element_at(F.col("record"), F.lit(f["source_key"]).cast("string")).alias("value"),
             )
             for f in fields
         )
     )
-    rows = overlaid.select("project_id", "record", F.inline(entries))
-    return rows.select(
-        "project_id", "uid", "field_type", "source_key", "vocabulary_id",
-        F.try_element_at(F.col("record"), F.col("source_key")).alias("value"),
-    )
+    return overlaid.select("project_id", F.inline(entries))  # no row carries the whole record
 
 
 def terms_by_name(terms: DataFrame) -> DataFrame:

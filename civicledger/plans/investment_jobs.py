@@ -139,15 +139,20 @@ def project_dates(spark: SparkSession, tables: str) -> DataFrame:
 def project_field_values(spark: SparkSession, tables: str) -> DataFrame:
     """Every mapped field of every project as a typed portal value."""
     overlaid = cut_lineage(_overlaid(spark, tables))  # documents are read and parsed once
-    fields = _fields(spark, tables)
-    return fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
+    return _field_values(spark, tables, overlaid, _fields(spark, tables))[0]
+
+
+def _field_values(spark: SparkSession, tables: str, overlaid: DataFrame, fields: list[dict]) -> tuple[DataFrame, DataFrame]:
+    """Typed values and the new terms that they refer to, which are found once and stored."""
+    light = cut_lineage(fv.light_records(overlaid, fields))
+    fresh = cut_lineage(_document_terms(spark, tables, light, fields))
+    return fv.field_values(overlaid, fields, _terms(spark, tables), fresh, light), fresh
 
 
 def project_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One portal JSON document per project."""
     overlaid = cut_lineage(_overlaid(spark, tables))
-    fields = _fields(spark, tables)
-    values = fv.field_values(overlaid, fields, _terms(spark, tables), _document_terms(spark, tables, overlaid, fields))
+    values, _ = _field_values(spark, tables, overlaid, _fields(spark, tables))
     links, _ = inv.attachment_links(overlaid, inv.attachments(overlaid), read_table(spark, tables, "stored_files"))
     return fv.project_documents(values, inv.core_attributes(overlaid), links)
 
@@ -159,9 +164,7 @@ def investment_projects(spark: SparkSession, tables: str) -> DataFrame:
     records, missing = _records(spark, tables)
     overlaid = cut_lineage(inv.overlay_index(records, _index_latest(spark, tables)))
     fields = _fields(spark, tables)
-    terms = _terms(spark, tables)
-    fresh = _document_terms(spark, tables, overlaid, fields)
-    values = fv.field_values(overlaid, fields, terms, fresh)
+    values, fresh = _field_values(spark, tables, overlaid, fields)
     files = inv.attachments(overlaid)
     links, unlinked = inv.attachment_links(overlaid, files, read_table(spark, tables, "stored_files"))
     dates, unmapped = inv.project_dates(overlaid, fields)

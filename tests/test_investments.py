@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from civicledger.operators import investment_fields as fv
 from civicledger.operators import investments as inv
+from civicledger.plans import investment_jobs
+from civicledger.session import cut_lineage
 
 INDEX_SCHEMA = (
     "index_pos bigint, id bigint, codi string, element string, import double, tipus string, "
@@ -203,3 +205,14 @@ def test_sync_decisions_from_several_lists(spark):
     }
     with pytest.raises(ValueError, match="empty"):
         inv.sync_decisions({"new": codes(None)}, codes("a"))
+
+
+def test_field_values_do_not_depend_on_where_attachments_are_read(spark, tiny_dir):
+    overlaid = cut_lineage(investment_jobs._overlaid(spark, tiny_dir))
+    fields, terms = investment_jobs._fields(spark, tiny_dir), investment_jobs._terms(spark, tiny_dir)
+    light = fv.light_records(overlaid, fields)
+    assert light.where("map_contains_key(record, 'imagen_principal')").isEmpty()
+    whole = fv.field_values(overlaid, fields, terms, terms.limit(0))
+    split = fv.field_values(overlaid, fields, terms, terms.limit(0), light)
+    assert whole.where("uid = 'imagen-principal' and value_json like '%content%'").count() > 0
+    assert whole.exceptAll(split).isEmpty() and split.exceptAll(whole).isEmpty()
