@@ -25,6 +25,7 @@ from civicledger.session import cut_lineage, new_folder, read_table, store_path
 from civicledger.sources import sinks
 from civicledger.sources.buckets import merge_buckets, read_buckets
 from civicledger.sources.files import read_csv_lines
+from civicledger.sources.slices import read_slices, replace_slices
 
 STORED_LINES_SCHEMA = StructType(
     [
@@ -148,11 +149,12 @@ def all_stored_lines(
 def replace_budget_slices(stored_path: str, lines: DataFrame, slices: DataFrame) -> DataFrame:
     """Replace (organization, year, phase) slices of a stored budget-line table
     with new lines; listed slices without new lines are cleared."""
-    return sinks.replace_slices(lines, stored_path, SLICE_KEYS, slices, validate=_validate_lines)
+    return replace_slices(lines, stored_path, SLICE_KEYS, slices, validate=_validate_lines)
 
 
-def read_lines_at(spark: SparkSession, stored_path: str) -> DataFrame:
-    return sinks.read_stored(spark, stored_path, STORED_LINES_SCHEMA).select(*bl.STORED_LINE_COLUMNS)
+def read_lines_at(spark: SparkSession, stored_path: str, within: DataFrame | None = None) -> DataFrame:
+    """Stored budget lines, or only those of the organizations and years in `within`."""
+    return read_slices(spark, stored_path, STORED_LINES_SCHEMA, SLICE_KEYS, within).select(*bl.STORED_LINE_COLUMNS)
 
 
 def ledger_rejects(spark: SparkSession, tables: str) -> DataFrame:
@@ -194,9 +196,7 @@ def store_budget(ledger: DataFrame, population: DataFrame, places: DataFrame, ph
     if population.isEmpty():
         raise ValueError("the population table is empty; stored budget lines are left as they are")
     lines = lines_from_ledger(ledger, population, places, phases)
-    staged = sinks.replace_slices(
-        lines, f"{root}/budget_lines", SLICE_KEYS, _input_slices(ledger, phases), validate=_validate_lines
-    )
+    staged = replace_budget_slices(f"{root}/budget_lines", lines, _input_slices(ledger, phases))
     rejects = cut_lineage(lg.ledger_rejects(ledger, population, phases))
     for phase in phases:  # a phase without rejects gets an empty folder, so old ones never stay
         rejects.where(F.col("phase") == phase).drop("phase").write.mode("overwrite").parquet(f"{root}/ledger_rejects/phase={phase}")
@@ -236,8 +236,7 @@ def budget_from_files(spark: SparkSession, folder: str, tables: str) -> DataFram
 
 
 def read_budget_lines(spark: SparkSession, tables: str) -> DataFrame:
-    root = store_path(spark, "budgets", tables)
-    return sinks.read_stored(spark, f"{root}/budget_lines", STORED_LINES_SCHEMA).select(*bl.STORED_LINE_COLUMNS)
+    return read_lines_at(spark, f"{store_path(spark, 'budgets', tables)}/budget_lines")
 
 
 def budget_refresh(spark: SparkSession, tables: str) -> DataFrame:
