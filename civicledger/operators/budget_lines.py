@@ -128,9 +128,10 @@ def prefix_lines(totals: DataFrame, area: str, kinds: tuple[str, ...] | None = N
 
     The test needs, for the parent prefix p, the number of codes starting
     with p and whether p itself is a code. Both are window counts over the
-    codes of one (K, area) grouped by their first i characters (i < max_level),
-    so the whole test is one shuffle of the code totals and a sort per prefix
-    length: no self-join and nothing quadratic.
+    codes of one (K, area) grouped by their first i characters (i < max_level).
+    The longest prefix comes first and its order serves the shorter ones, so the
+    whole test is one shuffle and one sort of the code totals: no self-join and
+    nothing quadratic.
     """
     codes = totals.where(F.col("area") == area)
     if kinds is not None:
@@ -138,13 +139,13 @@ def prefix_lines(totals: DataFrame, area: str, kinds: tuple[str, ...] | None = N
     n = F.length("code")
     group = [*K, "area"]
     # One shuffle of the (small) code totals; every prefix window below is
-    # clustered within this partitioning, so each needs only a local sort.
-    codes = codes.repartition(*group)
-    for i in range(max_level):
-        by_prefix = Window.partitionBy(*group, F.substring("code", 1, i))
-        codes = codes.withColumn(f"starts_{i}", F.count(F.when(n >= i, 1)).over(by_prefix)).withColumn(
-            f"exact_{i}", F.max(F.when(n == i, 1).otherwise(0)).over(by_prefix)
-        )
+    # clustered within this partitioning and sorted by the first one.
+    prefixes = {i: f"prefix_{i}" for i in range(1, max_level)}
+    codes = codes.repartition(*group).withColumns({name: F.substring("code", 1, i) for i, name in prefixes.items()})
+    for i in reversed(range(max_level)):
+        by_prefix = Window.partitionBy(*group, *(prefixes[j] for j in range(1, i + 1)))
+        starts, exact = F.count(F.when(n >= i, 1)), F.max(F.when(n == i, 1).otherwise(0))
+        codes = codes.withColumns({f"starts_{i}": starts.over(by_prefix), f"exact_{i}": exact.over(by_prefix)})
     parent_len = F.greatest(n - 1, F.lit(0))
     starts = F.lit(0)
     parent_is_code = F.lit(0)

@@ -56,21 +56,18 @@ def budget_bubbles(lines: DataFrame) -> DataFrame:
 def annual_budget(lines: DataFrame) -> DataFrame:
     """Planned, updated and executed amounts of every line side by side.
 
-    A pivot on the phase with its three values listed, so Spark plans a single
-    aggregate with no extra pass to discover the pivot values. Null cross-line
+    Each phase has aggregates of its own, so lines are shuffled and held once; a
+    pivot of two amounts would first group them by phase too. Null cross-line
     codes are grouped as equal.
     """
     key = ["organization_id", "year", "kind", "type", "code", "custom_code", "functional_code"]
-    pivoted = lines.groupBy(*key).pivot("phase", list(PHASE_ORDER)).agg(
-        F.first("amount").alias("amount"), F.first("amount_per_inhabitant").alias("per_inhabitant")
-    )
-    return pivoted.select(
-        *key,
-        *(F.col(f"{p}_amount").cast(MONEY).alias(f"{p}_amount") for p in ("planned", "updated", "executed")),
+    columns = {"amount": "amount", "per_inhabitant": "amount_per_inhabitant"}
+    return lines.groupBy(*key).agg(
         *(
-            F.col(f"{p}_per_inhabitant").cast(MONEY).alias(f"{p}_per_inhabitant")
-            for p in ("planned", "updated", "executed")
-        ),
+            F.first(F.when(F.col("phase") == p, F.col(c).cast(MONEY)), ignorenulls=True).alias(f"{p}_{name}")
+            for name, c in columns.items()
+            for p in PHASE_ORDER
+        )
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from civicledger.operators import budget_lines, budget_reports
 from civicledger.plans import budget_jobs, file_jobs, investment_jobs, invoice_jobs, plan_jobs
 from civicledger.streaming.ledger_corrections import touched_totals
 
@@ -41,6 +42,16 @@ def test_ledger_scan_is_pruned_and_read_once(spark, tiny_dir):
     assert "PROGRAMA" not in scans[0] and "PARCLSFUN_1D" not in scans[0]
 
 
+def test_budget_lines_are_sorted_and_held_once(spark):
+    """The memory of a task follows the copies of its rows that sorts and aggregates hold."""
+    columns = "organization_id string, year int, phase string, kind string, area string, code string, amount decimal(18,2)"
+    plan = budget_lines.prefix_lines(spark.createDataFrame([], columns), "economic")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    lines = spark.createDataFrame([], budget_jobs.STORED_LINES_SCHEMA)
+    plan = budget_reports.annual_budget(lines)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.count("Aggregate(") == 2
+
+
 @pytest.mark.parametrize("name,shuffles", [("provider_spend_summary", 1), ("monthly_invoice_totals", 1), ("top_providers", 2)])
 def test_invoice_reports_shuffle_no_more_than_they_group(spark, tiny_dir, name, shuffles):
     plan = getattr(invoice_jobs, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
