@@ -1,7 +1,7 @@
 """Keeping stored budget lines current while ledger rows keep arriving.
 
 Ledger rows are read as a file stream. Each micro-batch is summed to chapter
-totals, which are stored by batch, organization and year. Totals of several
+totals, which are stored by batch and bucket of organizations. Totals of several
 batches add up to those of all their rows, so every organization-year that a
 batch touches is rebuilt from its few stored totals and no raw row is read
 twice; then its three phase slices are replaced. A batch that is replayed after
@@ -24,7 +24,9 @@ from civicledger.operators import budget_reports as reports
 from civicledger.operators.ledger import PHASES, label_amounts
 from civicledger.plans import budget_jobs as bj
 from civicledger.session import cut_lineage, read_table, staging, store_path
-from civicledger.sources import sinks
+from civicledger.sources.slices import BUCKET, bucket_of, read_slices, replace_slices
+
+YEAR_KEYS = ["organization_id", "year"]
 
 OUTPUT_COLUMNS = [
     "organization_id", "year", "phase", "kind", "type", "code", "custom_code", "functional_code",
@@ -40,21 +42,23 @@ REPORT_AMOUNTS = (
 def touched_totals(stored: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Stored totals of every organization and year in a batch, and those organizations and years.
 
-    Both are folders of the stored totals, so no others are read."""
-    touched = stored.where(F.col("batch_id") == batch_id).select("organization_id", "year").distinct()
-    return stored.join(touched, ["organization_id", "year"], "left_semi"), touched
+    Only the folders that hold them are read, by their bucket if the totals have one."""
+    keys = [c for c in (BUCKET.name, *YEAR_KEYS) if c in stored.columns]
+    touched = stored.where(F.col("batch_id") == batch_id).select(*keys).distinct()
+    return stored.join(touched, keys, "left_semi"), touched.select(*YEAR_KEYS)
 
 
 def merge_batch(batch: DataFrame, batch_id: int, population: DataFrame, places: DataFrame, store: str) -> DataFrame:
     """Store a batch's chapter totals and rebuild the budget lines of the organizations and years in it.
 
     Returns these organizations and years."""
-    totals = bl.chapter_totals(label_amounts(batch, with_group=True))
+    totals = bl.chapter_totals(label_amounts(batch, with_group=True)).select("*", bucket_of("organization_id"))
     path = f"{store}/chapter_totals"
-    clustered = totals.hint("rebalance", "organization_id", "year")  # one file for most slices
-    clustered.write.mode("overwrite").partitionBy("organization_id", "year").parquet(f"{path}/batch_id={batch_id}")
+    clustered = totals.hint("rebalance", BUCKET.name)  # few files, whatever the number of organizations and years
+    clustered.write.mode("overwrite").partitionBy(BUCKET.name).parquet(f"{path}/batch_id={batch_id}")
     schema = totals.withColumn("batch_id", F.lit(batch_id).cast("long")).schema
-    parts, touched = touched_totals(sinks.read_stored(batch.sparkSession, path, schema), batch_id)
+    parts, touched = touched_totals(batch.sparkSession.read.schema(schema).parquet(path), batch_id)
+    touched = cut_lineage(touched)
     chapters = cut_lineage(bl.merged_chapter_totals(parts))
     lines = bl.stored_lines(bl.lines_of_totals(bl.code_totals(chapters), chapters), population, places)
     slices = touched.select("organization_id", "year", F.explode(F.array(*(F.lit(p) for p in PHASES))).alias("phase"))
@@ -63,28 +67,25 @@ def merge_batch(batch: DataFrame, batch_id: int, population: DataFrame, places:
 
 
 REPORTS = {"totals": reports.budget_totals, "bubbles": reports.budget_bubbles, "annual": reports.annual_budget}
-YEAR_KEYS = ["organization_id", "year"]
 
 
 def refresh_reports(touched: DataFrame, store: str) -> None:
     """Rebuild the stored reports of the touched organizations and years from the stored lines."""
-    lines = bj.read_lines_at(touched.sparkSession, f"{store}/budget_lines")
-
     def years(*offsets: int) -> DataFrame:
         near = F.explode(F.array(*(F.col("year") + o for o in offsets)))
         return touched.select("organization_id", near.alias("year")).distinct()
 
+    lines = bj.read_lines_at(touched.sparkSession, f"{store}/budget_lines", years(-1, 0, 1))
     for name, report in REPORTS.items():
         shown, read = (years(0, 1), years(-1, 0, 1)) if name == "bubbles" else (touched, touched)
         rows = report(lines.join(read, YEAR_KEYS, "left_semi")).join(shown, YEAR_KEYS, "left_semi")
-        sinks.replace_slices(rows, f"{store}/{name}", YEAR_KEYS, shown)
+        replace_slices(rows, f"{store}/{name}", YEAR_KEYS, shown)
 
 
 def stored_report(spark: SparkSession, store: str, name: str) -> DataFrame:
     """A report that the stream keeps current: totals, bubbles or annual."""
     empty = REPORTS[name](spark.createDataFrame([], bj.STORED_LINES_SCHEMA))
-    path = f"{store}/{name}"
-    return sinks.read_stored(spark, path, empty.schema) if sinks.table_exists(spark, path) else empty
+    return read_slices(spark, f"{store}/{name}", empty.schema, YEAR_KEYS)
 
 
 def follow_ledger(

@@ -15,6 +15,13 @@ def _rows(spark, path, schema, within=None):
     return sorted(tuple(r) for r in slices.read_slices(spark, path, schema, KEYS, within).collect())
 
 
+def test_columns_of_rows_may_have_any_name(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 2024, 1, 2)], "org string, year int, change int, bucket int")
+    for _ in range(2):
+        slices.replace_slices(rows, str(tmp_path / "lines"), KEYS, rows.select(*KEYS))
+        assert _rows(spark, str(tmp_path / "lines"), rows.schema, rows) == [("a", 2024, 1, 2)]
+
+
 def _files(path):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names}
 

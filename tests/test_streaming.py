@@ -75,6 +75,22 @@ def test_reports_follow_every_batch(spark, tiny_dir):
             assert _row_texts(stored_report(spark, store, name), expected.columns) == _row_texts(expected, expected.columns)
 
 
+def test_a_batch_writes_few_files_for_many_organizations(spark, tiny_dir, tmp_path):
+    ledger = spark.read.parquet(os.path.join(tiny_dir, "ledger_rows.parquet")).limit(40)
+    many = ledger.crossJoin(spark.range(20).withColumnRenamed("id", "n"))
+    many = many.withColumns({"organization_id": F.concat("organization_id", F.lit("-"), "n"), "line_id": F.col("line_id") * 20 + F.col("n")}).drop("n")
+    many.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    organizations = many.select("organization_id", F.col("file_year").alias("year")).distinct()
+    population = organizations.withColumn("population", F.lit(100).cast("long"))
+    places = read_table(spark, tiny_dir, "places")
+    store = str(tmp_path / "store")
+    found = follow_ledger(spark, str(tmp_path / "landing" / "*.parquet"), population, places, store, with_reports=True)
+    assert found.select("organization_id").distinct().count() >= 20
+    for table in ("chapter_totals", "budget_lines", "totals", "bubbles", "annual"):
+        folders = [d for d, _, names in os.walk(os.path.join(store, table)) if any(n.endswith(".parquet") for n in names)]
+        assert not [d for d in folders if "organization_id=" in d or "year=" in d], "folders must not follow organizations and years"
+
+
 def _row_texts(df, columns):
     return sorted(map(repr, (tuple(r) for r in df.select(*columns).collect())))
 
