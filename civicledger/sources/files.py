@@ -87,9 +87,10 @@ def load_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     Records have source (plan, index, field or detail), file_name, position in
     their list (from 1) and record, the object as JSON text. A detail file has
     one record, the first of its list. Rejects have file_name and reason:
-    unknown_name, not_json or no_list.
+    unknown_name, not_json or no_list. Each file is read once.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    whole = spark.read.format("binaryFile").load(path)  # opens small files faster than the text reader
+    files = whole.select(F.col("_metadata.file_name").alias("file_name"), F.col("content").cast("string").alias("value"))
     name = F.col("file_name")
     files = files.select("file_name", F.coalesce(*(F.when(name.rlike(p), s) for s, p, _ in JSON_LAYOUTS)).alias("source"), F.try_parse_json("value").alias("body"))
     found = [F.when(F.col("source") == s, F.coalesce(*(F.try_variant_get("body", at, "array<variant>") for at in places))) for s, _, places in JSON_LAYOUTS]
@@ -97,11 +98,12 @@ def load_json_files(spark: SparkSession, path: str) -> tuple[DataFrame, DataFram
     reason = F.when(F.col("source").isNull(), "unknown_name").when(F.col("body").isNull(), "not_json").otherwise("no_list")
     first = F.when(F.col("source") == "detail", F.slice("records", 1, 1)).otherwise(F.col("records"))
     missing = F.col("records").isNull() | (F.col("source") == "detail") & (F.size("records") == 0)
-    records = files.select("source", "file_name", F.posexplode(first).alias("at", "found"))
+    each = files.select("source", "file_name", F.when(missing, reason).alias("reason"), F.posexplode_outer(first).alias("at", "found"))
     record = F.when(F.col("source") == "field", F.try_variant_get("found", "$.attributes", "variant")).otherwise(F.col("found"))
+    each = cut_lineage(each.select("source", "file_name", "reason", (F.col("at") + 1).cast("long").alias("position"), F.to_json(record).alias("record")))
     return (
-        records.select("source", "file_name", (F.col("at") + 1).cast("long").alias("position"), F.to_json(record).alias("record")),
-        files.where(missing).select("file_name", reason.alias("reason")),
+        each.where("position is not null").select("source", "file_name", "position", "record"),
+        each.where("reason is not null").select("file_name", "reason"),
     )
 
 

@@ -59,6 +59,15 @@ def test_json_files_of_all_layouts(spark, tmp_path):
     assert sorted(map(tuple, rejects.collect())) == [("4.json", "no_list"), ("5.json", "no_list"), ("notes.json", "unknown_name"), ("plan-8.json", "not_json")]
 
 
+def test_json_files_are_read_once(spark, tmp_path):
+    (tmp_path / "plan-7.json").write_text('[{"id": "1"}, null]')
+    (tmp_path / "plan-8.json").write_text("[]")
+    records, rejects = load_json_files(spark, str(tmp_path))
+    (tmp_path / "plan-7.json").unlink()
+    assert sorted((r.file_name, r.position, r.record) for r in records.collect()) == [("plan-7.json", 1, '{"id":"1"}'), ("plan-7.json", 2, "null")]
+    assert rejects.isEmpty()
+
+
 def test_slugs_fold_all_accented_letters(spark):
     texts = {"Košice": "kosice", "Erdő  útja": "erdo-utja", "Café València": "cafe-valencia", "Łódź": "lodz", "col·legi": "col-legi", "日本": ""}
     found = {r.t: r.s for r in spark.createDataFrame([(t,) for t in texts], "t string").select("t", slug("t").alias("s")).collect()}
