@@ -79,11 +79,9 @@ def phase_rows(
     Adds `year`, `kind`, `chapter`, `custom_text` and `other_text` (amount text
     used by the custom area and by the others).
     """
-    year = F.col("file_year")
-    kind = kind_of(F.col("TIPPARTIDA"))
+    year, kind, stage = F.col("file_year"), F.col("kind"), F.col("stage")
     planned_text = F.when(year.isin(list(planned_v3_years)), F.col("IMPASSIG_V3")).otherwise(F.col("IMPASSIG_V4"))
     year_ok = F.coalesce(leading_int(F.col("ANYACUM")) == year, F.lit(False))
-    stage = strip(F.col("DESACUM"))
     stage_by_kind = lookup(executed_stages, kind)
     executed_ok = year_ok & F.coalesce(
         F.when(kind.isNull(), stage.isin([s for _, s in executed_stages])).otherwise(stage == stage_by_kind),
@@ -100,12 +98,14 @@ def phase_rows(
         "updated": entry("updated", updated_ok, *(F.col(c) for c in PHASE_AMOUNTS["updated"])),
     }
     keep = ["line_id", "organization_id", *lookups.LABEL_COLUMNS]
+    # What several phases ask for is worked out in a projection of its own, once for each row.
+    read = ledger.withColumns({"kind": kind_of(F.col("TIPPARTIDA")), "stage": strip(F.col("DESACUM")), "chapter": chapter_of(F.col("PARCAPITOL"))})
     return (
-        ledger.select(
+        read.select(
             *keep,
             year.alias("year"),
-            kind.alias("kind"),
-            chapter_of(F.col("PARCAPITOL")).alias("chapter"),
+            "kind",
+            "chapter",
             F.explode(F.array(*(entries[p] for p in phases))).alias("p"),
         )
         .where(F.col("p").isNotNull())
@@ -137,25 +137,21 @@ def label_amounts(
     decimals. With `with_group`, a `group_code` column carries the dictionary
     code of the row's top-group name (used to find custom parents).
     """
-    rows = phase_rows(ledger, phases=phases)
+    rows = phase_rows(ledger, phases=phases).where("kind is not null and (phase != 'planned' or chapter is not null)")
     extra = [group_code(F.col("PARCLSFUN_GRP"), groups).alias("group_code")] if with_group else []
-    unpivoted = rows.select(
-        "line_id", "organization_id", "year", "phase", "kind", "chapter", "custom_text", "other_text",
-        *extra,
-        F.inline(_labels(area_columns)),
-    )
-    amount_text = F.when(F.col("area") == "custom", F.col("custom_text")).otherwise(F.col("other_text"))
-    admitted = (
-        unpivoted.where(not_blank(F.col("label")))
-        .where(F.col("kind").isNotNull())
-        .where(amount_text.isNotNull())
-        .where((F.col("phase") != "planned") | F.col("chapter").isNotNull())
+    columns = [c for _, cols in area_columns for c in cols]
+    rows = rows.select(
+        "line_id", "organization_id", "year", "phase", "kind", "chapter", *extra, *columns,
+        parse_amount(F.col("custom_text")).alias("custom_amount"), parse_amount(F.col("other_text")).alias("other_amount"),
     )
+    unpivoted = rows.select(*(c for c in rows.columns if c not in columns), F.inline(_labels(area_columns)))
+    amount = F.when(F.col("area") == "custom", F.col("custom_amount")).otherwise(F.col("other_amount"))
+    admitted = unpivoted.where(not_blank(F.col("label"))).where(amount.isNotNull())
     return admitted.select(
         "line_id", "organization_id", "year", "phase", "kind", "area", "source_column",
         label_code(F.col("label"), groups).alias("code"),
         "chapter",
-        parse_amount(amount_text).alias("amount"),
+        amount.alias("amount"),
         *(["group_code"] if with_group else []),
     )
 

@@ -65,3 +65,13 @@ def test_late_rows_read_only_the_totals_they_touch(spark, tmp_path):
     found, _ = touched_totals(spark.read.schema(totals.schema).parquet(str(tmp_path / "totals")), 1)
     assert sorted(r.cents for r in found.collect()) == [1, 2]
     assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ledger_amounts_are_read_before_rows_are_repeated_for_each_label(spark, tiny_dir):
+    plan = budget_jobs.ledger_label_amounts(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "translate(" in plan and "translate(" not in plan.split("Generate inline")[0]
+
+
+def test_invoice_dates_read_each_text_a_few_times(spark, tiny_dir):
+    plan = invoice_jobs.invoice_dates(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("DATA_FRA#") < 8
