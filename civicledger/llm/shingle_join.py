@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicledger.llm.components import components
 from civicledger.llm.near_duplicates import shingle_sets
@@ -147,10 +148,12 @@ def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
 
 
 def _meetings(first: DataFrame, heads: DataFrame) -> DataFrame:
-    """Meetings of different sets: meeting, its size and first member, id and n. Of meetings with the same members, one stays."""
-    each = first.select("id", "set_1", F.explode("meetings").alias("meeting"))
-    shared = each.groupBy("meeting").agg(F.min("set_1").alias("low"), F.max("set_1").alias("high")).where("low < high").select("meeting")
-    members = cut_lineage(each.select("id", "meeting").join(shared, "meeting").join(heads, "id"))
+    """Meetings of different sets: meeting, its size and first member, id and n. Of meetings with the same members, one stays.
+
+    Most shingles are in one set alone, so they are sent once, with the hash of their set, and dropped where they arrive."""
+    same = Window.partitionBy("meeting")
+    each = first.select("set_1", F.explode("meetings").alias("meeting")).withColumns({"low": F.min("set_1").over(same), "high": F.max("set_1").over(same)})
+    members = cut_lineage(each.where("low < high").select("meeting", "set_1").distinct().join(heads, "set_1").select("id", "meeting", "n"))
     fewest = F.ceil(F.ceil(F.col("n") * SIMILAR_PERCENT / 100) / MEET_ONE_IN)  # for the smallest similar set
     members = members.join(members.groupBy("id", "n").count().where(F.col("count") >= fewest).select("id"), "id")
     who = [F.count("*"), F.min("id"), F.max("id"), F.bit_xor(F.xxhash64("id")), F.bit_xor(F.xxhash64("id", F.lit(1)))]
@@ -170,6 +173,15 @@ def _large(guests: DataFrame) -> DataFrame:
     return guests.groupBy("meeting").agg(F.sum("n").alias("weight")).where(F.col("weight") > TREE_SHINGLES).select("meeting")
 
 
+def _placed(guests: DataFrame) -> DataFrame:
+    """The tree of each guest (id), which its whole circle shares; null in circles too large for one."""
+    circles = guests.groupBy("meeting").agg(F.sum("n").alias("weight"))
+    small = circles.where(F.col("weight") <= TREE_SHINGLES)
+    trees = (small.agg(F.sum("weight")).first()[0] or 0) // TREE_SHINGLES + 1
+    tree = F.pmod(F.xxhash64("meeting"), F.lit(trees)).alias("tree")
+    return guests.join(small.select("meeting", tree), "meeting", "left").select("id", "tree")
+
+
 def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the members (meeting, size, id, n) of all meetings, in two steps.
 
@@ -203,15 +215,16 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     key = ["n_shingles", "set_1", "set_2"]
     classes = cut_lineage(described.where("n_shingles > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class_id")))
     first = cut_lineage(map_texts(rows, _first_shingles(frequency_classes(described)), "set_1 long, meetings array<long>", carry=["id"]))
-    members = _meetings(first, classes.select(F.col("class_id").alias("id"), F.col("n_shingles").alias("n")))
+    members = _meetings(first, classes.select("set_1", F.col("class_id").alias("id"), F.col("n_shingles").alias("n")))
     circles = _circles(members.select(F.col("id").alias("a"), F.col("first").alias("b")))
     guests = cut_lineage(members.select("id", "n").distinct().join(circles, "id"))
-    sets = cut_lineage(map_texts(rows.join(guests, "id", "left_semi").dropDuplicates(["id"]), _sets, "shingles array<long>, sketch array<long>", carry=["id"]))
-    large = _large(guests)
-    links = cut_lineage(_links(guests.join(large, "meeting", "left_anti").withColumn("root", F.col("id")), sets, every_pair=True))
-    crowd = members.join(guests.join(large, "meeting").select("id"), "id")
+    placed = cut_lineage(_placed(guests))
+    sets = cut_lineage(map_texts(rows.join(placed, "id").dropDuplicates(["id"]), _sets, "shingles array<long>, sketch array<long>", carry=["id", "tree"]))
+    together = sets.where("tree is not null").select("tree", "id", F.col("id").alias("root"), "shingles")
+    links = cut_lineage(together.groupBy("tree").applyInArrow(_links_in_tree, "a long, b long"))
+    crowd = members.join(placed.where("tree is null").select("id"), "id")
     if not crowd.isEmpty():
-        links = links.union(cut_lineage(_links_of_large_circles(crowd, sets)))
+        links = links.union(cut_lineage(_links_of_large_circles(crowd, sets.where("tree is null"))))
     classes = classes.join(components(links).withColumnRenamed("node", "class_id"), "class_id", "left")
     grouped = described.drop("filled").join(classes.select(*key, F.coalesce("root", "class_id").alias("root")), key, "left")
     return grouped.select(F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("root", "id")).alias("component_id"))

@@ -67,3 +67,15 @@ def test_trees_lose_no_link():
         assert components_of(root, found) == components_of(root, pairs)
         assert all(circle[i] == circle[j] for i, j in pairs if root[i] != root[j])
         assert len(found) == len(set(root)) - len(set(components_of(root, pairs)))
+
+
+def test_rare_shingles_are_sent_once(spark, monkeypatch):
+    plans, stage = [], shingle_join.cut_lineage
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return stage(df)
+
+    monkeypatch.setattr(shingle_join, "cut_lineage", noted)
+    similar_documents(spark.createDataFrame(made_texts(), "doc_id long, text string"))
+    assert sum(p.count("Generate explode(meetings") for p in plans) == 1
