@@ -39,13 +39,13 @@ STORED_LINE_COLUMNS = [
 
 
 def with_last_group(amounts: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
-    """Add `cents` (the amount as exact long cents) and, for 4-character custom
+    """Add `cents` (the amount as exact long cents), if missing, and, for 4-character custom
     codes, `last_line` (the line) and `last_group` (position of its top group from 1, 0 if unknown)."""
     position = lookup([(code, str(i + 1)) for i, (_, code) in enumerate(groups)], F.col("group_code")).cast("int")
     grouped = (F.col("area") == "custom") & (F.length("code") == 4)
     return amounts.withColumns(
         {
-            "cents": (F.col("amount") * 100).cast("long"),
+            "cents": F.col("cents") if "cents" in amounts.columns else (F.col("amount") * 100).cast("long"),
             "last_line": F.when(grouped, F.col("line_id")),
             "last_group": F.when(grouped, F.coalesce(position, F.lit(0))),
         }
@@ -85,7 +85,7 @@ def code_totals(amounts: DataFrame) -> DataFrame:
     Takes label amounts or chapter totals; returns `amount` as money and the
     group of the highest line, `last_group`.
     """
-    if "cents" not in amounts.columns:
+    if "last_line" not in amounts.columns:
         amounts = with_last_group(amounts)
     totals = amounts.groupBy(*K, "area", "code").agg(
         F.sum("cents").alias("cents"), *highest_line()

@@ -32,6 +32,9 @@ LABEL_AMOUNT_COLUMNS = [
 ]
 
 _CODED_LABEL = r"(?d)\A([I0-9-]+)-(.+)\z"
+# The same for a label that isn't stripped yet.
+_SPACE = r" \t\n\x0B\f\r\x00"
+_CODED_UNSTRIPPED = rf"\A[{_SPACE}]*+([I0-9-]+)-[^\n]*[^{_SPACE}][{_SPACE}]*+\z"
 
 
 def kind_of(side: Column, kinds: Sequence[tuple[str, str]] = lookups.KINDS) -> Column:
@@ -45,17 +48,17 @@ def chapter_of(chapter_label: Column) -> Column:
     return F.when(digits != "", digits)
 
 
-def label_code(label: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> Column:
-    """Code of a classification label.
+def with_label_code(labels: DataFrame, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> DataFrame:
+    """Add `code`, the code of each classification label (`label`).
 
     `<code>-<name>` gives the code (the longest run of `I`, digits and hyphens
     that still leaves a name); a bare top-group name gives its dictionary code;
     anything else gives ''.
     """
-    s = strip(label)
-    # Group 1 is never empty on a match, so '' means "no match".
-    coded = F.regexp_extract(s, _CODED_LABEL, 1)
-    return F.when(coded != "", coded).otherwise(F.coalesce(lookup(groups, s), F.lit("")))
+    # Group 1 is never empty on a match, so '' means "no match". A column of its own, so that it is worked out once.
+    coded = labels.withColumn("coded", F.regexp_extract("label", _CODED_UNSTRIPPED, 1))
+    named = F.coalesce(group_code(F.col("label"), groups), F.lit(""))
+    return coded.withColumn("code", F.when(F.col("coded") != "", F.col("coded")).otherwise(named)).drop("coded")
 
 
 def group_code(group_label: Column, groups: Sequence[tuple[str, str]] = lookups.TOP_CATEGORIES) -> Column:
@@ -135,24 +138,30 @@ def label_amounts(
     Rows with an unknown kind, a null amount for the label's area, or (planned)
     no chapter are left out; `ledger_rejects` lists them. Amounts are exact
     decimals. With `with_group`, a `group_code` column carries the dictionary
-    code of the row's top-group name (used to find custom parents).
+    code of the row's top-group name (used to find custom parents), and `cents`
+    the amount as a long number of cents.
     """
     rows = phase_rows(ledger, phases=phases).where("kind is not null and (phase != 'planned' or chapter is not null)")
     extra = [group_code(F.col("PARCLSFUN_GRP"), groups).alias("group_code")] if with_group else []
     columns = [c for _, cols in area_columns for c in cols]
     rows = rows.select(
         "line_id", "organization_id", "year", "phase", "kind", "chapter", *extra, *columns,
-        parse_amount(F.col("custom_text")).alias("custom_amount"), parse_amount(F.col("other_text")).alias("other_amount"),
+        "custom_text", "other_text", parse_amount(F.col("other_text")).alias("other_amount"),
     )
+    same = F.col("custom_text") == F.col("other_text")
+    rows = rows.withColumn("custom_amount", F.when(same, F.col("other_amount")).otherwise(parse_amount(F.col("custom_text")))).drop("custom_text", "other_text")
+    if with_group:  # once for each row, not for each of its labels
+        rows = rows.withColumns({f"{a}_cents": (F.col(f"{a}_amount") * 100).cast("long") for a in ("custom", "other")})
     unpivoted = rows.select(*(c for c in rows.columns if c not in columns), F.inline(_labels(area_columns)))
-    amount = F.when(F.col("area") == "custom", F.col("custom_amount")).otherwise(F.col("other_amount"))
-    admitted = unpivoted.where(not_blank(F.col("label"))).where(amount.isNotNull())
-    return admitted.select(
-        "line_id", "organization_id", "year", "phase", "kind", "area", "source_column",
-        label_code(F.col("label"), groups).alias("code"),
-        "chapter",
-        amount.alias("amount"),
-        *(["group_code"] if with_group else []),
+
+    def of_area(value: str) -> Column:
+        return F.when(F.col("area") == "custom", F.col(f"custom_{value}")).otherwise(F.col(f"other_{value}"))
+
+    admitted = unpivoted.where(of_area("amount").isNotNull()).where(not_blank(F.col("label")))
+    return with_label_code(admitted, groups).select(
+        "line_id", "organization_id", "year", "phase", "kind", "area", "source_column", "code", "chapter",
+        of_area("amount").alias("amount"),
+        *(["group_code", of_area("cents").alias("cents")] if with_group else []),
     )
 
 

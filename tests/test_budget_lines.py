@@ -133,3 +133,9 @@ def test_lone_codes_follow_prefix_rule_against_brute_force(spark):
             if any(s != c and s != p and s.startswith(p) for s in codes):
                 expected.add((org, c))
     assert got == expected
+
+
+def test_codes_of_labels_with_space_around_them(spark):
+    expected = {" 12-3-x \n": "12-3", "12-a\nb": "", "1--": "1", "7-": "", " Esport\t": "12", "x 1-a": "", "\x0bI-b\x00": "I"}
+    labels = spark.createDataFrame([(label,) for label in expected], "label string")
+    assert {r.label: r.code for r in lg.with_label_code(labels).collect()} == expected

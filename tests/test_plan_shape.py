@@ -75,3 +75,8 @@ def test_ledger_amounts_are_read_before_rows_are_repeated_for_each_label(spark,
 def test_invoice_dates_read_each_text_a_few_times(spark, tiny_dir):
     plan = invoice_jobs.invoice_dates(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("DATA_FRA#") < 8
+
+
+def test_label_codes_are_worked_out_once(spark, tiny_dir):
+    plan = budget_jobs.ledger_label_amounts(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("([I0-9-]+)-") == 1
