@@ -10,6 +10,8 @@ parsing runs inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -177,12 +179,12 @@ def ledger_rejects(ledger: DataFrame, population: DataFrame, phases: Sequence[st
 
     rows = phase_rows(ledger, phases=phases)
     has_label = {
-        area: F.exists(F.array(*(F.col(c) for c in cols)), lambda v: not_blank(v))
+        area: reduce(or_, (not_blank(F.col(c)) for c in cols))
         for area, cols in lookups.AREA_COLUMNS
     }
     other_areas = has_label["economic"] | has_label["functional"]
-    custom_null = has_label["custom"] & F.col("custom_text").isNull()
-    other_null = other_areas & F.col("other_text").isNull()
+    custom_null = F.col("custom_text").isNull() & has_label["custom"]
+    other_null = F.col("other_text").isNull() & other_areas
     admitted = F.col("kind").isNotNull() & ((F.col("phase") != "planned") | F.col("chapter").isNotNull())
     partial = admitted & (
         (has_label["custom"] & is_partial_amount(F.col("custom_text")))
@@ -196,8 +198,8 @@ def ledger_rejects(ledger: DataFrame, population: DataFrame, phases: Sequence[st
     )
     row_rejects = rows.select(
         "line_id", "organization_id", "year", "phase",
-        F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-    )
+        F.explode(reasons).alias("reason"),
+    ).where("reason is not null")
     slices = ledger.select(
         "organization_id", F.col("file_year").alias("year"),
     ).distinct().withColumn("phase", F.explode(F.array(*(F.lit(p) for p in phases))))

@@ -80,3 +80,8 @@ def test_invoice_dates_read_each_text_a_few_times(spark, tiny_dir):
 def test_label_codes_are_worked_out_once(spark, tiny_dir):
     plan = budget_jobs.ledger_label_amounts(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("([I0-9-]+)-") == 1
+
+
+def test_ledger_rejects_are_found_in_generated_code(spark, tiny_dir):
+    plan = budget_jobs.ledger_rejects(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan
