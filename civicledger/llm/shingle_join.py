@@ -12,7 +12,8 @@ Documents that meet, directly or through others, form a circle. A circle small
 enough for one tree goes into one. In larger ones, each document first goes to
 the meeting that most others attend, which joins most of a group of near copies
 at little cost. Then only meetings that still hold several components are looked
-at in full: small sketches rule out most pairs, and the rest form circles anew. Trees hold a bounded number of shingles, or a few documents if these
+at in full, and those that may be similar there form circles anew. Both times small
+sketches rule out most pairs, so few whole sets are sent. Trees hold a bounded number of shingles, or a few documents if these
 are very long; larger meetings are cut into parts, each pair of which makes a tree.
 """
 
@@ -35,6 +36,8 @@ SIMILAR_PERCENT = 80
 CELLS = 1 << 22
 #: Similar documents meet at one shingle for this many in the smaller one, at least.
 MEET_ONE_IN = 20
+#: Texts whose shingles are counted together: more of them show more of the frequent ones.
+COUNTED_BYTES = 4 << 20
 #: Shingles of one tree, about.
 TREE_SHINGLES = 1 << 18
 #: What names a tree: whether small meetings share it, its number, and the two parts of a meeting that it joins.
@@ -143,10 +146,16 @@ def _dealt(members: DataFrame, every_pair: bool) -> DataFrame:
 
 def _links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
     """Links between the members (meeting, id, n, root) of each meeting."""
-    dealt = _dealt(members, every_pair).select(*TREE, "id", "root").distinct()
+    dealt = cut_lineage(_dealt(members, every_pair).select(*TREE, "id", "root").distinct())  # of known size: if small, sets stay where they are
     return dealt.join(sets.select("id", "shingles"), "id").groupBy(*TREE).applyInArrow(_links_in_tree, "a long, b long")
 
 
+def _plausible_links(members: DataFrame, sets: DataFrame, every_pair: bool) -> DataFrame:
+    """Links that join the members (meeting, id, n, root) of each meeting that may be similar, by their sketches."""
+    dealt = _dealt(members, every_pair).join(sets.select("id", "sketch"), "id")
+    return cut_lineage(dealt.groupBy(*TREE).applyInArrow(_plausible, "a long, b long"))
+
+
 def _meetings(first: DataFrame, heads: DataFrame) -> DataFrame:
     """Meetings of different sets: meeting, its size and first member, id and n. Of meetings with the same members, one stays.
 
@@ -185,14 +194,15 @@ def _placed(guests: DataFrame) -> DataFrame:
 def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the members (meeting, size, id, n) of all meetings, in two steps.
 
-    For the second, documents that sketches don't rule out form circles anew."""
+    Whole sets are sent only for documents that sketches don't rule out. For the second step, these form circles anew."""
     largest = members.groupBy("id", "n").agg(F.max(F.struct("size", "meeting"))["meeting"].alias("meeting"))
-    links = cut_lineage(_links(largest.withColumn("root", F.col("id")), sets, every_pair=False))
+    largest = cut_lineage(largest.withColumn("root", F.col("id")))
+    near = _plausible_links(largest, sets, every_pair=False).select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    links = cut_lineage(_links(cut_lineage(largest.join(near, "id")), sets, every_pair=False))
     roots = components(links).withColumnRenamed("node", "id")
     placed = cut_lineage(members.select("meeting", "id", "n").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
     several = placed.groupBy("meeting").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("meeting")
-    dealt = _dealt(placed.join(several, "meeting"), every_pair=True).join(sets.select("id", "sketch"), "id")
-    circles = _circles(cut_lineage(dealt.groupBy(*TREE).applyInArrow(_plausible, "a long, b long")))
+    circles = _circles(_plausible_links(placed.join(several, "meeting"), sets, every_pair=True))
     guests = cut_lineage(placed.select("id", "n", "root").distinct().join(circles, "id"))
     large = _large(guests)
     crowd = placed.join(several, "meeting").join(guests.join(large, "meeting").select("id"), "id", "left_semi")
@@ -200,6 +210,13 @@ def _links_of_large_circles(members: DataFrame, sets: DataFrame) -> DataFrame:
     return links.union(_links(cut_lineage(together), sets, every_pair=True))
 
 
+def _sets_of(texts: DataFrame) -> DataFrame:
+    """Stored sets and sketches of texts (id, tree, text), one for each id. Only if ids repeat are whole sets sent to drop the others."""
+    sets = cut_lineage(map_texts(texts, _sets, "shingles array<long>, sketch array<long>", carry=["id", "tree"]))
+    repeated = sets.groupBy("id").count().where("count > 1")
+    return sets if repeated.isEmpty() else cut_lineage(sets.dropDuplicates(["id"]))
+
+
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose shingle sets have a similarity of 0.8 or more, directly or through others.
 
@@ -211,7 +228,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     same text, else one of the texts decides. Other columns are ignored.
     """
     rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    described = cut_lineage(map_texts(rows, _describe, "n_shingles long, set_1 long, set_2 long, filled array<long>", carry=["id"]))
+    described = cut_lineage(map_texts(rows, _describe, "n_shingles long, set_1 long, set_2 long, filled array<long>", carry=["id"], slice_bytes=COUNTED_BYTES))
     key = ["n_shingles", "set_1", "set_2"]
     classes = cut_lineage(described.where("n_shingles > 0 and id is not null").groupBy(*key).agg(F.min("id").alias("class_id")))
     first = cut_lineage(map_texts(rows, _first_shingles(frequency_classes(described)), "set_1 long, meetings array<long>", carry=["id"]))
@@ -219,7 +236,7 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     circles = _circles(members.select(F.col("id").alias("a"), F.col("first").alias("b")))
     guests = cut_lineage(members.select("id", "n").distinct().join(circles, "id"))
     placed = cut_lineage(_placed(guests))
-    sets = cut_lineage(map_texts(rows.join(placed, "id").dropDuplicates(["id"]), _sets, "shingles array<long>, sketch array<long>", carry=["id", "tree"]))
+    sets = _sets_of(rows.join(placed, "id"))
     together = sets.where("tree is not null").select("tree", "id", F.col("id").alias("root"), "shingles")
     links = cut_lineage(together.groupBy("tree").applyInArrow(_links_in_tree, "a long, b long"))
     crowd = members.join(placed.where("tree is null").select("id"), "id")

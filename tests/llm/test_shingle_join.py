@@ -79,3 +79,23 @@ def test_rare_shingles_are_sent_once(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "cut_lineage", noted)
     similar_documents(spark.createDataFrame(made_texts(), "doc_id long, text string"))
     assert sum(p.count("Generate explode(meetings") for p in plans) == 1
+
+
+def test_large_circles_send_whole_sets_of_plausible_documents_alone(spark, monkeypatch):
+    """Forty documents meet at a shingle that they share; only two of them are similar."""
+    asked, links = [], shingle_join._links
+
+    def watched(members, sets, every_pair):
+        asked.append(sorted(r.id for r in members.select("id").distinct().collect()))
+        return links(members, sets, every_pair)
+
+    monkeypatch.setattr(shingle_join, "_links", watched)
+    rng = np.random.default_rng(4)
+    values = [np.unique(np.append(rng.integers(1, 1 << 62, 63), 7)).astype(np.uint64) for _ in range(40)]
+    values[31] = np.unique(np.append(values[12][:60], np.uint64(9)))
+    rows = [(i, v.tolist(), sketches(v, np.array([0, len(v)]))[0].view(np.int64).tolist()) for i, v in enumerate(values)]
+    sets = spark.createDataFrame(rows, "id long, shingles array<long>, sketch array<long>")
+    members = sets.selectExpr("7L meeting", "40L size", "id", "cast(size(shingles) as long) n")
+    found = {tuple(sorted(r)) for r in shingle_join._links_of_large_circles(members, sets).collect()}
+    assert found == {(12, 31)}
+    assert asked[0] == [12, 31]
