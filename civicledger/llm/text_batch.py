@@ -8,7 +8,8 @@ to a DataFrame.
 
 Hashes have 64 bits and depend only on the bytes, so they agree between tasks.
 Memory: a slice of texts needs about 60 times its size while it is worked on;
-slices hold 4 MB, or one text if that is longer.
+slices hold 1 MB, or one text if that is longer. Workers keep what they once
+took, so larger slices would cost memory in all later tasks too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Spans of this many bytes or more get a BLAKE2 hash: powers modulo 2^64 can't tell some long texts apart.
 LONG_SPAN = 32
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64

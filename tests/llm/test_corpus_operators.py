@@ -1,12 +1,14 @@
 """Search, shards, mixture and classifiers on made-up rows."""
 
 import base64
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from civicledger.llm import vector_search
+from civicledger.llm import language_id, vector_search
 from civicledger.llm.language_id import identify_language, train_language_model
 from civicledger.llm.mixing import mix_sources, word_count
 from civicledger.llm.near_duplicates import _links_in_blocks
@@ -150,3 +152,14 @@ def test_quality(spark):
     odd = score_quality(spark.createDataFrame([(1, None), (2, "")], docs.schema), model).collect()
     assert odd[0].score == odd[1].score and 0 <= odd[0].score <= 1
     assert score_quality(docs, train_quality_model(docs.limit(0), labels)).count() == 1600
+
+
+def test_language_training_needs_little_memory():
+    texts = pa.array([" ".join(f"word{i * k % 997}" for k in range(60_000)) for i in range(1, 21)])
+    assert texts.nbytes > 8 << 20
+    tracemalloc.start()
+    try:
+        language_id.fit(texts, ["a", "b"] * 10)
+        assert tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
